@@ -156,7 +156,7 @@ class Lake:
         else:
             partitioned = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
             self.spark.sql(f"CREATE TABLE {qualified} ({ddl}) USING parquet{partitioned} LOCATION {location}")
-        if partition_by:
+        if partition_by and self.fs.exists(self.path(relative)):
             self.spark.catalog.recoverPartitions(qualified)
         self.spark.catalog.refreshTable(qualified)
         return qualified
