@@ -109,7 +109,7 @@ def rides_by_type_sql(spark: SparkSession, table: str, year_month: str | None =
             return spark.sql(RIDES_BY_TYPE_QUERY, args={"table": table})
         return spark.sql(RIDES_BY_TYPE_MONTH_QUERY, args={"table": table, "year_month": year_month})
     except AnalysisException as exc:
-        raise QueryFailed(f"rides query on {table} failed: {exc.getErrorClass()}: {exc}") from exc
+        raise QueryFailed(f"rides query on {table} failed: {exc.getCondition()}: {exc}") from exc
 
 
 # -- every delivered month at once ---------------------------------------------

@@ -173,14 +173,14 @@ class Lake:
             try:
                 frames[spec.type] = self.spark.table(name)
             except AnalysisException as exc:
-                raise MissingTable(f"raw table {name} cannot be read: {exc.getErrorClass()}") from exc
+                raise MissingTable(f"raw table {name} cannot be read: {exc.getCondition()}") from exc
         return frames
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.table_name(name))
 
     def has_table(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     # -- processed zone ----------------------------------------------------
     def _ensure_partitioned_table(self, name: str, relative: str, ddl: str) -> str:
