@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelake.functions.predicates import drop_reason, keep_rule
+from ridelake.functions.predicates import drop_reason, inverted, keep_rule
 from ridelake.functions.timestamps import month_bounds, normalize_timestamp, period_bounds
 from ridelake.model import Period, SourceSpec
 from ridelake.sources.delivery import FILE_MONTH
@@ -112,6 +112,35 @@ def unify_trips_by_month(delivered: Sources, month_col: str = FILE_MONTH) -> Dat
     return union_sources(parts)
 
 
+def judged_rows(delivered: Sources, month_col: str = FILE_MONTH) -> DataFrame:
+    """Every delivered row of every service, judged by its own file's month.
+
+    Columns: ``type``, ``year_month``, ``pickup_datetime`` and
+    ``dropoff_datetime`` (normalised), ``kept``, ``inverted`` (null for a
+    service without dropoff) and ``reason`` (null when kept). The services'
+    differing column names are resolved before the union, so every audit is
+    one aggregation over one union: a single shuffle of partial rows. Columns
+    an audit does not use are pruned away, down to the scans.
+    """
+    parts = []
+    for spec, df in delivered:
+        require_columns(df, [*required_columns(spec), month_col], f"source {spec.type}")
+        start, end = month_bounds(F.col(month_col))
+        pick, drop = pickup(spec), dropoff(spec)
+        parts.append(
+            df.select(
+                F.lit(spec.type).alias("type"),
+                F.col(month_col).alias("year_month"),
+                pick.alias("pickup_datetime"),
+                (drop if drop is not None else F.lit(None).cast("timestamp_ntz")).alias("dropoff_datetime"),
+                keep_rule(pick, drop, start, end).alias("kept"),
+                inverted(pick, drop).alias("inverted"),
+                drop_reason(pick, drop, start, end).alias("reason"),
+            )
+        )
+    return union_sources(parts)
+
+
 VALIDATION_SCHEMA = T.StructType(
     [
         T.StructField("type", T.StringType()),

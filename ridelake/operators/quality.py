@@ -20,7 +20,7 @@ from ridelake.operators.cleaning import (
     Sources,
     dropoff,
     keep,
-    keep_in_file_month,
+    judged_rows,
     pickup,
     reason,
     require_columns,
@@ -84,31 +84,24 @@ def cleaning_summary(sources: Sources, period: Period, month_label: str) -> Data
 def cleaning_summary_by_month(delivered: Sources) -> DataFrame:
     """``cleaning_summary`` for every delivered month at once, each row judged
     by its own file's month, with ``year_month``."""
-    parts = []
-    for spec, df in delivered:
-        counts = df.groupBy(F.col(FILE_MONTH).alias("year_month")).agg(
-            F.count(F.lit(1)).alias("total_rows"),
-            F.count_if(keep_in_file_month(spec)).alias("kept"),
-            _inverted_count(spec).alias("inverted"),
-        )
-        file_col = F.format_string("%s_tripdata_%s.parquet", F.lit(spec.type), F.col("year_month"))
-        cols = _summary_columns(spec.type, file_col)
-        parts.append(counts.select(*cols[:2], "year_month", *cols[2:]))
-    return union_sources(parts)
+    counts = judged_rows(delivered).groupBy("type", "year_month").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if("kept").alias("kept"),
+        F.sum(F.col("inverted").cast("bigint")).alias("inverted"),
+    )
+    file_col = F.format_string("%s_tripdata_%s.parquet", F.col("type"), F.col("year_month"))
+    cols = _summary_columns("", file_col)
+    return counts.select(cols[0], "type", "year_month", *cols[2:])
 
 
 def drop_reasons_by_month(delivered: Sources) -> DataFrame:
     """Dropped rows per service, month and first failing reason."""
-    parts = []
-    for spec, df in delivered:
-        parts.append(
-            df.select(F.col(FILE_MONTH).alias("year_month"), reason(spec).alias("reason"))
-            .where(F.col("reason").isNotNull())
-            .groupBy("year_month", "reason")
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(spec.type).alias("type"), "year_month", "reason", "rows")
-        )
-    return union_sources(parts)
+    return (
+        judged_rows(delivered)
+        .where(F.col("reason").isNotNull())
+        .groupBy("type", "year_month", "reason")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
 
 
 def rejected_rows(sources: Sources, period: Period) -> DataFrame:
@@ -130,17 +123,14 @@ def rejected_rows(sources: Sources, period: Period) -> DataFrame:
 
 def stray_month_rows(delivered: Sources) -> DataFrame:
     """Rows whose pickup lies outside their file's month, by the month it lies in."""
-    parts = []
-    for spec, df in delivered:
-        start, end = month_bounds(F.col(FILE_MONTH))
-        ts = pickup(spec)
-        parts.append(
-            df.where(ts.isNotNull() & ~in_period(ts, start, end))
-            .groupBy(F.col(FILE_MONTH).alias("year_month"), year_month_of(ts).alias("pickup_month"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(spec.type).alias("type"), "year_month", "pickup_month", "rows")
-        )
-    return union_sources(parts)
+    start, end = month_bounds(F.col("year_month"))
+    ts = F.col("pickup_datetime")
+    return (
+        judged_rows(delivered)
+        .where(ts.isNotNull() & ~in_period(ts, start, end))
+        .groupBy("type", "year_month", year_month_of(ts).alias("pickup_month"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
 
 
 def duplicate_rows_audit(delivered: Sources) -> DataFrame:

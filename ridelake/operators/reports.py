@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.formatting import headline
 from ridelake.functions.timestamps import previous_year_month
-from ridelake.operators.cleaning import Sources, keep_in_file_month, union_sources
+from ridelake.operators.cleaning import Sources, judged_rows
 
 
 class QueryFailed(RuntimeError):
@@ -35,12 +35,17 @@ def rides_by_type(rides: DataFrame) -> DataFrame:
 
 
 def rank_types(counts: DataFrame) -> DataFrame:
-    return counts.orderBy(F.desc("rides"), F.asc("type"))
+    """Largest first, ties by type.
+
+    ``counts`` holds one row per service, so it is sorted in a single task:
+    a global sort would add a sampling job to range-partition a handful of rows.
+    """
+    return counts.coalesce(1).sortWithinPartitions(F.desc("rides"), F.asc("type"))
 
 
 def top_type(counts: DataFrame) -> DataFrame:
     """The first row of the ranking (planned as a top-k, not a full sort)."""
-    return rank_types(counts).limit(1)
+    return counts.orderBy(F.desc("rides"), F.asc("type")).limit(1)
 
 
 def _top_of(type_col: Column, rides_col: Column) -> Column:
@@ -117,20 +122,15 @@ def rides_by_type_sql(spark: SparkSession, table: str, year_month: str | None =
 
 def kept_counts_by_month(delivered: Sources) -> DataFrame:
     """Kept rows per (year_month, type) for every delivered file, zeros included."""
-    parts = [
-        df.groupBy(F.col("file_month").alias("year_month"))
-        .agg(F.count_if(keep_in_file_month(spec)).alias("rides"))
-        .select("year_month", F.lit(spec.type).alias("type"), "rides")
-        for spec, df in delivered
-    ]
-    return union_sources(parts)
+    return judged_rows(delivered).groupBy("year_month", "type").agg(F.count_if("kept").alias("rides"))
 
 
 def rides_by_type_by_month(kept: DataFrame) -> DataFrame:
     return (
         kept.where(F.col("rides") > 0)
         .select("year_month", "type", "rides")
-        .orderBy("year_month", F.desc("rides"), "type")
+        .coalesce(1)
+        .sortWithinPartitions("year_month", F.desc("rides"), "type")
     )
 
 

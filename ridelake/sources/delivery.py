@@ -17,6 +17,7 @@ another delivery.
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from functools import reduce
@@ -62,6 +63,8 @@ class TableDelivery(Delivery):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._tables: dict[str, DataFrame] = {}
+        self._lock = threading.Lock()
 
     def table_path(self, spec: SourceSpec) -> str:
         if spec.table is None:
@@ -69,10 +72,14 @@ class TableDelivery(Delivery):
         return f"{self.root}/{spec.table}.parquet"
 
     def table(self, spec: SourceSpec) -> DataFrame:
+        """The service's delivered table, resolved once per delivery object."""
         path = self.table_path(spec)
-        if not LakeFileSystem(self.spark).exists(path):
-            raise MissingFile(f"no delivered table for {spec.type} at {path}")
-        return self.spark.read.parquet(path)
+        with self._lock:
+            if path not in self._tables:
+                if not LakeFileSystem(self.spark).exists(path):
+                    raise MissingFile(f"no delivered table for {spec.type} at {path}")
+                self._tables[path] = self.spark.read.parquet(path)
+            return self._tables[path]
 
     def month_file(self, spec: SourceSpec, year_month: str) -> DataFrame:
         parse_year_month(year_month)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -124,7 +125,8 @@ class Lake:
             seen = Observation(f"landed_{uuid.uuid4().hex}")
             df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(target))
             written = seen.get["rows"]
-            landed = self.spark.read.parquet(self.path(target)).count()
+            # The copy's schema is the source's, so no footer needs inferring to count it.
+            landed = self.spark.read.schema(df.schema).parquet(self.path(target)).count()
             if landed != written:
                 return Landing(spec.type, year_month, file, target, ERROR, f"landed {landed} of {written} rows")
             return Landing(spec.type, year_month, file, target, SUCCESS, None)
@@ -133,10 +135,22 @@ class Lake:
             return Landing(spec.type, year_month, file, target, ERROR, f"{type(exc).__name__}: {message}")
 
     def ingest(
-        self, delivery: Delivery, months: Iterable[str], specs: Iterable[SourceSpec] = DEFAULT_SPECS
+        self,
+        delivery: Delivery,
+        months: Iterable[str],
+        specs: Iterable[SourceSpec] = DEFAULT_SPECS,
+        concurrent_files: int = 4,
     ) -> list[Landing]:
-        """Land every service's file for every month; failures are reported, not raised."""
-        return [self.land(delivery, spec, m) for m in months for spec in specs]
+        """Land every service's file for every month; failures are reported, not raised.
+
+        Files are independent, so up to ``concurrent_files`` landing jobs run at
+        once and small files do not leave the cluster idle between jobs.
+        """
+        work = [(spec, m) for m in months for spec in specs]
+        if concurrent_files <= 1 or len(work) <= 1:
+            return [self.land(delivery, spec, m) for spec, m in work]
+        with ThreadPoolExecutor(max_workers=min(concurrent_files, len(work))) as pool:
+            return list(pool.map(lambda job: self.land(delivery, *job), work))
 
     def ingest_report(self, landings: Iterable[Landing]) -> DataFrame:
         rows = [(x.type, x.year_month, x.file, x.target, x.status, x.error) for x in landings]
