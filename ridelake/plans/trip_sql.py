@@ -1,9 +1,9 @@
-"""Reference SQL shared by the report queries' own checks.
+"""SQL shared by the report queries' own checks of their results.
 
 ``JUDGED_TRIPS_SQL`` is a WITH clause (DuckDB dialect) over the four delivered
 tables: one row per delivered row with its service, delivery month, pickup,
 dropoff, whether the cleaning keeps it, whether it is inverted, and the first
-reason it is dropped. Each query's reference SQL continues from it.
+reason it is dropped. Each query's checking SQL continues from it.
 """
 
 # Every delivered row of the four services, judged by its own file's month.

@@ -1,4 +1,4 @@
-"""Compare a query's rows with its reference SQL run by DuckDB over the same tables."""
+"""Compare a query's rows with SQL stating its expected rows, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ def canonical(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in row) for row in rows), key=repr)
 
 
-def oracle_rows(tables_dir: str, sql: str) -> list[tuple]:
+def expected_rows(tables_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     for name in TRIP_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
@@ -33,6 +33,6 @@ def oracle_rows(tables_dir: str, sql: str) -> list[tuple]:
 
 def assert_matches(df, tables_dir: str, sql: str) -> None:
     got = canonical(df.collect())
-    want = canonical(oracle_rows(tables_dir, sql))
+    want = canonical(expected_rows(tables_dir, sql))
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     assert got == want

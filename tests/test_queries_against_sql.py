@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns exactly the SQL's rows."""
+"""Every query with expected-rows SQL returns exactly the SQL's rows."""
 
 import pytest
 
@@ -6,7 +6,7 @@ from ridelake.plans import history_queries as hq
 from ridelake.plans import lake_queries as lq
 from ridelake.plans import month_queries as mq
 from ridelake.streaming import jobs as sj
-from tests.oracle import assert_matches
+from tests.sql_check import assert_matches
 
 REPORTS = [
     (mq.unify_trips, mq.UNIFY_TRIPS_SQL),
