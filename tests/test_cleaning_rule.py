@@ -95,7 +95,7 @@ def test_dropoff_matches_without_regard_to_case(spark):
     assert kept.count() == 6
 
 
-def test_per_row_month_window_matches_fixed_window(spark):
+def test_per_row_month_window_matches_fixed_window(spark, zone):
     spec = DEFAULT_SPECS[1]
     df = edge_frame(spark, spec.pickup_col, spec.dropoff_col).withColumn("file_month", F.lit("2024-01"))
     by_month = cleaning.unify_trips_by_month([(spec, df)])
