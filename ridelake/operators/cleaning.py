@@ -94,7 +94,10 @@ def union_sources(dfs: Iterable[DataFrame]) -> DataFrame:
 def unify_trips(sources: Sources, period: Period) -> DataFrame:
     """Clean every service's file for ``period`` and combine the kept rows as
     ``(pickup_datetime, type)``."""
-    parts = [tag_source(project_canonical(clean_trips(df, spec, period), spec), spec.type) for spec, df in sources]
+    parts = [
+        clean_trips(df, spec, period).select(pickup(spec).alias("pickup_datetime"), F.lit(spec.type).alias("type"))
+        for spec, df in sources
+    ]
     return union_sources(parts)
 
 

@@ -18,6 +18,7 @@ from ridelake.sources.delivery import TableDelivery
 
 def delivered_sources(spark: SparkSession, tables_dir: str):
     delivery = TableDelivery(spark, tables_dir)
+    delivery.resolve(DEFAULT_SPECS)
     return [(spec, delivery.delivered(spec)) for spec in DEFAULT_SPECS]
 
 

@@ -24,7 +24,9 @@ DASHBOARD_MONTH = "2024-03"
 
 
 def _delivery(spark: SparkSession, tables_dir: str) -> TableDelivery:
-    return TableDelivery(spark, tables_dir)
+    delivery = TableDelivery(spark, tables_dir)
+    delivery.resolve(DEFAULT_SPECS)
+    return delivery
 
 
 INGEST_MONTH_SQL = """
@@ -165,7 +167,8 @@ def export_single_file(spark: SparkSession, tables_dir: str, year_month: str = R
     """The month's combined rides exported as exactly one Parquet file with a fixed name."""
     lake = new_lake(spark, "export")
     period = Period.month(year_month)
-    sources = [(spec, _delivery(spark, tables_dir).month_file(spec, year_month)) for spec in DEFAULT_SPECS]
+    delivery = _delivery(spark, tables_dir)
+    sources = [(spec, delivery.month_file(spec, year_month)) for spec in DEFAULT_SPECS]
     rides = cleaning.unify_trips(sources, period)
     final = lake.export_single_file(rides, EXPORT_DIR, f"final_all_rides_{period.compact_label}.parquet")
     return spark.read.parquet(final)

@@ -21,6 +21,7 @@ REPORT_MONTH = "2024-01"
 
 def month_sources(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH):
     delivery = TableDelivery(spark, tables_dir)
+    delivery.resolve(DEFAULT_SPECS)
     return [(spec, delivery.month_file(spec, year_month)) for spec in DEFAULT_SPECS]
 
 
@@ -158,6 +159,7 @@ def rides_by_type_quarter(
     from ridelake.model import month_range
 
     delivery = TableDelivery(spark, tables_dir)
+    delivery.resolve(DEFAULT_SPECS)
     months = month_range(first, last)
     sources = [(spec, delivery.delivered(spec, months).drop("file_month")) for spec in DEFAULT_SPECS]
     return reports.rides_by_type(cleaning.unify_trips(sources, Period.months(first, last)))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import threading
 from abc import ABC, abstractmethod
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 from functools import reduce
 
@@ -46,12 +47,17 @@ class Delivery(ABC):
     def delivered(self, spec: SourceSpec, months: Iterable[str] | None = None) -> DataFrame:
         """Rows of several monthly files (all if ``months`` is None) plus ``file_month``."""
 
+    def resolve(self, specs: Iterable[SourceSpec]) -> None:
+        """Prepare several services' inputs ahead of use (nothing to do by default)."""
+
     def months(self, specs: Iterable[SourceSpec] = DEFAULT_SPECS) -> list[str]:
         """Sorted delivery months present for any of the services.
 
         A distinct over one short column: partial aggregation leaves at most
         one row per month and task to shuffle.
         """
+        specs = list(specs)
+        self.resolve(specs)
         frames = [self.delivered(spec).select(FILE_MONTH) for spec in specs]
         rows = reduce(DataFrame.unionByName, frames).distinct().collect()
         return sorted(r[FILE_MONTH] for r in rows)
@@ -65,6 +71,7 @@ class TableDelivery(Delivery):
         self.root = root.rstrip("/")
         self._tables: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
+        self._path_locks: dict[str, threading.Lock] = {}
 
     def table_path(self, spec: SourceSpec) -> str:
         if spec.table is None:
@@ -75,12 +82,25 @@ class TableDelivery(Delivery):
         """The service's delivered table, resolved once per delivery object."""
         path = self.table_path(spec)
         with self._lock:
+            path_lock = self._path_locks.setdefault(path, threading.Lock())
+        with path_lock:
             if path not in self._tables:
                 if not LakeFileSystem(self.spark).exists(path):
                     raise MissingFile(f"no delivered table for {spec.type} at {path}")
                 self._tables[path] = self.spark.read.parquet(path)
             return self._tables[path]
 
+    def resolve(self, specs: Iterable[SourceSpec]) -> None:
+        """Resolve several services' tables at once.
+
+        Resolving a table lists its files and reads a footer for the schema, a
+        small Spark job each; the services' tables are independent, so their
+        jobs run side by side instead of one after another.
+        """
+        specs = list(specs)
+        with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+            list(pool.map(self.table, specs))
+
     def month_file(self, spec: SourceSpec, year_month: str) -> DataFrame:
         parse_year_month(year_month)
         return self.table(spec).where(F.col(FILE_MONTH) == F.lit(year_month)).drop(FILE_MONTH)
