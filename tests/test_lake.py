@@ -169,3 +169,31 @@ def test_schema_drift_between_months(spark, scratch):
 def test_missing_file_raises_missing_file(spark, scratch):
     with pytest.raises(MissingFile):
         FileDelivery(spark, scratch).month_file(YELLOW, "2024-01")
+
+
+def test_millisecond_timestamps_load_and_clean(spark, scratch):
+    import datetime
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    table = pa.table(
+        {
+            "pickup_datetime": pa.array(
+                [datetime.datetime(2024, 1, 31, 23, 59, 59, 999000), datetime.datetime(2024, 2, 1)], type=pa.timestamp("ms")
+            ),
+            "dropoff_datetime": pa.array(
+                [datetime.datetime(2024, 2, 1, 0, 5), datetime.datetime(2024, 2, 1, 0, 5)], type=pa.timestamp("ms")
+            ),
+        }
+    )
+    pq.write_table(table, f"{folder}/{SourceSpec('ms', 'x').file_name('2024-01')}")
+    spec = SourceSpec("ms", "pickup_datetime", "dropoff_datetime")
+    from ridelake.model import Period
+    from ridelake.operators import cleaning
+
+    df = FileDelivery(spark, folder).month_file(spec, "2024-01")
+    rides = cleaning.unify_trips([(spec, df)], Period.month("2024-01")).collect()
+    assert [str(r.pickup_datetime) for r in rides] == ["2024-01-31 23:59:59.999000"]
