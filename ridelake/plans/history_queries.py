@@ -16,7 +16,7 @@ from ridelake.plans.trip_sql import JUDGED_TRIPS_SQL
 from ridelake.sources.delivery import TableDelivery
 
 
-def delivered_sources(spark: SparkSession, tables_dir: str):
+def _delivered_sources(spark: SparkSession, tables_dir: str):
     delivery = TableDelivery(spark, tables_dir)
     delivery.resolve(DEFAULT_SPECS)
     return [(spec, delivery.delivered(spec)) for spec in DEFAULT_SPECS]
@@ -34,7 +34,7 @@ FROM judged GROUP BY type, file_month
 
 def cleaning_summary_all_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning counts for every service file of every delivered month."""
-    return quality.cleaning_summary_by_month(delivered_sources(spark, tables_dir))
+    return quality.cleaning_summary_by_month(_delivered_sources(spark, tables_dir))
 
 
 RIDES_BY_TYPE_BY_MONTH_SQL = JUDGED_TRIPS_SQL + """
@@ -45,7 +45,7 @@ GROUP BY ALL ORDER BY year_month, rides DESC, type
 
 def rides_by_type_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept rides per service for every delivered month."""
-    return reports.rides_by_type_by_month(reports.kept_counts_by_month(delivered_sources(spark, tables_dir)))
+    return reports.rides_by_type_by_month(reports.kept_counts_by_month(_delivered_sources(spark, tables_dir)))
 
 
 TOP_TYPE_BY_MONTH_SQL = JUDGED_TRIPS_SQL + """
@@ -57,7 +57,7 @@ QUALIFY row_number() OVER (PARTITION BY year_month ORDER BY rides DESC, type) =
 
 def top_type_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The service with most kept rides in each delivered month."""
-    return reports.top_type_by_month(reports.kept_counts_by_month(delivered_sources(spark, tables_dir)))
+    return reports.top_type_by_month(reports.kept_counts_by_month(_delivered_sources(spark, tables_dir)))
 
 
 KPIS_BY_MONTH_SQL = JUDGED_TRIPS_SQL + """
@@ -70,7 +70,7 @@ FROM counts GROUP BY year_month
 
 def kpis_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total kept rides and top service for every delivered month."""
-    return reports.kpis_by_month(reports.kept_counts_by_month(delivered_sources(spark, tables_dir)))
+    return reports.kpis_by_month(reports.kept_counts_by_month(_delivered_sources(spark, tables_dir)))
 
 
 MONTHLY_RIDE_TREND_SQL = JUDGED_TRIPS_SQL + """
@@ -84,7 +84,7 @@ FROM counts c LEFT JOIN counts p
 
 def monthly_ride_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Month-over-month change in kept rides per service."""
-    return reports.monthly_trend(reports.kept_counts_by_month(delivered_sources(spark, tables_dir)))
+    return reports.monthly_trend(reports.kept_counts_by_month(_delivered_sources(spark, tables_dir)))
 
 
 DROP_REASONS_SQL = JUDGED_TRIPS_SQL + """
@@ -95,7 +95,7 @@ FROM judged WHERE reason IS NOT NULL GROUP BY ALL
 
 def drop_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dropped rows of each service file broken down by first failing reason."""
-    return quality.drop_reasons_by_month(delivered_sources(spark, tables_dir))
+    return quality.drop_reasons_by_month(_delivered_sources(spark, tables_dir))
 
 
 STRAY_MONTH_ROWS_SQL = JUDGED_TRIPS_SQL + """
@@ -109,7 +109,7 @@ GROUP BY ALL
 
 def stray_month_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows delivered in one month's file whose pickup falls in another month."""
-    return quality.stray_month_rows(delivered_sources(spark, tables_dir))
+    return quality.stray_month_rows(_delivered_sources(spark, tables_dir))
 
 
 DUPLICATE_ROWS_AUDIT_SQL = """
@@ -127,14 +127,14 @@ FROM copies GROUP BY type, file_month
 
 def duplicate_rows_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact repeated rows in each service file."""
-    return quality.duplicate_rows_audit(delivered_sources(spark, tables_dir))
+    return quality.duplicate_rows_audit(_delivered_sources(spark, tables_dir))
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts and shares for every stored column of every service table."""
-    return quality.null_profile(delivered_sources(spark, tables_dir))
+    return quality.null_profile(_delivered_sources(spark, tables_dir))
 
 
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The services' schemas compared column by column, ignoring name case."""
-    return quality.schema_drift_report(spark, delivered_sources(spark, tables_dir))
+    return quality.schema_drift_report(spark, _delivered_sources(spark, tables_dir))

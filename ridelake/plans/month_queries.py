@@ -19,14 +19,14 @@ from ridelake.sources.delivery import TableDelivery, scan_months as scan_month_f
 REPORT_MONTH = "2024-01"
 
 
-def month_sources(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH):
+def _month_sources(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH):
     delivery = TableDelivery(spark, tables_dir)
     delivery.resolve(DEFAULT_SPECS)
     return [(spec, delivery.month_file(spec, year_month)) for spec in DEFAULT_SPECS]
 
 
-def month_rides(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
-    return cleaning.unify_trips(month_sources(spark, tables_dir, year_month), Period.month(year_month))
+def _month_rides(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
+    return cleaning.unify_trips(_month_sources(spark, tables_dir, year_month), Period.month(year_month))
 
 
 # -- the combined table and its counts -----------------------------------------
@@ -38,7 +38,7 @@ SELECT pickup AS pickup_datetime, type FROM judged WHERE file_month = '2024-01'
 
 def unify_trips(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """Kept rides of the month's four files as (pickup_datetime, type)."""
-    return month_rides(spark, tables_dir, year_month)
+    return _month_rides(spark, tables_dir, year_month)
 
 
 CLEANING_SUMMARY_SQL = JUDGED_TRIPS_SQL + """
@@ -53,7 +53,7 @@ FROM judged WHERE file_month = '2024-01' GROUP BY type
 
 def cleaning_summary(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """Per service file of the month: all rows, dropped, inverted, kept."""
-    return quality.cleaning_summary(month_sources(spark, tables_dir, year_month), Period.month(year_month), year_month)
+    return quality.cleaning_summary(_month_sources(spark, tables_dir, year_month), Period.month(year_month), year_month)
 
 
 RIDES_BY_TYPE_SQL = JUDGED_TRIPS_SQL + """
@@ -64,7 +64,7 @@ GROUP BY type ORDER BY rides DESC, type
 
 def rides_by_type(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """Services ranked by kept rides in the month."""
-    return reports.rides_by_type(month_rides(spark, tables_dir, year_month))
+    return reports.rides_by_type(_month_rides(spark, tables_dir, year_month))
 
 
 TOP_TYPE_REPORT_SQL = JUDGED_TRIPS_SQL + """
@@ -76,7 +76,7 @@ ORDER BY rides DESC, type LIMIT 1
 
 def top_type_report(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """The service with most kept rides and a one-line headline."""
-    counts = reports.rides_by_type(month_rides(spark, tables_dir, year_month))
+    counts = reports.rides_by_type(_month_rides(spark, tables_dir, year_month))
     return reports.top_type_report(counts, Period.month(year_month).label)
 
 
@@ -89,7 +89,7 @@ SELECT CAST(COALESCE((SELECT sum(rides) FROM counts), 0) AS BIGINT) AS total_rid
 
 def ride_kpis(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """One row: the month's total kept rides and the top service."""
-    return reports.ride_kpis(reports.rides_by_type(month_rides(spark, tables_dir, year_month)))
+    return reports.ride_kpis(reports.rides_by_type(_month_rides(spark, tables_dir, year_month)))
 
 
 LABEL_REPORT_SQL = JUDGED_TRIPS_SQL + """
@@ -100,7 +100,7 @@ GROUP BY type ORDER BY 2 DESC, 1
 
 def label_report(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """The ranking with display labels ``Taxi Type`` and ``Rides``."""
-    return reports.label_report(reports.rides_by_type(month_rides(spark, tables_dir, year_month)))
+    return reports.label_report(reports.rides_by_type(_month_rides(spark, tables_dir, year_month)))
 
 
 TYPE_SHARE_SQL = JUDGED_TRIPS_SQL + """
@@ -111,7 +111,7 @@ SELECT type, rides, rides / sum(rides) OVER () AS share FROM counts
 
 def type_share(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """Each service's share of the month's kept rides."""
-    counts = month_rides(spark, tables_dir, year_month).groupBy("type").agg(F.count(F.lit(1)).alias("rides"))
+    counts = _month_rides(spark, tables_dir, year_month).groupBy("type").agg(F.count(F.lit(1)).alias("rides"))
     return reports.type_share(counts)
 
 
@@ -123,7 +123,7 @@ FROM judged WHERE file_month = '2024-01' AND kept GROUP BY ALL
 
 def daily_rides_by_type(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """Kept rides per pickup day and service."""
-    return reports.rides_by_day(month_rides(spark, tables_dir, year_month))
+    return reports.rides_by_day(_month_rides(spark, tables_dir, year_month))
 
 
 HOURLY_RIDES_BY_TYPE_SQL = JUDGED_TRIPS_SQL + """
@@ -134,7 +134,7 @@ FROM judged WHERE file_month = '2024-01' AND kept GROUP BY ALL
 
 def hourly_rides_by_type(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """Kept rides per pickup hour of day and service."""
-    return reports.rides_by_hour(month_rides(spark, tables_dir, year_month))
+    return reports.rides_by_hour(_month_rides(spark, tables_dir, year_month))
 
 
 RIDES_BY_TYPE_QUARTER_SQL = """
@@ -175,7 +175,7 @@ FROM judged WHERE file_month = '2024-01' AND kept ORDER BY pickup, type LIMIT 5
 
 def preview_head_rides(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """First five combined rides by pickup time, then type."""
-    return previews.preview_head(month_rides(spark, tables_dir, year_month), ["pickup_datetime", "type"])
+    return previews.preview_head(_month_rides(spark, tables_dir, year_month), ["pickup_datetime", "type"])
 
 
 PREVIEW_TAIL_SQL = JUDGED_TRIPS_SQL + """
@@ -188,7 +188,7 @@ FROM last_rows
 
 def preview_tail(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """Last five combined rides by pickup time, oldest of them first."""
-    return previews.preview_tail(month_rides(spark, tables_dir, year_month), ["pickup_datetime", "type"])
+    return previews.preview_tail(_month_rides(spark, tables_dir, year_month), ["pickup_datetime", "type"])
 
 
 PREVIEW_SOURCES_SQL = JUDGED_TRIPS_SQL + """
@@ -201,7 +201,7 @@ QUALIFY row_number <= 5
 
 def preview_sources(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """First five rows of each service's month file by pickup then dropoff."""
-    return previews.preview_sources(month_sources(spark, tables_dir, year_month))
+    return previews.preview_sources(_month_sources(spark, tables_dir, year_month))
 
 
 # -- one service's kept rows, every column -------------------------------------

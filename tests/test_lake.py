@@ -197,3 +197,17 @@ def test_millisecond_timestamps_load_and_clean(spark, scratch):
     df = FileDelivery(spark, folder).month_file(spec, "2024-01")
     rides = cleaning.unify_trips([(spec, df)], Period.month("2024-01")).collect()
     assert [str(r.pickup_datetime) for r in rides] == ["2024-01-31 23:59:59.999000"]
+
+
+def test_rerun_recovers_from_a_stopped_run(spark, scratch):
+    delivery = _file_delivery(spark, os.path.join(scratch, "in"), {s: ["2024-01"] for s in DEFAULT_SPECS})
+    lake = _lake(spark, scratch)
+    monthly.run_month(lake, delivery, "2024-01")
+    # leftovers of a write that stopped midway: an extra data file in the month's partition
+    partition = lake.path("processed/all_rides_by_month/year_month=2024-01")
+    spark.createDataFrame([("2024-01-05 00:00:00", "junk")], "p string, type string").select(
+        F.col("p").cast("timestamp_ntz").alias("pickup_datetime"), "type"
+    ).write.mode("append").parquet(partition)
+    assert lake.table(PROCESSED_TABLE).where("type = 'junk'").count() == 1
+    table = monthly.run_month(lake, delivery, "2024-01")
+    assert table.where("type = 'junk'").count() == 0 and table.count() == 24
