@@ -1,8 +1,9 @@
 """Data-quality counts: what the cleaning keeps and drops, and why.
 
-Each audit is one scan per service. Conditional counts (``count_if``) share
-that scan, and grouping by the delivery month leaves each task at most one
-partial row per month to shuffle, however skewed the data.
+Each audit is one scan per service, and the all-month audits aggregate one
+union of the services' judged rows. Conditional counts (``count_if``) share
+the scan, and grouping by service and delivery month leaves each task at most
+one partial row per group to shuffle, however skewed the data.
 """
 
 from __future__ import annotations
@@ -53,10 +54,12 @@ def count_inverted(df: DataFrame, spec: SourceSpec) -> DataFrame:
     return df.agg(_inverted_count(spec).alias("dropoff_before_pickup"))
 
 
-def _summary_columns(type_: str, file_col: Column) -> list[Column]:
+def _summary_columns(file_col: Column, type_col: Column, *keys: str) -> list[Column]:
+    """Columns of a cleaning summary from ``total_rows``, ``kept`` and ``inverted``."""
     return [
         file_col.alias("file"),
-        F.lit(type_).alias("type"),
+        type_col.alias("type"),
+        *keys,
         F.col("total_rows"),
         (F.col("total_rows") - F.col("kept")).alias("dropped_rows"),
         F.col("inverted").alias("dropoff_before_pickup"),
@@ -77,7 +80,7 @@ def cleaning_summary(sources: Sources, period: Period, month_label: str) -> Data
             F.count_if(keep(spec, period)).alias("kept"),
             _inverted_count(spec).alias("inverted"),
         )
-        parts.append(counts.select(*_summary_columns(spec.type, F.lit(spec.file_name(month_label)))))
+        parts.append(counts.select(*_summary_columns(F.lit(spec.file_name(month_label)), F.lit(spec.type))))
     return union_sources(parts)
 
 
@@ -90,8 +93,7 @@ def cleaning_summary_by_month(delivered: Sources) -> DataFrame:
         F.sum(F.col("inverted").cast("bigint")).alias("inverted"),
     )
     file_col = F.format_string("%s_tripdata_%s.parquet", F.col("type"), F.col("year_month"))
-    cols = _summary_columns("", file_col)
-    return counts.select(cols[0], "type", "year_month", *cols[2:])
+    return counts.select(*_summary_columns(file_col, F.col("type"), "year_month"))
 
 
 def drop_reasons_by_month(delivered: Sources) -> DataFrame:

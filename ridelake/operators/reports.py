@@ -14,23 +14,16 @@ from pyspark.sql import functions as F
 
 from ridelake.functions.formatting import headline
 from ridelake.functions.timestamps import previous_year_month
-from ridelake.operators.cleaning import Sources, judged_rows
+from ridelake.operators.cleaning import Sources, judged_rows, require_columns
 
 
 class QueryFailed(RuntimeError):
     """A catalog query could not run; the message gives the reason."""
 
 
-def require_columns(df: DataFrame, names: list[str]) -> DataFrame:
-    """Fail unless ``df`` has the named columns (extra columns are allowed)."""
-    from ridelake.operators.cleaning import require_columns as _require
-
-    return _require(df, names, "rides")
-
-
 def rides_by_type(rides: DataFrame) -> DataFrame:
     """Kept rides per service, largest first, ties by type."""
-    require_columns(rides, ["pickup_datetime", "type"])
+    require_columns(rides, ["pickup_datetime", "type"], "rides")
     return rank_types(rides.groupBy("type").agg(F.count(F.lit(1)).alias("rides")))
 
 
