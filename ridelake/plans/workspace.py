@@ -7,6 +7,7 @@ loses nothing. Each call gets a new folder and its own catalog database.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,10 +16,18 @@ from ridelake.sources.lake import Lake
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder; jobs refuse to guess one on a cluster."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    """The session's checkpoint folder.
+
+    A local session without one gets a new temporary folder (its one machine
+    is the whole cluster); on a cluster the jobs refuse to guess.
+    """
+    context = spark.sparkContext
+    folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ridelake-"))
+        folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
