@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,26 +14,32 @@ from ridelake.functions.formatting import size_mb
 _TARGET = r"(raw/\d{4}/[^/]+/([^/]+)_tripdata_(\d{4}-\d{2})\.parquet)/"
 
 
+def _same_uri(path: Column) -> Column:
+    """One spelling per local path: ``file:///x`` and ``file:/x`` become ``file:/x``."""
+    return F.regexp_replace(path, r"^file:/+", "file:/")
+
+
 def file_sizes(spark: SparkSession, root: str, under: str = "raw") -> DataFrame:
     """Every data file below ``root/under`` with its stored length.
 
-    Listing uses the ``binaryFile`` source without its content column, so no
-    file body is read; names starting with ``_`` or ``.`` (commit markers,
-    checksums) are skipped as Spark's readers skip them. ``file`` is relative
-    to ``root``.
+    Lengths come from the ``binaryFile`` source without its content column, so
+    no file body is read. That scan makes no split for a zero-byte file, so the
+    paths come from the source's file index (the listing Spark keeps for any
+    read) and files the scan did not return have length 0. Names starting with
+    ``_`` or ``.`` (commit markers, checksums) are skipped as Spark's readers
+    skip them. ``file`` is relative to ``root``.
     """
     base = root.rstrip("/")
-    listing = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(f"{base}/{under}")
-        .select("path", "length")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{base}/{under}")
+    lengths = listing.select(_same_uri(F.col("path")).alias("path"), "length")
+    every_file = spark.createDataFrame([(p,) for p in listing.inputFiles()], "path string").select(
+        _same_uri(F.col("path")).alias("path")
     )
     prefix_len = len(_qualified(spark, base)) + 2
-    return listing.select(
+    return every_file.join(lengths, "path", "left").select(
         F.expr(f"substring(path, {prefix_len})").alias("file"),
-        F.col("length").alias("size_bytes"),
-        size_mb(F.col("length")).alias("size_mb"),
+        F.coalesce(F.col("length"), F.lit(0)).cast("bigint").alias("size_bytes"),
+        size_mb(F.coalesce(F.col("length"), F.lit(0))).alias("size_mb"),
     )
 
 

@@ -211,3 +211,17 @@ def test_rerun_recovers_from_a_stopped_run(spark, scratch):
     assert lake.table(PROCESSED_TABLE).where("type = 'junk'").count() == 1
     table = monthly.run_month(lake, delivery, "2024-01")
     assert table.where("type = 'junk'").count() == 0 and table.count() == 24
+
+
+def test_file_sizes_include_zero_byte_files(spark, scratch):
+    # a zero-byte file, as a broken copy would leave it
+    folder = os.path.join(scratch, "lake", "raw", "2024", "yellow", "yellow_tripdata_2024-01.parquet")
+    os.makedirs(folder)
+    open(os.path.join(folder, "part-00000.parquet"), "w").close()
+    spark.range(3).write.parquet(os.path.join(scratch, "lake", "raw", "2024", "green", "green_tripdata_2024-01.parquet"))
+    sizes = {r.file: r.size_bytes for r in inventory.file_sizes(spark, os.path.join(scratch, "lake")).collect()}
+    assert sizes["raw/2024/yellow/yellow_tripdata_2024-01.parquet/part-00000.parquet"] == 0
+    green = os.path.join(scratch, "lake", "raw", "2024", "green", "green_tripdata_2024-01.parquet")
+    parts = [n for n in os.listdir(green) if n.startswith("part-")]
+    assert len(sizes) == 1 + len(parts)
+    assert all(v == os.path.getsize(os.path.join(green, k.rsplit("/", 1)[1])) for k, v in sizes.items() if "green" in k)
