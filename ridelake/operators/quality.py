@@ -139,24 +139,30 @@ def duplicate_rows_audit(delivered: Sources) -> DataFrame:
     """Exact repeated rows per service file, which the cleaning keeps.
 
     Rows are grouped on every column (nulls equal, text exact); map-side
-    partial aggregation folds repeats of a hot row before the shuffle.
+    partial aggregation folds repeats of a hot row before that shuffle. The
+    per-row copy counts of all services then meet in one aggregation by
+    service and month.
     """
-    parts = []
+    copies = []
     for spec, df in delivered:
         data_cols = [c for c in df.columns if c != FILE_MONTH]
-        copies = df.groupBy(FILE_MONTH, *data_cols).agg(F.count(F.lit(1)).alias("copies"))
-        parts.append(
-            copies.groupBy(F.col(FILE_MONTH).alias("year_month"))
-            .agg(F.sum("copies").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
-            .select(
-                F.lit(spec.type).alias("type"),
-                "year_month",
-                F.col("total_rows").cast("bigint").alias("total_rows"),
-                "distinct_rows",
-                (F.col("total_rows") - F.col("distinct_rows")).cast("bigint").alias("duplicate_rows"),
-            )
+        copies.append(
+            df.groupBy(FILE_MONTH, *data_cols)
+            .agg(F.count(F.lit(1)).alias("copies"))
+            .select(F.lit(spec.type).alias("type"), F.col(FILE_MONTH).alias("year_month"), "copies")
         )
-    return union_sources(parts)
+    return (
+        union_sources(copies)
+        .groupBy("type", "year_month")
+        .agg(F.sum("copies").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .select(
+            "type",
+            "year_month",
+            F.col("total_rows").cast("bigint").alias("total_rows"),
+            "distinct_rows",
+            (F.col("total_rows") - F.col("distinct_rows")).cast("bigint").alias("duplicate_rows"),
+        )
+    )
 
 
 def null_profile(tables: Sources, skip: Iterable[str] = (FILE_MONTH,)) -> DataFrame:

@@ -203,7 +203,7 @@ def test_rerun_recovers_from_a_stopped_run(spark, scratch):
     delivery = _file_delivery(spark, os.path.join(scratch, "in"), {s: ["2024-01"] for s in DEFAULT_SPECS})
     lake = _lake(spark, scratch)
     monthly.run_month(lake, delivery, "2024-01")
-    # leftovers of a write that stopped midway: an extra data file in the month's partition
+    # made up for the test: leftovers of a write that stopped midway, an extra data file in the partition
     partition = lake.path("processed/all_rides_by_month/year_month=2024-01")
     spark.createDataFrame([("2024-01-05 00:00:00", "junk")], "p string, type string").select(
         F.col("p").cast("timestamp_ntz").alias("pickup_datetime"), "type"
@@ -214,7 +214,7 @@ def test_rerun_recovers_from_a_stopped_run(spark, scratch):
 
 
 def test_file_sizes_include_zero_byte_files(spark, scratch):
-    # a zero-byte file, as a broken copy would leave it
+    # made up for the test: a zero-byte file, as a broken copy would leave it
     folder = os.path.join(scratch, "lake", "raw", "2024", "yellow", "yellow_tripdata_2024-01.parquet")
     os.makedirs(folder)
     open(os.path.join(folder, "part-00000.parquet"), "w").close()
