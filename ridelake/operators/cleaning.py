@@ -23,7 +23,6 @@ from ridelake.sources.delivery import FILE_MONTH
 
 Sources = Iterable[tuple[SourceSpec, DataFrame]]
 
-RIDES_COLUMNS = ("pickup_datetime", "type")
 USABLE_TIMESTAMP_TYPES = ("timestamp_ntz", "timestamp", "string")
 
 
@@ -32,10 +31,12 @@ class MissingColumns(ValueError):
 
 
 def pickup(spec: SourceSpec) -> Column:
+    """The service's pickup as a zone-less timestamp."""
     return normalize_timestamp(F.col(spec.pickup_col))
 
 
 def dropoff(spec: SourceSpec) -> Column | None:
+    """The service's dropoff as a zone-less timestamp, or None if it records none."""
     return None if spec.dropoff_col is None else normalize_timestamp(F.col(spec.dropoff_col))
 
 
