@@ -75,14 +75,14 @@ UNION ALL SELECT 'raw_fhvhv', 'fhvhv', count(*), 16 FROM fhvhv_trips WHERE file_
 def register_raw_tables(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """Land the month, register ``raw_{type}`` tables over it and read them back by name."""
     lake = new_lake(spark, "register-raw")
-    monthly._raise_on_failed(lake.ingest(_delivery(spark, tables_dir), [year_month]))
+    monthly.require_landed(lake.ingest(_delivery(spark, tables_dir), [year_month]))
     return monthly.register_raw_tables(lake, year_month)
 
 
 def profile_file_sizes(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """Stored size of every landed raw data file of the month."""
     lake = new_lake(spark, "file-sizes")
-    monthly._raise_on_failed(lake.ingest(_delivery(spark, tables_dir), [year_month]))
+    monthly.require_landed(lake.ingest(_delivery(spark, tables_dir), [year_month]))
     return inventory.file_sizes(spark, lake.root, f"raw/{year_month[:4]}")
 
 
@@ -90,7 +90,7 @@ def lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files, rows and bytes per service and month after landing every month."""
     lake = new_lake(spark, "inventory")
     delivery = _delivery(spark, tables_dir)
-    monthly._raise_on_failed(lake.ingest(delivery, delivery.months(DEFAULT_SPECS)))
+    monthly.require_landed(lake.ingest(delivery, delivery.months(DEFAULT_SPECS)))
     return inventory.raw_zone_inventory(spark, lake.root)
 
 
@@ -155,7 +155,7 @@ SELECT pickup AS pickup_datetime, type FROM judged WHERE file_month = '2024-01'
 def transform_month(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """Land and register the month, then clean from the raw tables by name into one named file."""
     lake = new_lake(spark, "transform")
-    monthly._raise_on_failed(lake.ingest(_delivery(spark, tables_dir), [year_month]))
+    monthly.require_landed(lake.ingest(_delivery(spark, tables_dir), [year_month]))
     lake.register_raw_tables(year_month)
     return monthly.transform_month(lake, year_month)
 

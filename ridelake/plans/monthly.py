@@ -66,7 +66,8 @@ def register_raw_tables(lake: Lake, year_month: str, specs: Sequence[SourceSpec]
     return out
 
 
-def _raise_on_failed(landings: list[Landing]) -> None:
+def require_landed(landings: list[Landing]) -> None:
+    """Raise ``RunFailed`` naming every file whose landing did not succeed."""
     failed = [x for x in landings if x.status != SUCCESS]
     if failed:
         raise RunFailed("landing failed for " + "; ".join(f"{x.file}: {x.error}" for x in failed))
@@ -97,7 +98,7 @@ def run_month(
     lake: Lake, delivery: Delivery, year_month: str, specs: Sequence[SourceSpec] = DEFAULT_SPECS
 ) -> DataFrame:
     """Refresh one month of the lake and return ``processed_all_rides``."""
-    _raise_on_failed(lake.ingest(delivery, [year_month], specs))
+    require_landed(lake.ingest(delivery, [year_month], specs))
     lake.register_raw_tables(year_month, specs)
     sources = _catalog_sources(lake, specs)
     rides = unify_trips(sources, Period.month(year_month))

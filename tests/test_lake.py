@@ -97,13 +97,13 @@ def test_registered_tables_see_relanded_files(spark, scratch):
     folder = os.path.join(scratch, "in")
     delivery = _file_delivery(spark, folder, {YELLOW: ["2024-01"]})
     lake = _lake(spark, scratch)
-    monthly._raise_on_failed(lake.ingest(delivery, ["2024-01"], [YELLOW]))
+    monthly.require_landed(lake.ingest(delivery, ["2024-01"], [YELLOW]))
     first = {r.rows for r in monthly.register_raw_tables(lake, "2024-01", [YELLOW]).collect()}
     fixed = FileDelivery(spark, os.path.join(scratch, "fix"))
     edge_frame(spark, YELLOW.pickup_col, YELLOW.dropoff_col, ids={1, 2}).write.parquet(
         f"{fixed.root}/{YELLOW.file_name('2024-01')}"
     )
-    monthly._raise_on_failed(lake.ingest(OverlayDelivery(fixed, delivery), ["2024-01"], [YELLOW]))
+    monthly.require_landed(lake.ingest(OverlayDelivery(fixed, delivery), ["2024-01"], [YELLOW]))
     second = monthly.register_raw_tables(lake, "2024-01", [YELLOW]).collect()
     assert first == {13} and [(r.table_name, r.rows, r.columns) for r in second] == [("raw_yellow", 2, 3)]
 
@@ -126,7 +126,7 @@ def test_single_file_export(spark, scratch):
 def test_transform_month_writes_one_named_file(spark, scratch):
     delivery = _file_delivery(spark, os.path.join(scratch, "in"), {s: ["2024-01"] for s in DEFAULT_SPECS})
     lake = _lake(spark, scratch)
-    monthly._raise_on_failed(lake.ingest(delivery, ["2024-01"]))
+    monthly.require_landed(lake.ingest(delivery, ["2024-01"]))
     lake.register_raw_tables("2024-01")
     out = monthly.transform_month(lake, "2024-01")
     assert out.count() == 24

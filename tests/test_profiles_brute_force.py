@@ -73,7 +73,7 @@ def test_file_sizes_match_the_file_system(spark, scratch, tables_small):
     from ridelake.sources.lake import Lake
 
     lake = Lake(spark, os.path.join(scratch, "lake"), database="sizes_check")
-    monthly._raise_on_failed(lake.ingest(TableDelivery(spark, tables_small), ["2024-01"]))
+    monthly.require_landed(lake.ingest(TableDelivery(spark, tables_small), ["2024-01"]))
     root = lake.root.removeprefix("file:")
     on_disk = {}
     for folder, _, files in os.walk(os.path.join(root, "raw")):
