@@ -26,10 +26,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridelake.functions.timestamps import nanos_to_timestamp
 from ridelake.model import DEFAULT_SPECS, SourceSpec, parse_year_month
 from ridelake.sources.fs import LakeFileSystem
 
 FILE_MONTH = "file_month"
+NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
 
 
 class MissingFile(FileNotFoundError):
@@ -38,6 +40,29 @@ class MissingFile(FileNotFoundError):
 
 class Delivery(ABC):
     spark: SparkSession
+    nanosecond_timestamps: bool = False
+
+    def _read(self, path: str) -> DataFrame:
+        """Read Parquet; with ``nanosecond_timestamps`` files whose timestamps
+        have nanosecond precision are readable too.
+
+        Spark reads such columns only as numbers, behind a session flag that
+        changes no read which worked without it; ``_timestamps_in_micros``
+        turns the service's timestamp columns back into timestamps.
+        """
+        if self.nanosecond_timestamps:
+            self.spark.conf.set(NANOS_AS_LONG, "true")
+        return self.spark.read.parquet(path)
+
+    def _timestamps_in_micros(self, df: DataFrame, spec: SourceSpec) -> DataFrame:
+        if not self.nanosecond_timestamps:
+            return df
+        by_lower = {f.name.lower(): f for f in df.schema.fields}
+        for name in (spec.pickup_col, spec.dropoff_col):
+            field = by_lower.get((name or "").lower())
+            if field is not None and field.dataType.simpleString() == "bigint":
+                df = df.withColumn(field.name, nanos_to_timestamp(F.col(field.name)))
+        return df
 
     @abstractmethod
     def month_file(self, spec: SourceSpec, year_month: str) -> DataFrame:
@@ -66,9 +91,10 @@ class Delivery(ABC):
 class TableDelivery(Delivery):
     """Per-service tables at ``{root}/{spec.table}.parquet`` with a ``file_month`` column."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, nanosecond_timestamps: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.nanosecond_timestamps = nanosecond_timestamps
         self._tables: dict[str, DataFrame] = {}
         self._lock = threading.Lock()
         self._path_locks: dict[str, threading.Lock] = {}
@@ -87,7 +113,7 @@ class TableDelivery(Delivery):
             if path not in self._tables:
                 if not LakeFileSystem(self.spark).exists(path):
                     raise MissingFile(f"no delivered table for {spec.type} at {path}")
-                self._tables[path] = self.spark.read.parquet(path)
+                self._tables[path] = self._timestamps_in_micros(self._read(path), spec)
             return self._tables[path]
 
     def resolve(self, specs: Iterable[SourceSpec]) -> None:
@@ -115,9 +141,10 @@ class TableDelivery(Delivery):
 class FileDelivery(Delivery):
     """A folder of monthly files named ``{type}_tripdata_{YYYY-MM}.parquet``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, nanosecond_timestamps: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.nanosecond_timestamps = nanosecond_timestamps
 
     def path(self, spec: SourceSpec, year_month: str) -> str:
         return f"{self.root}/{spec.file_name(year_month)}"
@@ -127,7 +154,7 @@ class FileDelivery(Delivery):
         path = self.path(spec, year_month)
         if not LakeFileSystem(self.spark).exists(path):
             raise MissingFile(f"{spec.file_name(year_month)} is not delivered (looked at {path})")
-        return self.spark.read.parquet(path)
+        return self._timestamps_in_micros(self._read(path), spec)
 
     def offered_months(self, spec: SourceSpec) -> list[str]:
         prefix = f"{spec.type}_tripdata_"

@@ -225,3 +225,28 @@ def test_file_sizes_include_zero_byte_files(spark, scratch):
     parts = [n for n in os.listdir(green) if n.startswith("part-")]
     assert len(sizes) == 1 + len(parts)
     assert all(v == os.path.getsize(os.path.join(green, k.rsplit("/", 1)[1])) for k, v in sizes.items() if "green" in k)
+
+
+def test_nanosecond_timestamps_truncate_to_microseconds(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(scratch, "in")
+    os.makedirs(folder)
+    last_nano_of_january = 1706745599999999999  # 2024-01-31 23:59:59.999999999
+    table = pa.table(
+        {
+            "pickup_datetime": pa.array([last_nano_of_january, 1706745600000000000, None], type=pa.timestamp("ns")),
+            "dropoff_datetime": pa.array([1706745600000000001, 1706745600000000001, 1706745600000000001], type=pa.timestamp("ns")),
+            "fare": pa.array([1, 2, 3], type=pa.int64()),
+        }
+    )
+    spec = SourceSpec("nano", "pickup_datetime", "dropoff_datetime")
+    pq.write_table(table, f"{folder}/{spec.file_name('2024-01')}")
+    from ridelake.model import Period
+    from ridelake.operators import cleaning
+
+    df = FileDelivery(spark, folder, nanosecond_timestamps=True).month_file(spec, "2024-01")
+    assert df.schema["fare"].dataType.simpleString() == "bigint"
+    rides = cleaning.unify_trips([(spec, df)], Period.month("2024-01")).collect()
+    assert [str(r.pickup_datetime) for r in rides] == ["2024-01-31 23:59:59.999999"]
