@@ -23,6 +23,7 @@ from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +53,12 @@ class Delivery(ABC):
         """
         if self.nanosecond_timestamps:
             self.spark.conf.set(NANOS_AS_LONG, "true")
-        return self.spark.read.parquet(path)
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException as exc:
+            if exc.getCondition() == "PATH_NOT_FOUND":
+                raise MissingFile(f"nothing delivered at {path}") from exc
+            raise
 
     def _timestamps_in_micros(self, df: DataFrame, spec: SourceSpec) -> DataFrame:
         if not self.nanosecond_timestamps:
@@ -111,8 +117,6 @@ class TableDelivery(Delivery):
             path_lock = self._path_locks.setdefault(path, threading.Lock())
         with path_lock:
             if path not in self._tables:
-                if not LakeFileSystem(self.spark).exists(path):
-                    raise MissingFile(f"no delivered table for {spec.type} at {path}")
                 self._tables[path] = self._timestamps_in_micros(self._read(path), spec)
             return self._tables[path]
 
@@ -152,9 +156,10 @@ class FileDelivery(Delivery):
     def month_file(self, spec: SourceSpec, year_month: str) -> DataFrame:
         parse_year_month(year_month)
         path = self.path(spec, year_month)
-        if not LakeFileSystem(self.spark).exists(path):
-            raise MissingFile(f"{spec.file_name(year_month)} is not delivered (looked at {path})")
-        return self._timestamps_in_micros(self._read(path), spec)
+        try:
+            return self._timestamps_in_micros(self._read(path), spec)
+        except MissingFile as exc:
+            raise MissingFile(f"{spec.file_name(year_month)} is not delivered (looked at {path})") from exc
 
     def offered_months(self, spec: SourceSpec) -> list[str]:
         prefix = f"{spec.type}_tripdata_"
