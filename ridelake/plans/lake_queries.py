@@ -94,6 +94,14 @@ def lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.raw_zone_inventory(spark, lake.root)
 
 
+def lake_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """After landing every month, each landed file's columns as its Parquet footers store them."""
+    lake = new_lake(spark, "schema-profile")
+    delivery = _delivery(spark, tables_dir)
+    monthly.require_landed(lake.ingest(delivery, delivery.months(DEFAULT_SPECS)))
+    return inventory.raw_zone_schemas(spark, lake.root)
+
+
 def profile_schemas(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """Columns of each service's month file, in stored order, with Spark type names."""
     delivery = _delivery(spark, tables_dir)

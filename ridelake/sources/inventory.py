@@ -109,3 +109,112 @@ def schema_profile(spark: SparkSession, files: Iterable[tuple[str, DataFrame]])
         for position, field in enumerate(df.schema.fields, start=1)
     ]
     return spark.createDataFrame(rows, SCHEMA_PROFILE_SCHEMA)
+
+
+# Spark's names for the Arrow types of Parquet columns it reads
+_SPARK_TYPE_NAMES = {
+    "bool": "boolean",
+    "int8": "tinyint",
+    "int16": "smallint",
+    "int32": "int",
+    "int64": "bigint",
+    "float": "float",
+    "double": "double",
+    "string": "string",
+    "large_string": "string",
+    "binary": "binary",
+    "large_binary": "binary",
+    "date32[day]": "date",
+}
+
+FOOTER_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("position", T.IntegerType()),
+        T.StructField("column_name", T.StringType()),
+        T.StructField("data_type", T.StringType()),
+    ]
+)
+
+
+def _footer_reader(type_names: dict[str, str]):
+    """The executor side of ``footer_schemas``.
+
+    Built as a closure with everything it needs, so it is shipped by value and
+    executors need pyarrow but not this package.
+    """
+
+    def spark_type_name(arrow_type) -> str:
+        import pyarrow as pa
+
+        if pa.types.is_timestamp(arrow_type):
+            return "timestamp" if arrow_type.tz else "timestamp_ntz"
+        if pa.types.is_decimal(arrow_type):
+            return f"decimal({arrow_type.precision},{arrow_type.scale})"
+        return type_names.get(str(arrow_type), str(arrow_type))
+
+    def arrow_uri(uri: str) -> str:
+        """Hadoop spellings of a file URI that Arrow's file systems understand."""
+        if uri.startswith("file:") and not uri.startswith("file://"):
+            return "file://" + uri[len("file:") :]
+        if uri.startswith("s3a://"):
+            return "s3://" + uri[len("s3a://") :]
+        return uri
+
+    def read_footers(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+        import pyarrow.parquet as pq
+
+        out_schema = pa.schema(
+            [("path", pa.string()), ("position", pa.int32()), ("column_name", pa.string()), ("data_type", pa.string())]
+        )
+        for batch in batches:
+            rows = {name: [] for name in out_schema.names}
+            for uri in batch.column(0).to_pylist():
+                fs, path = pafs.FileSystem.from_uri(arrow_uri(uri))
+                with fs.open_input_file(path) as handle:
+                    schema = pq.read_schema(handle)
+                for position, field in enumerate(schema, start=1):
+                    rows["path"].append(uri)
+                    rows["position"].append(position)
+                    rows["column_name"].append(field.name)
+                    rows["data_type"].append(spark_type_name(field.type))
+            yield pa.RecordBatch.from_pydict(rows, schema=out_schema)
+
+    return read_footers
+
+
+def footer_schemas(spark: SparkSession, root: str, under: str = "raw") -> DataFrame:
+    """Every Parquet file's columns below ``root/under`` as its footer stores them.
+
+    The file list comes from a ``binaryFile`` scan that reads no content, so
+    the paths are spread over the executors, and each executor reads only the
+    footers of its files. Work grows with the number of files, not their size.
+    """
+    listing = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(f"{root.rstrip('/')}/{under}")
+        .select("path")
+    )
+    return listing.mapInArrow(_footer_reader(dict(_SPARK_TYPE_NAMES)), FOOTER_SCHEMA)
+
+
+def raw_zone_schemas(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of each landed (type, month) file as stored, with the number of
+    its part files that store each column that way: a column at one position
+    with two types, or missing from some parts, shows as drift."""
+    footers = footer_schemas(spark, root).select(
+        F.regexp_extract(F.col("path"), _TARGET, 2).alias("type"),
+        F.regexp_extract(F.col("path"), _TARGET, 3).alias("year_month"),
+        "position",
+        "column_name",
+        "data_type",
+    )
+    return (
+        footers.where(F.col("type") != "")
+        .groupBy("type", "year_month", "position", "column_name", "data_type")
+        .agg(F.count(F.lit(1)).alias("part_files"))
+    )

@@ -83,3 +83,31 @@ def test_file_sizes_match_the_file_system(spark, scratch, tables_small):
                 on_disk[os.path.relpath(path, root)] = os.path.getsize(path)
     got = {r.file: r.size_bytes for r in inventory.file_sizes(spark, lake.root).collect()}
     assert got == on_disk
+
+
+def test_lake_schema_profile(spark, tables_small):
+    expected = set()
+    for type_, table in _tables(tables_small).items():
+        months = set(table.column("file_month").to_pylist())
+        fields = [f for f in table.schema if f.name != "file_month"]
+        for month in months:
+            for position, field in enumerate(fields, start=1):
+                expected.add((type_, month, position, field.name, SPARK_NAMES[str(field.type)]))
+    rows = lq.lake_schema_profile(spark, tables_small).collect()
+    assert {(r.type, r.year_month, r.position, r.column_name, r.data_type) for r in rows} == expected
+    assert all(r.part_files >= 1 for r in rows)
+
+
+def test_footer_profile_shows_drift_between_parts(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from ridelake.sources import inventory
+
+    target = os.path.join(scratch, "lake", "raw", "2024", "fhv", "fhv_tripdata_2024-03.parquet")
+    base = spark.range(2).select(F.col("id").cast("timestamp").cast("timestamp_ntz").alias("pickup_datetime"))
+    base.withColumn("fare", F.lit(1).cast("bigint")).coalesce(1).write.parquet(target)
+    base.withColumn("fare", F.lit(1.5)).coalesce(1).write.mode("append").parquet(target)
+    rows = inventory.raw_zone_schemas(spark, os.path.join(scratch, "lake")).collect()
+    fare = sorted((r.data_type, r.part_files) for r in rows if r.column_name == "fare")
+    assert fare == [("bigint", 1), ("double", 1)]
+    assert {(r.type, r.year_month) for r in rows} == {("fhv", "2024-03")}
