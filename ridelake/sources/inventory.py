@@ -14,7 +14,7 @@ from ridelake.functions.formatting import size_mb
 _TARGET = r"(raw/\d{4}/[^/]+/([^/]+)_tripdata_(\d{4}-\d{2})\.parquet)/"
 
 
-def _same_uri(path: Column) -> Column:
+def same_uri(path: Column) -> Column:
     """One spelling per local path: ``file:///x`` and ``file:/x`` become ``file:/x``."""
     return F.regexp_replace(path, r"^file:/+", "file:/")
 
@@ -31,9 +31,9 @@ def file_sizes(spark: SparkSession, root: str, under: str = "raw") -> DataFrame:
     """
     base = root.rstrip("/")
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{base}/{under}")
-    lengths = listing.select(_same_uri(F.col("path")).alias("path"), "length")
+    lengths = listing.select(same_uri(F.col("path")).alias("path"), "length")
     every_file = spark.createDataFrame([(p,) for p in listing.inputFiles()], "path string").select(
-        _same_uri(F.col("path")).alias("path")
+        same_uri(F.col("path")).alias("path")
     )
     prefix_len = len(_qualified(spark, base)) + 2
     return every_file.join(lengths, "path", "left").select(
