@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.functions.formatting import size_mb
+from ridelake.sources.fs import LakeFileSystem
 
 # Landed paths look like raw/{YYYY}/{type}/{type}_tripdata_{YYYY-MM}.parquet/part-....
 _TARGET = r"(raw/\d{4}/[^/]+/([^/]+)_tripdata_(\d{4}-\d{2})\.parquet)/"
@@ -44,17 +45,17 @@ def file_sizes(spark: SparkSession, root: str, under: str = "raw") -> DataFrame:
 
 
 def _qualified(spark: SparkSession, path: str) -> str:
-    from ridelake.sources.fs import LakeFileSystem
-
     return LakeFileSystem(spark).qualify(path)
 
 
 def raw_zone_inventory(spark: SparkSession, root: str) -> DataFrame:
     """Files, rows and bytes per landed (type, month) of the raw zone.
 
-    Rows come from one scan of every landed file that reads no column, only the
-    file path; bytes from the listing. Both sides are reduced to one row per
-    landed file before they meet, so the join is between two small tables.
+    Rows come from one scan of every landed file that reads no column, only
+    each row's file path (the read schema names a placeholder column, so no
+    footer is sampled for a schema and services with different columns share
+    the scan); bytes from the listing. Both sides are reduced to one row per
+    landed month file before they meet.
     """
     base = root.rstrip("/")
     files = (
@@ -71,7 +72,8 @@ def raw_zone_inventory(spark: SparkSession, root: str) -> DataFrame:
         .agg(F.count("*").alias("files"), F.sum("size_bytes").alias("size_bytes"))
     )
     rows = (
-        spark.read.option("recursiveFileLookup", "true")
+        spark.read.schema("row_count_only int")
+        .option("recursiveFileLookup", "true")
         .parquet(f"{base}/raw")
         .select(F.regexp_extract(F.col("_metadata.file_path"), _TARGET, 1).alias("target"))
         .groupBy("target")
