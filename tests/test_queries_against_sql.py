@@ -102,3 +102,19 @@ def test_profiles(spark, tables_small):
     assert all(r.size_mb == round(r.size_bytes / 1048576, 2) for r in sizes)
     inventory = lq.lake_inventory(spark, tables_small).collect()
     assert len(inventory) == 24 and all(r.files >= 1 for r in inventory)
+
+
+def test_lake_laws(spark, tables_small):
+    assert lq.rides_by_type_sql(spark, tables_small).collect() == mq.rides_by_type(spark, tables_small).collect()
+    kept = {r.type: r["count"] for r in mq.unify_trips(spark, tables_small).groupBy("type").count().collect()}
+    quarantined = {
+        r.type: r["count"] for r in lq.quarantine_rejected_trips(spark, tables_small).groupBy("type").count().collect()
+    }
+    totals = {r.type: r.total_rows for r in mq.cleaning_summary(spark, tables_small).collect()}
+    assert {t: kept.get(t, 0) + quarantined.get(t, 0) for t in totals} == totals
+    backfilled = {
+        (r.year_month, r.type): r["count"]
+        for r in lq.backfill_months(spark, tables_small).groupBy("year_month", "type").count().collect()
+    }
+    summary = {(r.year_month, r.type): r.summary_rows for r in hq.cleaning_summary_all_months(spark, tables_small).collect()}
+    assert backfilled == {k: v for k, v in summary.items() if v > 0}
