@@ -45,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.query not in queries or not args.tables_dir:
         parser.error(f"unknown query {args.query!r} or missing TABLES_DIR; see --list")
-    spark = SparkSession.builder.appName(f"ridelake {args.query}").getOrCreate()
+    spark = SparkSession.builder.appName(f"ridelake {args.query}").config("spark.ui.enabled", "false").getOrCreate()
     queries[args.query](spark, args.tables_dir).show(args.rows, truncate=False)
     return 0
 
