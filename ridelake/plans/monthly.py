@@ -95,10 +95,18 @@ def transform_month(lake: Lake, year_month: str, specs: Sequence[SourceSpec] = D
 
 
 def run_month(
-    lake: Lake, delivery: Delivery, year_month: str, specs: Sequence[SourceSpec] = DEFAULT_SPECS
+    lake: Lake,
+    delivery: Delivery,
+    year_month: str,
+    specs: Sequence[SourceSpec] = DEFAULT_SPECS,
+    land: bool = True,
 ) -> DataFrame:
-    """Refresh one month of the lake and return ``processed_all_rides``."""
-    require_landed(lake.ingest(delivery, [year_month], specs))
+    """Refresh one month of the lake and return ``processed_all_rides``.
+
+    With ``land=False`` the month's files must already be in the raw zone.
+    """
+    if land:
+        require_landed(lake.ingest(delivery, [year_month], specs))
     lake.register_raw_tables(year_month, specs)
     sources = _catalog_sources(lake, specs)
     rides = unify_trips(sources, Period.month(year_month))
@@ -111,11 +119,15 @@ def backfill(
 ) -> DataFrame:
     """``run_month`` for every delivered month (or the given ones), in order.
 
-    Each month replaces only its own partition, so the order does not matter
-    and a stopped backfill can simply be run again.
+    All files are landed first in one batch (landing is the heavy part and
+    files land concurrently); nothing is transformed unless every file landed.
+    Each month then replaces only its own partition, so the order does not
+    matter and a stopped backfill can simply be run again.
     """
-    for year_month in delivery.months(specs) if months is None else months:
-        run_month(lake, delivery, year_month, specs)
+    months = list(delivery.months(specs) if months is None else months)
+    require_landed(lake.ingest(delivery, months, specs))
+    for year_month in months:
+        run_month(lake, delivery, year_month, specs, land=False)
     return lake.table(PROCESSED_TABLE)
 
 
