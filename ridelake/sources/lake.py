@@ -176,8 +176,15 @@ class Lake:
         return qualified
 
     def register_raw_tables(self, year_month: str, specs: Iterable[SourceSpec] = DEFAULT_SPECS) -> dict[str, str]:
-        """Catalog tables ``raw_{type}`` over the landed files of one month."""
-        return {spec.type: self.register_table(spec.raw_table, self.raw_target(spec, year_month)) for spec in specs}
+        """Catalog tables ``raw_{type}`` over the landed files of one month.
+
+        Each registration reads a footer for the table's schema; the tables are
+        independent, so they are registered side by side.
+        """
+        specs = list(specs)
+        with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
+            names = pool.map(lambda spec: self.register_table(spec.raw_table, self.raw_target(spec, year_month)), specs)
+            return dict(zip((spec.type for spec in specs), names))
 
     def scan_catalog(self, specs: Iterable[SourceSpec] = DEFAULT_SPECS) -> dict[str, DataFrame]:
         """Read the raw tables by name; a missing one fails naming it."""
