@@ -250,3 +250,14 @@ def test_nanosecond_timestamps_truncate_to_microseconds(spark, scratch):
     assert df.schema["fare"].dataType.simpleString() == "bigint"
     rides = cleaning.unify_trips([(spec, df)], Period.month("2024-01")).collect()
     assert [str(r.pickup_datetime) for r in rides] == ["2024-01-31 23:59:59.999999"]
+
+
+def test_quarantine_sits_beside_the_processed_table(spark, scratch):
+    delivery = _file_delivery(spark, os.path.join(scratch, "in"), {s: ["2024-01"] for s in DEFAULT_SPECS})
+    lake = _lake(spark, scratch)
+    before = sorted(monthly.run_month(lake, delivery, "2024-01").collect())
+    rejected = monthly.quarantine_month(lake, delivery, "2024-01")
+    assert rejected.count() == 4 * 7 and sorted(lake.table(PROCESSED_TABLE).collect()) == before
+    reasons = {r.reason: r["count"] for r in rejected.groupBy("reason").count().collect()}
+    assert reasons == {"null_pickup": 8, "null_dropoff": 4, "outside_month": 12, "dropoff_before_pickup": 4}
+    assert os.path.isdir(lake.path("processed/quarantine_rejected_trips/year_month=2024-01").replace("file:", ""))
