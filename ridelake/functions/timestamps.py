@@ -14,7 +14,8 @@ def normalize_timestamp(col: Column) -> Column:
 
     Text that does not parse as a timestamp becomes null instead of failing the
     job; a column that already is ``TIMESTAMP_NTZ`` passes unchanged (the cast is
-    removed by the optimizer).
+    removed by the optimizer). A zoned ``TIMESTAMP`` becomes its wall-clock
+    value in the session time zone.
     """
     return col.try_cast("timestamp_ntz")
 

@@ -96,6 +96,8 @@ class Period:
     @classmethod
     def months(cls, first: str, last: str) -> Period:
         """The window from the first day of ``first`` to the end of ``last``."""
+        if last < first:
+            raise ValueError(f"period ends ({last}) before it starts ({first})")
         return cls(cls.month(first).start, cls.month(last).end)
 
     @property
