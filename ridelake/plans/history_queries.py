@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.model import DEFAULT_SPECS
 from ridelake.operators import quality, reports
-from ridelake.plans.trip_sql import JUDGED_TRIPS_SQL
+from ridelake.plans.trip_sql import JUDGED_TRIPS_SQL, TRIP_COLUMNS_SQL
 from ridelake.sources.delivery import TableDelivery
 
 
@@ -130,11 +130,47 @@ def duplicate_rows_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_rows_audit(_delivered_sources(spark, tables_dir))
 
 
+NULL_PROFILE_SQL = """
+WITH nulls AS (
+    SELECT 'yellow' AS type, column_name, null_rows FROM (
+        UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (file_month))) FROM yellow_trips)
+        ON COLUMNS(*) INTO NAME column_name VALUE null_rows)
+    UNION ALL SELECT 'green', column_name, null_rows FROM (
+        UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (file_month))) FROM green_trips)
+        ON COLUMNS(*) INTO NAME column_name VALUE null_rows)
+    UNION ALL SELECT 'fhv', column_name, null_rows FROM (
+        UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (file_month))) FROM fhv_trips)
+        ON COLUMNS(*) INTO NAME column_name VALUE null_rows)
+    UNION ALL SELECT 'fhvhv', column_name, null_rows FROM (
+        UNPIVOT (SELECT count(*) - count(COLUMNS(* EXCLUDE (file_month))) FROM fhvhv_trips)
+        ON COLUMNS(*) INTO NAME column_name VALUE null_rows)
+), totals AS (
+    SELECT 'yellow' AS type, count(*) AS rows FROM yellow_trips
+    UNION ALL SELECT 'green', count(*) FROM green_trips
+    UNION ALL SELECT 'fhv', count(*) FROM fhv_trips
+    UNION ALL SELECT 'fhvhv', count(*) FROM fhvhv_trips
+)
+SELECT n.type, n.column_name, CAST(t.rows AS BIGINT) AS rows, CAST(n.null_rows AS BIGINT) AS null_rows,
+       n.null_rows / t.rows AS null_share
+FROM nulls n JOIN totals t ON t.type = n.type
+"""
+
+
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Null counts and shares for every stored column of every service table."""
     return quality.null_profile(_delivered_sources(spark, tables_dir))
 
 
+SCHEMA_DRIFT_REPORT_SQL = TRIP_COLUMNS_SQL + """
+SELECT lower(column_name) AS column_key,
+       list_sort(list_distinct(list(column_name))) AS spellings,
+       list_sort(list_distinct(list(data_type))) AS data_types,
+       list_sort(list_distinct(list(type))) AS sources,
+       CAST(count(DISTINCT type) AS INTEGER) AS n_sources
+FROM trip_columns GROUP BY lower(column_name)
+"""
+
+
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The services' schemas compared column by column, ignoring name case."""
     return quality.schema_drift_report(spark, _delivered_sources(spark, tables_dir))

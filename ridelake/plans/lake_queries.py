@@ -14,7 +14,7 @@ from ridelake.model import DEFAULT_SPECS, Period
 from ridelake.operators import cleaning, reports
 from ridelake.plans import monthly
 from ridelake.plans.month_queries import REPORT_MONTH
-from ridelake.plans.trip_sql import JUDGED_TRIPS_SQL
+from ridelake.plans.trip_sql import JUDGED_TRIPS_SQL, TRIP_COLUMNS_SQL
 from ridelake.plans.workspace import new_lake
 from ridelake.sources import inventory
 from ridelake.sources.delivery import TableDelivery
@@ -102,6 +102,14 @@ def lake_schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inventory.raw_zone_schemas(spark, lake.root)
 
 
+PROFILE_SCHEMAS_SQL = TRIP_COLUMNS_SQL + """
+SELECT type || '_tripdata_2024-01.parquet' AS file,
+       CAST(row_number() OVER (PARTITION BY type ORDER BY column_index) AS INTEGER) AS position,
+       column_name, data_type
+FROM trip_columns
+"""
+
+
 def profile_schemas(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """Columns of each service's month file, in stored order, with Spark type names."""
     delivery = _delivery(spark, tables_dir)
@@ -109,6 +117,20 @@ def profile_schemas(spark: SparkSession, tables_dir: str, year_month: str = REPO
     return inventory.schema_profile(spark, files)
 
 
+VALIDATE_SOURCES_SQL = TRIP_COLUMNS_SQL + """
+, expected(type, role, expected_column) AS (
+    VALUES ('yellow', 'pickup', 'tpep_pickup_datetime'), ('yellow', 'dropoff', 'tpep_dropoff_datetime'),
+           ('green', 'pickup', 'lpep_pickup_datetime'), ('green', 'dropoff', 'lpep_dropoff_datetime'),
+           ('fhv', 'pickup', 'pickup_datetime'), ('fhv', 'dropoff', 'dropOff_datetime'),
+           ('fhvhv', 'pickup', 'pickup_datetime'), ('fhvhv', 'dropoff', 'dropoff_datetime')
+)
+SELECT e.type, e.role, e.expected_column, c.column_name IS NOT NULL AS present, c.data_type,
+       COALESCE(c.data_type IN ('timestamp_ntz', 'timestamp', 'string'), FALSE) AS ok
+FROM expected e
+LEFT JOIN trip_columns c ON c.type = e.type AND lower(c.column_name) = lower(e.expected_column)
+"""
+
+
 def validate_sources(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
     """Whether each service carries usable pickup and dropoff columns; fails naming any that does not."""
     delivery = _delivery(spark, tables_dir)

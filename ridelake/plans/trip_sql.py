@@ -29,3 +29,32 @@ WITH delivered AS (
     FROM windowed
 )
 """
+
+
+# Spark's lower-case type names for the DuckDB types of the delivered columns.
+SPARK_TYPE_NAME_SQL = """
+CASE data_type
+    WHEN 'VARCHAR' THEN 'string'
+    WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+    WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+    WHEN 'BIGINT' THEN 'bigint'
+    WHEN 'INTEGER' THEN 'int'
+    WHEN 'SMALLINT' THEN 'smallint'
+    WHEN 'TINYINT' THEN 'tinyint'
+    WHEN 'DOUBLE' THEN 'double'
+    WHEN 'FLOAT' THEN 'float'
+    WHEN 'BOOLEAN' THEN 'boolean'
+    WHEN 'DATE' THEN 'date'
+    ELSE lower(data_type)
+END
+"""
+
+# The stored columns of the four delivered tables, without the delivery month.
+TRIP_COLUMNS_SQL = f"""
+WITH trip_columns AS (
+    SELECT replace(table_name, '_trips', '') AS type, column_name, column_index,
+           {SPARK_TYPE_NAME_SQL} AS data_type
+    FROM duckdb_columns()
+    WHERE table_name IN ('yellow_trips', 'green_trips', 'fhv_trips', 'fhvhv_trips') AND column_name <> 'file_month'
+)
+"""

@@ -35,6 +35,10 @@ REPORTS = [
     (hq.drop_reasons, hq.DROP_REASONS_SQL),
     (hq.stray_month_rows, hq.STRAY_MONTH_ROWS_SQL),
     (hq.duplicate_rows_audit, hq.DUPLICATE_ROWS_AUDIT_SQL),
+    (hq.null_profile, hq.NULL_PROFILE_SQL),
+    (hq.schema_drift_report, hq.SCHEMA_DRIFT_REPORT_SQL),
+    (lq.profile_schemas, lq.PROFILE_SCHEMAS_SQL),
+    (lq.validate_sources, lq.VALIDATE_SOURCES_SQL),
 ]
 
 LAKE_JOBS = [
