@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake.model import DEFAULT_SPECS, FHV, GREEN, YELLOW, Period
@@ -58,8 +59,6 @@ def test_label_report_and_share(spark):
 
 
 def test_rides_without_type_fail_by_name(spark):
-    import pytest
-
     rides = _rides(spark, {"yellow": 1}).drop("type")
     with pytest.raises(cleaning.MissingColumns, match="type"):
         reports.rides_by_type(rides)
@@ -120,3 +119,8 @@ def test_duplicate_audit_treats_nulls_as_equal(spark):
     )
     row = quality.duplicate_rows_audit([(FHV, df)]).collect()[0]
     assert (row.total_rows, row.distinct_rows, row.duplicate_rows) == (4, 3, 1)
+
+
+def test_dashboard_query_on_a_missing_table_states_why(spark):
+    with pytest.raises(reports.QueryFailed, match="TABLE_OR_VIEW_NOT_FOUND"):
+        reports.rides_by_type_sql(spark, "no_such_db.processed_all_rides")
