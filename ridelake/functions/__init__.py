@@ -14,6 +14,7 @@ from ridelake.functions.timestamps import (
     month_bounds,
     month_end,
     month_start,
+    nanos_to_timestamp,
     normalize_timestamp,
     ntz_literal,
     period_bounds,
@@ -34,6 +35,7 @@ __all__ = [
     "month_bounds",
     "month_end",
     "month_start",
+    "nanos_to_timestamp",
     "normalize_timestamp",
     "not_null",
     "ntz_literal",

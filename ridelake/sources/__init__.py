@@ -10,7 +10,13 @@ from ridelake.sources.delivery import (
     scan_months,
     scan_parquet,
 )
-from ridelake.sources.inventory import file_sizes, raw_zone_inventory, schema_profile
+from ridelake.sources.inventory import (
+    file_sizes,
+    footer_schemas,
+    raw_zone_inventory,
+    raw_zone_schemas,
+    schema_profile,
+)
 from ridelake.sources.lake import ERROR, SUCCESS, ExportFailed, Lake, LakeError, Landing, MissingTable, write_rides
 
 __all__ = [
@@ -28,7 +34,9 @@ __all__ = [
     "OverlayDelivery",
     "TableDelivery",
     "file_sizes",
+    "footer_schemas",
     "raw_zone_inventory",
+    "raw_zone_schemas",
     "scan_months",
     "scan_parquet",
     "schema_profile",
