@@ -215,7 +215,11 @@ class Lake:
 
         A static partition overwrite: the month's old files go even when ``df``
         is empty, other months are untouched, and rerunning a stopped run gives
-        the same result.
+        the same result. The rows are narrow (a few columns of much wider
+        source rows), so writing them from every scan task would leave many
+        tiny files; the ``REBALANCE`` hint adds one shuffle whose partitions
+        adaptive execution sizes to the advisory partition size, so the month
+        gets a few well-sized files.
         """
         parse_year_month(year_month)
         qualified = self._ensure_partitioned_table(name, relative, ddl)
@@ -224,7 +228,7 @@ class Lake:
         try:
             self.spark.sql(
                 f"INSERT OVERWRITE TABLE {qualified} PARTITION (year_month = {_sql_string(year_month)}) "
-                f"SELECT {', '.join(columns)} FROM {view}"
+                f"SELECT /*+ REBALANCE */ {', '.join(columns)} FROM {view}"
             )
         finally:
             self.spark.catalog.dropTempView(view)
