@@ -261,3 +261,18 @@ def test_quarantine_sits_beside_the_processed_table(spark, scratch):
     reasons = {r.reason: r["count"] for r in rejected.groupBy("reason").count().collect()}
     assert reasons == {"null_pickup": 8, "null_dropoff": 4, "outside_month": 12, "dropoff_before_pickup": 4}
     assert os.path.isdir(lake.path("processed/quarantine_rejected_trips/year_month=2024-01").replace("file:", ""))
+
+
+def test_month_partition_gets_few_files_from_many_splits(spark, scratch, tables_medium):
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        delivery = TableDelivery(spark, tables_medium)
+        scan_tasks = delivery.month_file(DEFAULT_SPECS[3], "2024-01").rdd.getNumPartitions()
+        lake = _lake(spark, scratch)
+        monthly.run_month(lake, delivery, "2024-01")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    partition = lake.path("processed/all_rides_by_month/year_month=2024-01").replace("file:", "")
+    files = [n for n in os.listdir(partition) if n.startswith("part-")]
+    assert scan_tasks > 8 and 1 <= len(files) <= 4
