@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridelake.model import DEFAULT_SPECS, FHV, FHVHV, GREEN, YELLOW, Period, SourceSpec
+from ridelake.model import DEFAULT_SPECS, FHV, FHVHV, GREEN, YELLOW, Period, SourceSpec, month_range, spec_for
 from ridelake.operators import cleaning, previews, quality, reports
 from ridelake.plans.trip_sql import JUDGED_TRIPS_SQL
 from ridelake.sources.delivery import TableDelivery, scan_months as scan_month_files
@@ -156,8 +156,6 @@ def rides_by_type_quarter(
 ) -> DataFrame:
     """Services ranked over a quarter: three monthly files cleaned with the
     quarter's window, so a late-delivered row of an earlier month counts."""
-    from ridelake.model import month_range
-
     delivery = TableDelivery(spark, tables_dir)
     delivery.resolve(DEFAULT_SPECS)
     months = month_range(first, last)
@@ -259,6 +257,4 @@ def scan_months(
     spark: SparkSession, tables_dir: str, type_: str = "fhvhv", months: tuple[str, ...] = ("2024-01", "2024-02", "2024-03")
 ) -> DataFrame:
     """One service's files for the chosen months as one table with ``source_file``."""
-    from ridelake.model import spec_for
-
     return scan_month_files(TableDelivery(spark, tables_dir), spec_for(type_), months)
