@@ -32,6 +32,7 @@ def available_queries() -> dict:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, then list the queries or run one and print its rows."""
     parser = argparse.ArgumentParser(prog="python -m ridelake", description=__doc__.split("\n")[0])
     parser.add_argument("query", nargs="?")
     parser.add_argument("tables_dir", nargs="?")

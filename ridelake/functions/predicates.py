@@ -22,6 +22,7 @@ DROP_REASONS = (NULL_PICKUP, NULL_DROPOFF, OUTSIDE_MONTH, DROPOFF_BEFORE_PICKUP)
 
 
 def not_null(*cols: Column) -> Column:
+    """All of the columns are present."""
     return reduce(lambda a, b: a & b, (c.isNotNull() for c in cols))
 
 
@@ -31,6 +32,7 @@ def in_period(ts: Column, start: Column, end: Column) -> Column:
 
 
 def chronological(pickup: Column, dropoff: Column) -> Column:
+    """The dropoff is not before the pickup (zero-length rides pass)."""
     return dropoff >= pickup
 
 

@@ -48,6 +48,7 @@ DEFAULT_SPECS: tuple[SourceSpec, ...] = (YELLOW, GREEN, FHV, FHVHV)
 
 
 def spec_for(type_: str, specs: tuple[SourceSpec, ...] = DEFAULT_SPECS) -> SourceSpec:
+    """The spec of a service type."""
     for spec in specs:
         if spec.type == type_:
             return spec
@@ -66,6 +67,7 @@ def parse_year_month(year_month: str) -> tuple[int, int]:
 
 
 def next_month(year_month: str) -> str:
+    """``YYYY-MM`` of the following month."""
     year, month = parse_year_month(year_month)
     return f"{year + month // 12:04d}-{month % 12 + 1:02d}"
 
@@ -89,6 +91,7 @@ class Period:
 
     @classmethod
     def month(cls, year_month: str) -> Period:
+        """The calendar month ``YYYY-MM``."""
         year, month = parse_year_month(year_month)
         following = parse_year_month(next_month(year_month))
         return cls(date(year, month, 1), date(following[0], following[1], 1))
@@ -102,10 +105,12 @@ class Period:
 
     @property
     def start_text(self) -> str:
+        """The start as ``YYYY-MM-DD 00:00:00`` text."""
         return f"{self.start.isoformat()} 00:00:00"
 
     @property
     def end_text(self) -> str:
+        """The (exclusive) end as ``YYYY-MM-DD 00:00:00`` text."""
         return f"{self.end.isoformat()} 00:00:00"
 
     @property

@@ -41,6 +41,7 @@ def dropoff(spec: SourceSpec) -> Column | None:
 
 
 def required_columns(spec: SourceSpec) -> list[str]:
+    """The timestamp columns the cleaning reads from the service's files."""
     return [c for c in (spec.pickup_col, spec.dropoff_col) if c is not None]
 
 
@@ -57,6 +58,7 @@ def require_columns(df: DataFrame, names: Iterable[str], what: str = "input") ->
 
 
 def keep(spec: SourceSpec, period: Period) -> Column:
+    """The cleaning rule for one service over a fixed period."""
     start, end = period_bounds(period)
     return keep_rule(pickup(spec), dropoff(spec), start, end)
 
@@ -68,6 +70,7 @@ def keep_in_file_month(spec: SourceSpec, month_col: str = FILE_MONTH) -> Column:
 
 
 def reason(spec: SourceSpec, period: Period | None = None, month_col: str = FILE_MONTH) -> Column:
+    """The first reason a row is dropped, over a fixed period or its own file's month."""
     start, end = period_bounds(period) if period is not None else month_bounds(F.col(month_col))
     return drop_reason(pickup(spec), dropoff(spec), start, end)
 
@@ -84,6 +87,7 @@ def project_canonical(df: DataFrame, spec: SourceSpec) -> DataFrame:
 
 
 def tag_source(df: DataFrame, type_: str) -> DataFrame:
+    """Add the service as a constant ``type`` column."""
     return df.withColumn("type", F.lit(type_))
 
 

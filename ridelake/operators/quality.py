@@ -38,6 +38,7 @@ def _inverted_count(spec: SourceSpec) -> Column:
 
 
 def count_rows(df: DataFrame) -> DataFrame:
+    """Row count of a file, duplicates and nulls included."""
     return df.agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -47,6 +47,7 @@ def _top_of(type_col: Column, rides_col: Column) -> Column:
 
 
 def total_rides(counts: DataFrame) -> DataFrame:
+    """Sum of the per-type counts (0 when there are none)."""
     return counts.agg(F.coalesce(F.sum("rides"), F.lit(0)).cast("bigint").alias("total_rides"))
 
 
@@ -79,12 +80,14 @@ def type_share(counts: DataFrame) -> DataFrame:
 
 
 def rides_by_day(rides: DataFrame) -> DataFrame:
+    """Rides per pickup date (zone-less) and type."""
     return rides.groupBy(F.to_date("pickup_datetime").alias("pickup_date"), "type").agg(
         F.count(F.lit(1)).alias("rides")
     )
 
 
 def rides_by_hour(rides: DataFrame) -> DataFrame:
+    """Rides per pickup hour of day (zone-less) and type."""
     return rides.groupBy(F.hour("pickup_datetime").cast("int").alias("pickup_hour"), "type").agg(
         F.count(F.lit(1)).alias("rides")
     )
@@ -119,6 +122,7 @@ def kept_counts_by_month(delivered: Sources) -> DataFrame:
 
 
 def rides_by_type_by_month(kept: DataFrame) -> DataFrame:
+    """Per month, the types with kept rides, largest first (rows bounded by months x types)."""
     return (
         kept.where(F.col("rides") > 0)
         .select("year_month", "type", "rides")
@@ -128,6 +132,7 @@ def rides_by_type_by_month(kept: DataFrame) -> DataFrame:
 
 
 def top_type_by_month(kept: DataFrame) -> DataFrame:
+    """Per month with kept rides, the top type (ties to the smallest) and its rides."""
     return (
         kept.where(F.col("rides") > 0)
         .groupBy("year_month")

@@ -42,6 +42,7 @@ def ingest_month(
 def ingest_months(
     lake: Lake, delivery: Delivery, months: Iterable[str], specs: Sequence[SourceSpec] = DEFAULT_SPECS
 ) -> DataFrame:
+    """Land every service's file for several months; one outcome row per file."""
     return lake.ingest_report(lake.ingest(delivery, list(months), specs))
 
 

@@ -32,6 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unused folder path under the shared checkpoint folder."""
     return f"{shared_folder(spark)}/ridelake/{purpose}-{uuid.uuid4().hex[:12]}"
 
 

@@ -40,6 +40,7 @@ class MissingFile(FileNotFoundError):
 
 
 class Delivery(ABC):
+    """A source of monthly trip files."""
     spark: SparkSession
     nanosecond_timestamps: bool = False
 
@@ -106,6 +107,7 @@ class TableDelivery(Delivery):
         self._path_locks: dict[str, threading.Lock] = {}
 
     def table_path(self, spec: SourceSpec) -> str:
+        """Where the service's delivered table lives."""
         if spec.table is None:
             raise ValueError(f"source {spec.type!r} names no delivered table")
         return f"{self.root}/{spec.table}.parquet"
@@ -151,6 +153,7 @@ class FileDelivery(Delivery):
         self.nanosecond_timestamps = nanosecond_timestamps
 
     def path(self, spec: SourceSpec, year_month: str) -> str:
+        """Where the service's file for a month lives."""
         return f"{self.root}/{spec.file_name(year_month)}"
 
     def month_file(self, spec: SourceSpec, year_month: str) -> DataFrame:
@@ -162,6 +165,7 @@ class FileDelivery(Delivery):
             raise MissingFile(f"{spec.file_name(year_month)} is not delivered (looked at {path})") from exc
 
     def offered_months(self, spec: SourceSpec) -> list[str]:
+        """Months for which the folder holds the service's file."""
         prefix = f"{spec.type}_tripdata_"
         names = [p.rsplit("/", 1)[-1] for p in LakeFileSystem(self.spark).glob(f"{self.root}/{prefix}*.parquet")]
         return sorted(n[len(prefix) : -len(".parquet")] for n in names)

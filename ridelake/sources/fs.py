@@ -20,14 +20,17 @@ class LakeFileSystem:
         return jpath.getFileSystem(self._conf), jpath
 
     def qualify(self, path: str) -> str:
+        """The path with scheme and authority, as Spark reports file paths."""
         fs, jpath = self._resolve(path)
         return fs.makeQualified(jpath).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether the path exists."""
         fs, jpath = self._resolve(path)
         return bool(fs.exists(jpath))
 
     def is_dir(self, path: str) -> bool:
+        """Whether the path is an existing folder."""
         fs, jpath = self._resolve(path)
         return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
@@ -41,11 +44,13 @@ class LakeFileSystem:
         ]
 
     def glob(self, pattern: str) -> list[str]:
+        """Paths matching a glob pattern (empty when none match)."""
         fs, jpath = self._resolve(pattern)
         statuses = fs.globStatus(jpath)
         return [] if statuses is None else [s.getPath().toString() for s in statuses]
 
     def rename(self, src: str, dst: str) -> None:
+        """Rename a file within one file system, failing loudly."""
         fs, jsrc = self._resolve(src)
         _, jdst = self._resolve(dst)
         if not fs.rename(jsrc, jdst):

@@ -147,6 +147,7 @@ def _footer_reader(type_names: dict[str, str]):
     """
 
     def spark_type_name(arrow_type) -> str:
+        """Spark's lower-case name for a Parquet column's Arrow type."""
         import pyarrow as pa
 
         if pa.types.is_timestamp(arrow_type):
@@ -164,6 +165,7 @@ def _footer_reader(type_names: dict[str, str]):
         return uri
 
     def read_footers(batches):
+        """For each file path of each batch, the columns of its Parquet footer."""
         import pyarrow as pa
         import pyarrow.fs as pafs
         import pyarrow.parquet as pq

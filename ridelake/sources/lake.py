@@ -60,15 +60,16 @@ class LakeError(RuntimeError):
 
 
 class MissingTable(LakeError):
-    pass
+    """A catalog table the job needs is not registered or cannot be read."""
 
 
 class ExportFailed(LakeError):
-    pass
+    """The single-file export did not produce exactly one part file."""
 
 
 @dataclass(frozen=True)
 class Landing:
+    """Outcome of landing one monthly file."""
     type: str
     year_month: str
     file: str
@@ -97,9 +98,11 @@ class Lake:
 
     # -- paths and names -------------------------------------------------
     def path(self, relative: str) -> str:
+        """Full path of a lake-relative location."""
         return f"{self.root}/{relative}"
 
     def table_name(self, name: str) -> str:
+        """Quoted name of a table in the lake's database."""
         if not _NAME.match(name):
             raise ValueError(f"bad table name {name!r}")
         return f"`{self.database}`.`{name}`"
@@ -153,6 +156,7 @@ class Lake:
             return list(pool.map(lambda job: self.land(delivery, *job), work))
 
     def ingest_report(self, landings: Iterable[Landing]) -> DataFrame:
+        """Landing outcomes as a DataFrame, one row per file."""
         rows = [(x.type, x.year_month, x.file, x.target, x.status, x.error) for x in landings]
         return self.spark.createDataFrame(rows, INGEST_REPORT_SCHEMA)
 
@@ -198,9 +202,11 @@ class Lake:
         return frames
 
     def table(self, name: str) -> DataFrame:
+        """A lake table read by catalog name."""
         return self.spark.table(self.table_name(name))
 
     def has_table(self, name: str) -> bool:
+        """Whether the lake's database holds the table."""
         return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     # -- processed zone ----------------------------------------------------
@@ -236,11 +242,13 @@ class Lake:
         return qualified
 
     def write_rides_month(self, rides: DataFrame, year_month: str) -> str:
+        """Replace one month of ``processed_all_rides`` with these rides."""
         return self.overwrite_month(
             PROCESSED_TABLE, PROCESSED_DIR, PROCESSED_DDL, ["pickup_datetime", "type"], rides, year_month
         )
 
     def write_quarantine_month(self, rejected: DataFrame, year_month: str) -> str:
+        """Replace one month of the quarantine table with these rejected rows."""
         return self.overwrite_month(
             QUARANTINE_TABLE,
             QUARANTINE_DIR,
