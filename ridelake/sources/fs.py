@@ -68,6 +68,14 @@ class LakeFileSystem:
             fs.delete(jpath, False)
         self.drop_checksum(path)
 
+    def delete_written_folder(self, path: str) -> None:
+        """Delete a folder that the current job wrote, with everything in it."""
+        fs, jpath = self._resolve(path)
+        if fs.exists(jpath):
+            if not fs.getFileStatus(jpath).isDirectory():
+                raise NotADirectoryError(path)
+            fs.delete(jpath, True)
+
     def drop_checksum(self, path: str) -> None:
         """Remove the hidden ``.name.crc`` file a checksummed file system keeps beside ``path``."""
         fs, jpath = self._resolve(path)
