@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.model import DEFAULT_SPECS, Period, SourceSpec
-from ridelake.operators.cleaning import unify_trips, validate_sources
+from ridelake.operators.cleaning import unify_trips, union_sources, validate_sources
 from ridelake.operators.quality import rejected_rows
 from ridelake.sources.delivery import Delivery
 from ridelake.sources.lake import (
@@ -61,10 +61,7 @@ def register_raw_tables(lake: Lake, year_month: str, specs: Sequence[SourceSpec]
                 F.lit(len(table.columns)).cast("int").alias("columns"),
             )
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_sources(parts)
 
 
 def require_landed(landings: list[Landing]) -> None:
