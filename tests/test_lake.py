@@ -118,6 +118,10 @@ def test_single_file_export(spark, scratch):
     # replacing the folder again leaves one file
     lake.export_single_file(rides.limit(3), "processed/all_rides", "final_all_rides_Jan2024.parquet")
     assert os.listdir(folder) == ["final_all_rides_Jan2024.parquet"]
+    # nothing to export still leaves one file carrying the schema
+    empty = lake.export_single_file(rides.where("id < 0"), "processed/all_rides", "final_all_rides_Jan2024.parquet")
+    assert os.listdir(folder) == ["final_all_rides_Jan2024.parquet"]
+    assert spark.read.parquet(empty).count() == 0 and spark.read.parquet(empty).columns == ["id"]
     with pytest.raises(ValueError):
         lake.export_single_file(rides, "processed/all_rides", "nested/name.parquet")
     assert issubclass(ExportFailed, Exception)
