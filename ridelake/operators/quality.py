@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridelake.functions.predicates import in_period, inverted
-from ridelake.functions.timestamps import month_bounds, year_month_of
+from ridelake.functions.predicates import in_period, inverted, keep_rule
+from ridelake.functions.timestamps import month_bounds, period_bounds, year_month_of
 from ridelake.model import Period, SourceSpec
 from ridelake.operators.cleaning import (
     Sources,
@@ -71,18 +71,44 @@ def _summary_columns(file_col: Column, type_col: Column, *keys: str) -> list[Col
 def cleaning_summary(sources: Sources, period: Period, month_label: str) -> DataFrame:
     """One row per service file: all rows, dropped, inverted, kept.
 
-    An ungrouped aggregate always returns a row, so an empty file reports zeros.
+    The services' rows are flagged, combined and counted in one aggregation
+    (one shuffle of at most one partial row per service and task). The
+    expected files (one row per service) are joined to the counts, so an empty
+    file still reports zeros; a service without a dropoff column reports no
+    inverted count.
     """
-    parts = []
+    sources = list(sources)
+    start, end = period_bounds(period)
+    flags = []
     for spec, df in sources:
         require_columns(df, required_columns(spec), f"source {spec.type}")
-        counts = df.agg(
-            F.count(F.lit(1)).alias("total_rows"),
-            F.count_if(keep(spec, period)).alias("kept"),
-            _inverted_count(spec).alias("inverted"),
+        pick, drop = pickup(spec), dropoff(spec)
+        flags.append(
+            df.select(
+                F.lit(spec.type).alias("type"),
+                keep_rule(pick, drop, start, end).alias("kept"),
+                inverted(pick, drop).cast("bigint").alias("inverted"),
+            )
         )
-        parts.append(counts.select(*_summary_columns(F.lit(spec.file_name(month_label)), F.lit(spec.type))))
-    return union_sources(parts)
+    counts = union_sources(flags).groupBy("type").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if("kept").alias("kept"),
+        F.sum("inverted").alias("inverted"),
+    )
+    spark = sources[0][1].sparkSession
+    files = spark.createDataFrame(
+        [(spec.type, spec.file_name(month_label), spec.dropoff_col is not None) for spec, _ in sources],
+        "type string, file string, has_dropoff boolean",
+    )
+    zero = F.lit(0).cast("bigint")
+    return files.join(counts, "type", "left").select(
+        "file",
+        "type",
+        F.coalesce("total_rows", zero).alias("total_rows"),
+        (F.coalesce("total_rows", zero) - F.coalesce("kept", zero)).alias("dropped_rows"),
+        F.when(F.col("has_dropoff"), F.coalesce("inverted", zero)).alias("dropoff_before_pickup"),
+        F.coalesce("kept", zero).alias("summary_rows"),
+    )
 
 
 def cleaning_summary_by_month(delivered: Sources) -> DataFrame:
