@@ -19,8 +19,15 @@ def _numbered(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
     return df.withColumn("row_number", F.row_number().over(Window.orderBy(*keys)))
 
 
-def preview_head(df: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
-    """First ``n`` rows by ``order_by`` ascending (nulls first), numbered from 1."""
+def preview_head(df: DataFrame, order_by: Sequence[str] | None = None, n: int = 5) -> DataFrame:
+    """First ``n`` rows by ``order_by`` ascending (nulls first), numbered from 1.
+
+    Without sort keys it is the cheapest look at the data: any ``n`` rows (a
+    plain limit, which may differ between runs), numbered in the order read.
+    """
+    if not order_by:
+        some = df.limit(n).withColumn("_read_order", F.monotonically_increasing_id())
+        return _numbered(some, [F.col("_read_order")]).select("row_number", *df.columns)
     keys = [F.col(c).asc_nulls_first() for c in order_by]
     top = df.orderBy(*keys).limit(n)
     return _numbered(top, keys).select("row_number", *df.columns)

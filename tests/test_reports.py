@@ -124,3 +124,11 @@ def test_duplicate_audit_treats_nulls_as_equal(spark):
 def test_dashboard_query_on_a_missing_table_states_why(spark):
     with pytest.raises(reports.QueryFailed, match="TABLE_OR_VIEW_NOT_FOUND"):
         reports.rides_by_type_sql(spark, "no_such_db.processed_all_rides")
+
+
+def test_unordered_preview_takes_any_n_rows(spark):
+    from ridelake.operators import previews
+
+    rides = _rides(spark, {"yellow": 4, "green": 3})
+    rows = previews.preview_head(rides, n=5).collect()
+    assert [r.row_number for r in rows] == [1, 2, 3, 4, 5] and rows[0].__fields__ == ["row_number", "pickup_datetime", "type"]
