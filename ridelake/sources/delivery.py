@@ -130,8 +130,15 @@ class TableDelivery(Delivery):
         jobs run side by side instead of one after another.
         """
         specs = list(specs)
+
+        def prefetch(spec: SourceSpec) -> None:
+            try:
+                self.table(spec)
+            except MissingFile:
+                pass  # reported where the table is used, e.g. as a failed landing
+
         with ThreadPoolExecutor(max_workers=max(1, len(specs))) as pool:
-            list(pool.map(self.table, specs))
+            list(pool.map(prefetch, specs))
 
     def month_file(self, spec: SourceSpec, year_month: str) -> DataFrame:
         parse_year_month(year_month)

@@ -280,3 +280,19 @@ def test_month_partition_gets_few_files_from_many_splits(spark, scratch, tables_
     partition = lake.path("processed/all_rides_by_month/year_month=2024-01").replace("file:", "")
     files = [n for n in os.listdir(partition) if n.startswith("part-")]
     assert scan_tasks > 8 and 1 <= len(files) <= 4
+
+
+def test_missing_delivered_table_is_reported_by_the_landing(spark, scratch, tables_small):
+    import shutil
+
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    for spec in DEFAULT_SPECS:
+        if spec is not GREEN:
+            shutil.copy(f"{tables_small}/{spec.table}.parquet", folder)
+    delivery = TableDelivery(spark, folder)
+    delivery.resolve(DEFAULT_SPECS)
+    lake = _lake(spark, scratch)
+    report = {r.type: (r.status, r.error) for r in monthly.ingest_month(lake, delivery, "2024-01").collect()}
+    assert report["green"][0] == ERROR and "green_trips.parquet" in report["green"][1]
+    assert all(report[t] == (SUCCESS, None) for t in ("yellow", "fhv", "fhvhv"))
