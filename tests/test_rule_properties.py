@@ -42,3 +42,31 @@ def test_summary_matches_the_rule(spark, raw):
     )
     row = quality.cleaning_summary([(FHVHV, df)], Period.month("2024-01"), "2024-01").collect()[0]
     assert (row.total_rows, row.dropped_rows, row.dropoff_before_pickup, row.summary_rows) == _expected(rows)
+
+
+MONTHS = {"2023-12": (datetime(2023, 12, 1), datetime(2024, 1, 1)), "2024-01": (START, END), "2024-02": (END, datetime(2024, 3, 1))}
+
+
+def _expected_by_month(rows):
+    out = {}
+    for month, p, d in rows:
+        start, end = MONTHS[month]
+        total, dropped, inverted, kept = out.get(month, (0, 0, 0, 0))
+        keep = p is not None and d is not None and start <= p < end and d >= p
+        inv = p is not None and d is not None and d < p
+        out[month] = (total + 1, dropped + (not keep), inverted + inv, kept + keep)
+    return out
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(sorted(MONTHS)), ROW), max_size=40))
+def test_all_month_summary_matches_the_rule(spark, raw):
+    rows = [(month, *pair) for month, pair in zip((m for m, _ in raw), _rows([r for _, r in raw]))]
+    df = spark.createDataFrame(rows, "file_month string, p timestamp_ntz, d timestamp_ntz").select(
+        "file_month", F.col("p").alias(FHVHV.pickup_col), F.col("d").alias(FHVHV.dropoff_col)
+    )
+    got = {
+        r.year_month: (r.total_rows, r.dropped_rows, r.dropoff_before_pickup, r.summary_rows)
+        for r in quality.cleaning_summary_by_month([(FHVHV, df)]).collect()
+    }
+    assert got == _expected_by_month(rows)
