@@ -70,3 +70,32 @@ def test_all_month_summary_matches_the_rule(spark, raw):
         for r in quality.cleaning_summary_by_month([(FHVHV, df)]).collect()
     }
     assert got == _expected_by_month(rows)
+
+
+def _expected_reasons(rows):
+    out = {}
+    for month, p, d in rows:
+        start, end = MONTHS[month]
+        if p is None:
+            reason = "null_pickup"
+        elif d is None:
+            reason = "null_dropoff"
+        elif not start <= p < end:
+            reason = "outside_month"
+        elif d < p:
+            reason = "dropoff_before_pickup"
+        else:
+            continue
+        out[(month, reason)] = out.get((month, reason), 0) + 1
+    return out
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from(sorted(MONTHS)), ROW), max_size=40))
+def test_drop_reasons_match_the_rule(spark, raw):
+    rows = [(month, *pair) for month, pair in zip((m for m, _ in raw), _rows([r for _, r in raw]))]
+    df = spark.createDataFrame(rows, "file_month string, p timestamp_ntz, d timestamp_ntz").select(
+        "file_month", F.col("p").alias(FHVHV.pickup_col), F.col("d").alias(FHVHV.dropoff_col)
+    )
+    got = {(r.year_month, r.reason): r.rows for r in quality.drop_reasons_by_month([(FHVHV, df)]).collect()}
+    assert got == _expected_reasons(rows)
