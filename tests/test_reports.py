@@ -132,3 +132,14 @@ def test_unordered_preview_takes_any_n_rows(spark):
     rides = _rides(spark, {"yellow": 4, "green": 3})
     rows = previews.preview_head(rides, n=5).collect()
     assert [r.row_number for r in rows] == [1, 2, 3, 4, 5] and rows[0].__fields__ == ["row_number", "pickup_datetime", "type"]
+
+
+def test_top_type_by_month_breaks_ties_by_name(spark):
+    kept = spark.createDataFrame(
+        [("2024-01", "yellow", 5), ("2024-01", "green", 5), ("2024-01", "fhv", 1), ("2024-02", "fhv", 0)],
+        "year_month string, type string, rides bigint",
+    )
+    rows = {r.year_month: (r.type, r.rides) for r in reports.top_type_by_month(kept).collect()}
+    assert rows == {"2024-01": ("green", 5)}
+    ranked = [tuple(r) for r in reports.rides_by_type_by_month(kept).collect()]
+    assert ranked == [("2024-01", "green", 5), ("2024-01", "yellow", 5), ("2024-01", "fhv", 1)]
