@@ -87,6 +87,12 @@ def test_laws_hold(spark, tables_medium):
         reasons[(r.type, r.year_month)] = reasons.get((r.type, r.year_month), 0) + r.rows
     for r in hq.cleaning_summary_all_months(spark, tables_medium).collect():
         assert reasons.get((r.type, r.year_month), 0) == r.dropped_rows
+    assert abs(sum(r.share for r in mq.type_share(spark, tables_medium).collect()) - 1.0) < 1e-9
+    for per_slot in (mq.daily_rides_by_type, mq.hourly_rides_by_type):
+        sums = {}
+        for r in per_slot(spark, tables_medium).collect():
+            sums[r.type] = sums.get(r.type, 0) + r.rides
+        assert sums == rides
 
 
 def test_profiles(spark, tables_small):
