@@ -173,10 +173,18 @@ def _footer_reader(type_names: dict[str, str]):
         out_schema = pa.schema(
             [("path", pa.string()), ("position", pa.int32()), ("column_name", pa.string()), ("data_type", pa.string())]
         )
+        clients = {}  # one file-system client per scheme and host, reused across the task's files
         for batch in batches:
             rows = {name: [] for name in out_schema.names}
             for uri in batch.column(0).to_pylist():
-                fs, path = pafs.FileSystem.from_uri(arrow_uri(uri))
+                location = arrow_uri(uri)
+                scheme, _, rest = location.partition("://")
+                host = rest.split("/", 1)[0]
+                if (scheme, host) not in clients:
+                    clients[(scheme, host)] = pafs.FileSystem.from_uri(location)[0]
+                fs = clients[(scheme, host)]
+                # object stores address "bucket/key"; HDFS and local files an absolute path
+                path = "/" + rest.split("/", 1)[1] if scheme in ("hdfs", "viewfs") else rest
                 with fs.open_input_file(path) as handle:
                     schema = pq.read_schema(handle)
                 for position, field in enumerate(schema, start=1):
