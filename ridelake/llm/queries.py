@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ridelake.llm.near_duplicates import near_duplicates
 from ridelake.llm.repeated_passages import remove_repeated_passages
 
 
@@ -17,3 +18,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     cut = remove_repeated_passages(docs)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"), "removed")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their four-word shingles."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=4)

@@ -91,7 +91,11 @@ class Words:
         """First word and hash of each window of `length` consecutive words of one text."""
         text = np.repeat(np.arange(len(self.first) - 1), self.counts)
         at = np.flatnonzero(text[length - 1 :] == text[: len(text) - length + 1]) if len(text) >= length else np.zeros(0, np.int64)
-        return at, span_hashes(hashes, _WORD_BASE, at, at + length)
+        return at, self.spans(hashes, at, at + length)
+
+    def spans(self, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the words start to end, for many spans."""
+        return span_hashes(hashes, _WORD_BASE, start, end)
 
     def joined(self, kept: np.ndarray) -> pa.Array:
         """Each text's kept words, joined by one space."""
@@ -111,15 +115,16 @@ class Words:
         return pa.LargeStringArray.from_buffers(len(size), buffers[1], buffers[2]).cast(pa.string())
 
 
-def slices(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, pa.Array]]:
-    """Cut a column of texts into runs of about SLICE_BYTES; yields each run's first row."""
+def slices(texts: pa.Array | pa.ChunkedArray, most: int = 2**31) -> Iterator[tuple[int, pa.Array]]:
+    """Cut a column of texts into runs of about SLICE_BYTES and at most `most` texts; yields each
+    run's first row."""
     row = 0
     for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
         ends = np.cumsum(pc.fill_null(pc.binary_length(chunk), 0).to_numpy(zero_copy_only=False).astype(np.int64))
         at = 0
         while at < len(chunk):
             before = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            to = max(at + 1, min(at + most, int(np.searchsorted(ends, before + SLICE_BYTES, "right"))))
             yield row + at, chunk.slice(at, to - at)
             at = to
         row += len(chunk)
