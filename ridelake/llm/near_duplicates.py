@@ -103,6 +103,42 @@ def _similar(size: int, percent: int):
     return similar
 
 
+def _linked(size: int, percent: int):
+    def linked(table: pa.Table) -> pa.Table:
+        """Links of the loose documents to others: for each and each other group, the first one."""
+        texts = table["text"].combine_chunks()
+        found = [(start, keys) for start, _, keys in shingle_sets(texts, size)]
+        row = np.concatenate([(keys >> np.uint64(52)).astype(np.int64) + start for start, keys in found])
+        _, shingle = np.unique(np.concatenate([keys << np.uint64(12) for _, keys in found]), return_inverse=True)
+        sizes = np.bincount(row, minlength=len(table))
+        first = np.concatenate([[0], np.cumsum(sizes)])
+        ids, part, loose = (table[c].to_numpy() for c in ("id", "part", "loose"))
+        held, a, b = np.zeros(int(shingle.max()) + 1, bool), [], []
+        for i in np.flatnonzero(loose):
+            own = shingle[first[i] : first[i + 1]]
+            held[own] = True
+            shared = np.bincount(row, held[shingle], len(table))
+            held[own] = False
+            near = np.flatnonzero((100 * shared >= percent * (sizes + sizes[i] - shared)) & (part != part[i]) & ~loose)
+            for j in near[np.unique(part[near], return_index=True)[1]]:
+                a.append(min(ids[i], ids[j]))
+                b.append(max(ids[i], ids[j]))
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return linked
+
+
+def _compared(members: DataFrame, groups: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links between documents of one bucket that the first comparisons have left in two groups."""
+    placed = members.join(groups, "id", "left").select("band", "id", "first", F.coalesce("component_id", "id").alias("part"))
+    parts = placed.groupBy("band", "part").agg(F.count("*").alias("n"))
+    main = parts.groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most")).where("n > most and n > 2")
+    apart = placed.join(main, "band").withColumn("pieces", F.expr("n div 1000 + 1")).withColumn("loose_pieces", F.expr("(n - most) div 1000 + 1"))
+    all_rows = apart.select("band", "id", "part", F.lit(False).alias("loose"), F.explode(F.expr("sequence(0, loose_pieces - 1)")).alias("i"), F.expr("pmod(hash(id), pieces)").alias("j"))
+    loose = apart.where("part <> main and id <> first").select("band", "id", "part", F.lit(True).alias("loose"), F.expr("pmod(hash(id), loose_pieces)").alias("i"), F.explode(F.expr("sequence(0, pieces - 1)")).alias("j"))
+    return all_rows.unionByName(loose).join(texts, "id").groupBy("band", "i", "j").applyInArrow(_linked(size, percent), "a bigint, b bigint")
+
+
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Group documents whose sets of word shingles have at least `percent` of their union in common.
 
@@ -115,7 +151,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     equal sets are one from the start. In a bucket of a band all members are first compared with
     the smallest; then all that are still apart from the bucket's largest group are compared with
     every member outside their own group, so no pair of a bucket that could join two groups is
-    left out, and none within a group is looked at twice.
+    left out. Those comparisons are made within tasks, on pieces of a bucket.
     """
     rows = docs.select(F.col(f"`{id}`").cast("bigint").alias("id"), F.col(f"`{text}`").alias("text"))
     sketches = saved(rows.mapInArrow(_sketched(shingle_words), "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"))
@@ -133,12 +169,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
 
     near = confirmed(members.where("first <> id").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
     groups = components(near)
-    placed = members.join(groups, "id", "left").select("band", "id", "first", F.coalesce("component_id", "id").alias("part"))
-    parts = placed.groupBy("band", "part").agg(F.count("*").alias("n")).groupBy("band").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
-    apart = saved(placed.join(parts, "band"))
-    loose = apart.where("part <> main").select("band", F.col("id").alias("one"), F.col("part").alias("one_part"))
-    untried = apart.join(loose, "band").where("part <> one_part and id <> first and one <> first")
-    more = confirmed(untried.select(F.least("id", "one").alias("a"), F.greatest("id", "one").alias("b")).distinct())
+    more = saved(_compared(members, groups, texts, shingle_words, percent))
     found = components(near.unionByName(more).unionByName(equal))
     out = sketches.select("id", "n_shingles").join(found, "id", "left").withColumn("component_id", F.coalesce("component_id", "id"))
     return out.select(F.col("id").alias(id), "n_shingles", "component_id", F.coalesce(F.col("id") == F.col("component_id"), F.lit(True)).alias("kept"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ridelake.llm.byte_pairs import encode
 from ridelake.llm.near_duplicates import near_duplicates
 from ridelake.llm.repeated_passages import remove_repeated_passages
+from ridelake.llm.toxicity import score_toxicity
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,3 +27,19 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 80 % of their four-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), shingle_words=4)
+
+
+def byte_pair_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's token count, and digests of its ids and of the text they decode to. The rank
+    file lies in `tokenizer_dir`, by default the folder that TOKENIZER_DIR names."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    tokens = encode(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return tokens.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of low quality and toxic, and whether it counts as toxic."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").withColumn("low_quality", 1 - F.col("quality"))
+    chance = F.col("probabilities")
+    return score_toxicity(docs, labels, ["low_quality", "toxic"]).select("doc_id", chance[0].alias("low_quality"), chance[1].alias("toxicity"), (chance[1] >= 0.5).alias("toxic"))
