@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces that a worker remembers; it starts anew when it has so many.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 class Merges:
@@ -28,16 +28,20 @@ class Merges:
     def __init__(self, ranks: bytes):
         self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {rank: token for token, rank in self.ids.items()}
-        self.of_byte = [self.ids[bytes([i])] for i in range(256)]
-        self.pairs: dict[tuple[int, int], int] = {}
+        self.of_byte = np.array([self.ids[bytes([i])] for i in range(256)])
+        halves = [(self.ids[t[:i]], self.ids[t[i:]], rank) for t, rank in self.ids.items() for i in range(1, len(t)) if t[:i] in self.ids and t[i:] in self.ids]
+        left, right, merged = np.array([*halves, (2**31 - 1, 0, -1)]).T
+        order = np.argsort(left << 32 | right)
+        self.pairs, self.results = (left << 32 | right)[order], merged[order]
+        #: Tokens that can merge on into one of an earlier rank.
+        self.giving_way = {max(a, b) for a, b, rank in halves if rank < max(a, b)}
         self.known: dict[str, tuple[str, int, str]] = {}
 
-    def merged(self, left: int, right: int) -> int:
-        """The id that the pair becomes, or -1."""
-        found = self.pairs.get((left, right))
-        if found is None:
-            found = self.pairs[left, right] = self.ids.get(self.tokens[left] + self.tokens[right], -1)
-        return found
+    def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The id that each pair of ids becomes, or -1."""
+        pairs = left << 32 | right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.results[at], -1)
 
     def replay(self, pieces: list[bytes]) -> list[list[int]]:
         """Ids of each piece: every merge is applied to all pieces at once, in the order of ranks.
@@ -45,45 +49,55 @@ class Merges:
         An index holds the positions at which each merge applies; a merge looks only at them and
         then at the pairs with the new token's neighbours.
         """
-        ends, at = [], 0
-        for piece in pieces:
-            at += len(piece)
-            ends.append(at)
-        ids = [self.of_byte[byte] for byte in chain.from_iterable(pieces)]
-        after, before = list(range(1, at + 1)), list(range(-1, at - 1))
-        for end in ends:
-            after[end - 1] = -1
-            if end < at:
-                before[end] = -1
-        index = defaultdict(list)
-        for i, j in enumerate(after):
-            if j > 0 and (rank := self.merged(ids[i], ids[j])) >= 0:
-                index[rank].append(i)
-        queue = list(index)
-        heapq.heapify(queue)
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        ends = np.cumsum([len(piece) for piece in pieces], dtype=np.int64)
+        after, before, ids = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1), self.of_byte[data]
+        after[ends - 1] = -1
+        before[ends[:-1]] = -1
+        applies, index, queue = np.full(len(data), -1), {}, []
+
+        def note(places: np.ndarray) -> None:
+            """Put positions with a pair into the index of the merge that applies there."""
+            applies[places] = found = self.merged(ids[places], ids[after[places]])
+            places, found = places[found >= 0], found[found >= 0]
+            order = np.argsort(found, kind="stable")
+            ranks = found[order]
+            cuts = np.flatnonzero(np.diff(ranks, prepend=-1)).tolist()
+            places = places[order]
+            for rank, start, end in zip(ranks[cuts].tolist(), cuts, [*cuts[1:], len(places)], strict=False):
+                if rank not in index:
+                    index[rank] = []
+                    heapq.heappush(queue, rank)
+                index[rank].append(places[start:end])
+
+        note(np.flatnonzero(after > 0))
         while queue:
             rank = heapq.heappop(queue)
-            places = sorted(index.pop(rank, ()))
-            for k, i in enumerate(places):
-                j = after[i]
-                if ids[i] < 0 or j < 0 or self.merged(ids[i], ids[j]) != rank:
-                    continue
-                ids[i], ids[j], last, least = rank, -1, after[j], rank
-                after[i] = last
-                if last >= 0:
-                    before[last] = i
-                for left, right in ((before[i], i), (i, last)):
-                    if left >= 0 and right >= 0 and (new := self.merged(ids[left], ids[right])) >= 0:
-                        if new not in index:
-                            heapq.heappush(queue, new)
-                        index[new].append(left)
-                        least = min(least, new)
-                if least < rank:  # an earlier merge became possible and comes first
-                    index[rank] += places[k + 1 :]
+            places = np.unique(np.concatenate(index.pop(rank)))
+            places = places[applies[places] == rank]
+            if not len(places):
+                continue
+            if rank in self.giving_way:  # one merge in each piece, as an earlier one may come next
+                first = np.diff(np.searchsorted(ends, places, "right"), prepend=-1) > 0
+                if not first.all():
+                    index[rank] = [places[~first]]
                     heapq.heappush(queue, rank)
-                    break
-        starts = [0, *ends[:-1]]
-        return [[x for x in ids[start:end] if x >= 0] for start, end in zip(starts, ends, strict=True)]
+                    places = places[first]
+            else:  # of pairs that overlap, every second one, from the left
+                tied = np.concatenate([[False], after[places[:-1]] == places[1:]])
+                if tied.any():
+                    number = np.arange(len(places))
+                    places = places[(number - np.maximum.accumulate(np.where(tied, 0, number))) % 2 == 0]
+            gone = after[places]
+            last = after[gone]
+            ids[places], ids[gone], after[places] = rank, -1, last
+            applies[places] = applies[gone] = -1
+            followed, led = last >= 0, before[places] >= 0
+            before[last[followed]] = places[followed]
+            note(np.concatenate([places[followed], before[places[led]]]))
+        kept = np.flatnonzero(ids >= 0)
+        cuts, ids = [0, *np.searchsorted(kept, ends).tolist()], ids[kept].tolist()
+        return [ids[start:end] for start, end in zip(cuts, cuts[1:], strict=False)]
 
     def encoded(self, pieces: set[str]) -> dict[str, tuple[str, int, str]]:
         """For each piece: its ids as text, their number, and the text they decode to."""
@@ -91,7 +105,7 @@ class Merges:
         if len(self.known) + len(new) > REMEMBERED:
             self.known, new = {}, list(pieces)
         for piece, ids in zip(new, self.replay([piece.encode() for piece in new]), strict=True):
-            self.known[piece] = " ".join(map(str, ids)), len(ids), b"".join(self.tokens[i] for i in ids).decode()
+            self.known[piece] = " ".join(map(str, ids)), len(ids), b"".join([self.tokens[i] for i in ids]).decode()
         return self.known
 
 
@@ -116,8 +130,8 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", pattern: str = S
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges, pieces_of = _merges(ranks), regex.compile(pattern).findall
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
+            for start in range(0, len(batch), 4000):
+                part = batch.slice(start, 4000)
                 texts = [pieces_of(t) for t in pc.fill_null(part[text], "").to_pylist()]
                 known = merges.encoded(set(chain.from_iterable(texts)))
                 rows = [[known[piece] for piece in pieces] for pieces in texts]

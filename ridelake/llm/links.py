@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """The rows as stored in the session's checkpoint folder, from where every executor reads them.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors reach. Only a session that names none
+    gets one, beside its tables."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+    return context.getCheckpointDir()
 
-    Only a session that names no such folder gets one, beside its tables.
-    """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
+
+def saved(df: DataFrame) -> DataFrame:
+    """The rows as stored in the shared folder, from where a lost executor's work goes on."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 

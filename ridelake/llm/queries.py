@@ -7,10 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridelake.llm.byte_pairs import encode
+from ridelake.llm.domain_mixing import mix_domains
+from ridelake.llm.language_model import score_documents
+from ridelake.llm.main_text import extract_main_text
 from ridelake.llm.near_duplicates import near_duplicates
+from ridelake.llm.nearest_vectors import nearest_vectors
 from ridelake.llm.repeated_passages import remove_repeated_passages
+from ridelake.llm.top_products import top_products
 from ridelake.llm.toxicity import score_toxicity
 
+#: Shares of all words that a mixed corpus should take from good and from poor documents.
+QUALITY_TARGETS = {"clean": 0.95, "low_quality": 0.05}
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -43,3 +51,35 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").withColumn("low_quality", 1 - F.col("quality"))
     chance = F.col("probabilities")
     return score_toxicity(docs, labels, ["low_quality", "toxic"]).select("doc_id", chance[0].alias("low_quality"), chance[1].alias("toxicity"), (chance[1] >= 0.5).alias("toxic"))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's log10 chance under a language model that a tenth of them is kept from."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(True))
+    return score_documents(docs, ~held_out).withColumn("held_out", held_out).drop("text")
+
+
+def quality_domains(labels: DataFrame) -> DataFrame:
+    return labels.select("doc_id", F.when(F.col("quality") == 1, "clean").when(F.col("quality") == 0, "low_quality").alias("domain"))
+
+
+def quality_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often to use each document for good prose to make up 95 % of all words."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return mix_domains(docs, quality_domains(read_table(spark, tables_dir, "labels")), QUALITY_TARGETS).drop("text")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 nearest other vectors found for every hundredth one."""
+    return nearest_vectors(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def top_embedding_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 other vectors with the highest integer inner product for every hundredth one."""
+    return top_products(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page and its length."""
+    return extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
