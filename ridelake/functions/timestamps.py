@@ -24,8 +24,8 @@ def nanos_to_timestamp(nanos: Column) -> Column:
     """Nanoseconds since 1970 (how Spark reads a nanosecond Parquet timestamp
     when asked to keep it as a number) as a zone-less microsecond timestamp,
     truncated towards the past."""
-    micros = (nanos - F.pmod(nanos, F.lit(1000))).cast("bigint") / F.lit(1000)
-    return F.timestamp_add("MICROSECOND", micros.cast("bigint"), ntz_literal("1970-01-01 00:00:00"))
+    micros = F.call_function("div", nanos - F.pmod(nanos, F.lit(1000)), F.lit(1000))
+    return F.timestamp_add("MICROSECOND", micros, ntz_literal("1970-01-01 00:00:00"))
 
 
 def ntz_literal(text: str) -> Column:

@@ -175,12 +175,12 @@ def source_checks(sources: Sources) -> list[tuple]:
     return rows
 
 
-def validate_sources(spark: SparkSession, sources: Sources, strict: bool = True) -> DataFrame:
-    """Report of the cleaning's required columns per service; with ``strict``,
-    fail naming every service whose required column is missing or unusable."""
+def validate_sources(spark: SparkSession, sources: Sources, types_too: bool = True) -> DataFrame:
+    """Report of the cleaning's required columns per service. Fails naming every
+    service whose required column is missing or, with ``types_too``, unusable."""
     rows = source_checks(sources)
-    if strict:
-        bad = sorted({f"{r[0]} ({r[1]} column {r[2]}: {'missing' if not r[3] else r[4]})" for r in rows if not r[5]})
-        if bad:
-            raise MissingColumns("sources unfit for cleaning: " + "; ".join(bad))
+    unfit = [r for r in rows if not r[3] or types_too and not r[5]]
+    if unfit:
+        named = sorted({f"{r[0]} ({r[1]} column {r[2]}: {'missing' if not r[3] else r[4]})" for r in unfit})
+        raise MissingColumns("sources unfit for cleaning: " + "; ".join(named))
     return spark.createDataFrame(rows, VALIDATION_SCHEMA)

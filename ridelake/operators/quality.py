@@ -134,16 +134,16 @@ def drop_reasons_by_month(delivered: Sources) -> DataFrame:
 
 
 def rejected_rows(sources: Sources, period: Period) -> DataFrame:
-    """Every row the cleaning drops, with its timestamps as stored and the reason."""
+    """Every row the cleaning drops, with its timestamps (text that is none as null) and the reason."""
     parts = []
     for spec, df in sources:
         require_columns(df, required_columns(spec), f"source {spec.type}")
-        stored_dropoff = F.col(spec.dropoff_col) if spec.dropoff_col else F.lit(None).cast("timestamp_ntz")
+        ended = dropoff(spec)
         parts.append(
             df.select(
                 F.lit(spec.type).alias("type"),
-                F.col(spec.pickup_col).alias("pickup_datetime"),
-                stored_dropoff.alias("dropoff_datetime"),
+                pickup(spec).alias("pickup_datetime"),
+                (ended if ended is not None else F.lit(None).cast("timestamp_ntz")).alias("dropoff_datetime"),
                 reason(spec, period).alias("reason"),
             ).where(F.col("reason").isNotNull())
         )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ridelake.model import DEFAULT_SPECS, Period
 from ridelake.operators import cleaning, reports
 from ridelake.plans import monthly
-from ridelake.plans.month_queries import REPORT_MONTH
+from ridelake.plans.month_queries import REPORT_MONTH, RIDE_KPIS_SQL
 from ridelake.plans.trip_sql import JUDGED_TRIPS_SQL, TRIP_COLUMNS_SQL
 from ridelake.plans.workspace import new_lake
 from ridelake.sources import inventory
@@ -132,10 +132,10 @@ LEFT JOIN trip_columns c ON c.type = e.type AND lower(c.column_name) = lower(e.e
 
 
 def validate_sources(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
-    """Whether each service carries usable pickup and dropoff columns; fails naming any that does not."""
+    """Whether each service's pickup and dropoff columns have a usable type; fails naming any that is missing."""
     delivery = _delivery(spark, tables_dir)
     sources = [(spec, delivery.month_file(spec, year_month)) for spec in DEFAULT_SPECS]
-    return cleaning.validate_sources(spark, sources, strict=True)
+    return cleaning.validate_sources(spark, sources, types_too=False)
 
 
 # -- the processed table -------------------------------------------------------
@@ -230,6 +230,16 @@ def rides_by_type_sql_month(spark: SparkSession, tables_dir: str, year_month: st
     return reports.rides_by_type_sql(spark, lake.table_name(PROCESSED_TABLE), year_month)
 
 
+DASHBOARD_KPIS_SQL = RIDE_KPIS_SQL
+
+
+def dashboard_kpis(spark: SparkSession, tables_dir: str, year_month: str = REPORT_MONTH) -> DataFrame:
+    """After a backfill, the month's total rides and top service from its partition of ``processed_all_rides``."""
+    lake = new_lake(spark, "dashboard-kpis")
+    monthly.backfill(lake, _delivery(spark, tables_dir))
+    return reports.ride_kpis(reports.rides_by_type_sql(spark, lake.table_name(PROCESSED_TABLE), year_month))
+
+
 QUARANTINE_REJECTED_TRIPS_SQL = JUDGED_TRIPS_SQL + """
 SELECT type, pickup AS pickup_datetime, dropoff AS dropoff_datetime, reason
 FROM judged WHERE file_month = '2024-01' AND reason IS NOT NULL

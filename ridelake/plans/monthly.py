@@ -74,7 +74,7 @@ def require_landed(landings: list[Landing]) -> None:
 def _catalog_sources(lake: Lake, specs: Sequence[SourceSpec]) -> list[tuple[SourceSpec, DataFrame]]:
     frames = lake.scan_catalog(specs)
     sources = [(spec, frames[spec.type]) for spec in specs]
-    validate_sources(lake.spark, sources, strict=True)
+    validate_sources(lake.spark, sources)
     return sources
 
 
@@ -135,6 +135,6 @@ def quarantine_month(
     """Set the month's dropped rows aside, with reasons, in
     ``quarantine_rejected_trips`` beside the processed table (which is not touched)."""
     sources = [(spec, delivery.month_file(spec, year_month)) for spec in specs]
-    validate_sources(lake.spark, sources, strict=True)
+    validate_sources(lake.spark, sources)
     lake.write_quarantine_month(rejected_rows(sources, Period.month(year_month)), year_month)
     return lake.table(QUARANTINE_TABLE)

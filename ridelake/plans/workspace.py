@@ -7,7 +7,6 @@ loses nothing. Each call gets a new folder and its own catalog database.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,17 +15,12 @@ from ridelake.sources.lake import Lake
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder.
-
-    A local session without one gets a new temporary folder (its one machine
-    is the whole cluster); on a cluster the jobs refuse to guess.
-    """
+    """The session's checkpoint folder. A session that names none gets one beside
+    its tables, in the warehouse folder, which every executor reaches too."""
     context = spark.sparkContext
     folder = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ridelake-"))
+        context.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 

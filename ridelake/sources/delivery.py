@@ -43,6 +43,8 @@ class Delivery(ABC):
     """A source of monthly trip files."""
     spark: SparkSession
     nanosecond_timestamps: bool = False
+    #: Whether each service's months lie in one table, which is then read once for all of them.
+    one_table: bool = False
 
     def _read(self, path: str) -> DataFrame:
         """Read Parquet; with ``nanosecond_timestamps`` files whose timestamps
@@ -83,20 +85,28 @@ class Delivery(ABC):
         """Prepare several services' inputs ahead of use (nothing to do by default)."""
 
     def months(self, specs: Iterable[SourceSpec] = DEFAULT_SPECS) -> list[str]:
-        """Sorted delivery months present for any of the services.
+        """Sorted delivery months present for any of the services; one of which
+        nothing is delivered has none.
 
         A distinct over one short column: partial aggregation leaves at most
         one row per month and task to shuffle.
         """
-        specs = list(specs)
+        specs, frames = list(specs), []
         self.resolve(specs)
-        frames = [self.delivered(spec).select(FILE_MONTH) for spec in specs]
+        for spec in specs:
+            try:
+                frames.append(self.delivered(spec).select(FILE_MONTH))
+            except MissingFile:
+                continue
+        if not frames:
+            return []
         rows = reduce(DataFrame.unionByName, frames).distinct().collect()
         return sorted(r[FILE_MONTH] for r in rows)
 
 
 class TableDelivery(Delivery):
     """Per-service tables at ``{root}/{spec.table}.parquet`` with a ``file_month`` column."""
+    one_table = True
 
     def __init__(self, spark: SparkSession, root: str, nanosecond_timestamps: bool = False):
         self.spark = spark
@@ -204,7 +214,9 @@ class OverlayDelivery(Delivery):
             return self.fallback.month_file(spec, year_month)
 
     def delivered(self, spec: SourceSpec, months: Iterable[str] | None = None) -> DataFrame:
-        wanted = self.fallback.months([spec]) if months is None else list(months)
+        wanted = sorted({*self.first.months([spec]), *self.fallback.months([spec])}) if months is None else list(months)
+        if not wanted:
+            raise MissingFile(f"no {spec.type} files are delivered")
         frames = [self.month_file(spec, m).withColumn(FILE_MONTH, F.lit(m)) for m in wanted]
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 

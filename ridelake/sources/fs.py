@@ -49,6 +49,22 @@ class LakeFileSystem:
         statuses = fs.globStatus(jpath)
         return [] if statuses is None else [s.getPath().toString() for s in statuses]
 
+    def first_file(self, folder: str, prefix: str) -> str | None:
+        """Name of one file in ``folder`` that begins with ``prefix``, without listing them all."""
+        fs, jpath = self._resolve(folder)
+        statuses = fs.listStatusIterator(jpath)
+        while statuses.hasNext():
+            name = statuses.next().getPath().getName()
+            if name.startswith(prefix):
+                return name
+        return None
+
+    def move(self, src: str, dst: str) -> None:
+        """Rename a file or folder, creating the folder it goes to."""
+        fs, jdst = self._resolve(dst)
+        fs.mkdirs(jdst.getParent())
+        self.rename(src, dst)
+
     def rename(self, src: str, dst: str) -> None:
         """Rename a file within one file system, failing loudly."""
         fs, jsrc = self._resolve(src)

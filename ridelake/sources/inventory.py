@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,37 +15,58 @@ from ridelake.sources.fs import LakeFileSystem
 _TARGET = r"(raw/\d{4}/[^/]+/([^/]+)_tripdata_(\d{4}-\d{2})\.parquet)/"
 
 
-def same_uri(path: Column) -> Column:
-    """One spelling per local path: ``file:///x`` and ``file:/x`` become ``file:/x``."""
-    return F.regexp_replace(path, r"^file:/+", "file:/")
-
-
 def file_sizes(spark: SparkSession, root: str, under: str = "raw") -> DataFrame:
-    """Every data file below ``root/under`` with its stored length.
-
-    Lengths come from the ``binaryFile`` source without its content column, so
-    no file body is read. That scan makes no split for a zero-byte file, so the
-    paths come from the source's file index (the listing Spark keeps for any
-    read) and files the scan did not return have length 0. Names starting with
-    ``_`` or ``.`` (commit markers, checksums) are skipped as Spark's readers
-    skip them. ``file`` is relative to ``root``.
+    """Every data file of the landed months below ``root/under`` with its stored length.
+
+    Spark's driver finds the month folders; executors list the files in them, and
+    open none. Names starting with ``_`` or ``.`` (commit markers, checksums) are
+    skipped as Spark's readers skip them. ``file`` is relative to ``root``.
     """
-    base = root.rstrip("/")
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{base}/{under}")
-    lengths = listing.select(same_uri(F.col("path")).alias("path"), "length")
-    every_file = spark.createDataFrame([(p,) for p in listing.inputFiles()], "path string").select(
-        same_uri(F.col("path")).alias("path")
-    )
-    prefix_len = len(_qualified(spark, base)) + 2
-    return every_file.join(lengths, "path", "left").select(
-        F.expr(f"substring(path, {prefix_len})").alias("file"),
-        F.coalesce(F.col("length"), F.lit(0)).cast("bigint").alias("size_bytes"),
-        size_mb(F.coalesce(F.col("length"), F.lit(0))).alias("size_mb"),
-    )
+    fs = LakeFileSystem(spark)
+    base = fs.qualify(root.rstrip("/"))
+    found = [folder[len(base) + 1 :] for folder in fs.glob(f"{base}/raw/*/*/*_tripdata_*.parquet")]
+    folders = spark.createDataFrame([(f,) for f in found if f"{f}/".startswith(under.strip("/") + "/")], "folder string")
+    listed = folders.mapInArrow(_file_lister(base, _arrow_location()), "file string, size_bytes bigint")
+    return listed.withColumn("size_mb", size_mb(F.col("size_bytes")))
+
+
+def _arrow_location():
+    """For executors, which need not have this package: a file URI as Arrow's file system and a path in it."""
+
+    def locate(uri: str, clients: dict):
+        import pyarrow.fs as pafs
 
+        if uri.startswith("file:"):
+            uri = "file:///" + uri[len("file:") :].lstrip("/")
+        scheme, _, rest = uri.replace("s3a://", "s3://", 1).partition("://")
+        host = rest.split("/", 1)[0]
+        if (scheme, host) not in clients:
+            clients[(scheme, host)] = pafs.FileSystem.from_uri(f"{scheme}://{host}/")[0]
+        # object stores address "bucket/key"; HDFS and local files an absolute path
+        return clients[(scheme, host)], "/" + rest.split("/", 1)[1] if scheme in ("hdfs", "viewfs") else rest
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    return LakeFileSystem(spark).qualify(path)
+    return locate
+
+
+def _file_lister(base: str, locate):
+    """The executor side of ``file_sizes``."""
+
+    def list_files(batches):
+        import pyarrow as pa
+        import pyarrow.fs as pafs
+
+        clients: dict = {}
+        for batch in batches:
+            names, sizes = [], []
+            for folder in batch.column(0).to_pylist():
+                fs, path = locate(f"{base}/{folder}", clients)
+                for info in fs.get_file_info(pafs.FileSelector(path)):
+                    if info.is_file and info.base_name[0] not in "_.":
+                        names.append(f"{folder}/{info.base_name}")
+                        sizes.append(info.size)
+            yield pa.RecordBatch.from_pydict({"file": pa.array(names, pa.string()), "size_bytes": pa.array(sizes, pa.int64())})
+
+    return list_files
 
 
 def raw_zone_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -139,7 +160,7 @@ FOOTER_SCHEMA = T.StructType(
 )
 
 
-def _footer_reader(type_names: dict[str, str]):
+def _footer_reader(type_names: dict[str, str], locate):
     """The executor side of ``footer_schemas``.
 
     Built as a closure with everything it needs, so it is shipped by value and
@@ -156,18 +177,9 @@ def _footer_reader(type_names: dict[str, str]):
             return f"decimal({arrow_type.precision},{arrow_type.scale})"
         return type_names.get(str(arrow_type), str(arrow_type))
 
-    def arrow_uri(uri: str) -> str:
-        """Hadoop spellings of a file URI that Arrow's file systems understand."""
-        if uri.startswith("file:") and not uri.startswith("file://"):
-            return "file://" + uri[len("file:") :]
-        if uri.startswith("s3a://"):
-            return "s3://" + uri[len("s3a://") :]
-        return uri
-
     def read_footers(batches):
         """For each file path of each batch, the columns of its Parquet footer."""
         import pyarrow as pa
-        import pyarrow.fs as pafs
         import pyarrow.parquet as pq
 
         out_schema = pa.schema(
@@ -177,14 +189,7 @@ def _footer_reader(type_names: dict[str, str]):
         for batch in batches:
             rows = {name: [] for name in out_schema.names}
             for uri in batch.column(0).to_pylist():
-                location = arrow_uri(uri)
-                scheme, _, rest = location.partition("://")
-                host = rest.split("/", 1)[0]
-                if (scheme, host) not in clients:
-                    clients[(scheme, host)] = pafs.FileSystem.from_uri(location)[0]
-                fs = clients[(scheme, host)]
-                # object stores address "bucket/key"; HDFS and local files an absolute path
-                path = "/" + rest.split("/", 1)[1] if scheme in ("hdfs", "viewfs") else rest
+                fs, path = locate(uri, clients)
                 with fs.open_input_file(path) as handle:
                     schema = pq.read_schema(handle)
                 for position, field in enumerate(schema, start=1):
@@ -211,7 +216,7 @@ def footer_schemas(spark: SparkSession, root: str, under: str = "raw") -> DataFr
         .load(f"{root.rstrip('/')}/{under}")
         .select("path")
     )
-    return listing.mapInArrow(_footer_reader(dict(_SPARK_TYPE_NAMES)), FOOTER_SCHEMA)
+    return listing.mapInArrow(_footer_reader(dict(_SPARK_TYPE_NAMES), _arrow_location()), FOOTER_SCHEMA)
 
 
 def raw_zone_schemas(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ and the processed zone written by the monthly job.
 Layout under the lake root::
 
     raw/{YYYY}/{type}/{type}_tripdata_{YYYY-MM}.parquet/   landed copy of one file
+    replaced/...                                           earlier copies of re-landed files
     processed/all_rides_by_month/year_month=YYYY-MM/       processed_all_rides
     processed/quarantine_rejected_trips/year_month=.../    rows the cleaning drops
     processed/all_rides/                                   single-file export
@@ -16,7 +17,7 @@ from __future__ import annotations
 import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridelake.model import DEFAULT_SPECS, SourceSpec, parse_year_month
-from ridelake.sources.delivery import Delivery
+from ridelake.sources.delivery import FILE_MONTH, Delivery
 from ridelake.sources.fs import LakeFileSystem
 
 SUCCESS = "SUCCESS"
@@ -115,27 +116,60 @@ class Lake:
 
     # -- landing -----------------------------------------------------------
     def land(self, delivery: Delivery, spec: SourceSpec, year_month: str) -> Landing:
-        """Copy one monthly file, every row and column, into the raw zone,
-        replacing an earlier copy; verify the copy's row count.
+        """Copy one monthly file, every row and column, into the raw zone."""
+        return self.land_months(delivery, spec, [year_month])[0]
 
-        The rows written are counted while writing (an observation on the same
-        pass), so the source is read once.
+    def land_months(self, delivery: Delivery, spec: SourceSpec, months: Sequence[str]) -> list[Landing]:
+        """Copy a service's files for several months into the raw zone, reading a delivered table once.
+
+        The copy is written outside the raw zone and its rows are counted before
+        it takes the place of an earlier one, so a failure leaves that one as it
+        was. A replaced copy is moved to ``replaced/``, where it stays. A month
+        of which a delivered table holds no row is not delivered.
         """
-        target = self.raw_target(spec, year_month)
-        file = spec.file_name(year_month)
+        staging = self.path(f"_landing/{uuid.uuid4().hex}")
+        failed: dict[str, str] = {}
         try:
-            df = delivery.month_file(spec, year_month)
             seen = Observation(f"landed_{uuid.uuid4().hex}")
-            df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(self.path(target))
-            written = seen.get["rows"]
+            if delivery.one_table:
+                df = delivery.delivered(spec, months)
+                rows = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+                rows.write.partitionBy(FILE_MONTH).parquet(staging)
+            else:
+                (year_month,) = months
+                df = delivery.month_file(spec, year_month)
+                df.observe(seen, F.count(F.lit(1)).alias("rows")).write.parquet(f"{staging}/{FILE_MONTH}={year_month}")
             # The copy's schema is the source's, so no footer needs inferring to count it.
-            landed = self.spark.read.schema(df.schema).parquet(self.path(target)).count()
+            written, landed = seen.get["rows"], self.spark.read.schema(df.schema).parquet(staging).count()
             if landed != written:
-                return Landing(spec.type, year_month, file, target, ERROR, f"landed {landed} of {written} rows")
-            return Landing(spec.type, year_month, file, target, SUCCESS, None)
-        except Exception as exc:  # one failed file must not stop the others
+                failed = dict.fromkeys(months, f"landed {landed} of {written} rows")
+            for year_month in [m for m in months if m not in failed]:
+                copy = f"{staging}/{FILE_MONTH}={year_month}"
+                if self.fs.exists(copy):
+                    self._put_in_place(copy, self.raw_target(spec, year_month))
+                else:
+                    failed[year_month] = f"MissingFile: {spec.file_name(year_month)} is not delivered"
+        except Exception as exc:  # one failed service must not stop the others
             message = (str(exc).strip().splitlines() or [type(exc).__name__])[0]
-            return Landing(spec.type, year_month, file, target, ERROR, f"{type(exc).__name__}: {message}")
+            failed = {**dict.fromkeys(months, f"{type(exc).__name__}: {message}"), **failed}
+        if self.fs.exists(staging):
+            self.fs.delete_written_folder(staging)
+        return [
+            Landing(spec.type, m, spec.file_name(m), self.raw_target(spec, m), ERROR if m in failed else SUCCESS, failed.get(m))
+            for m in months
+        ]
+
+    def _put_in_place(self, copy: str, relative: str) -> None:
+        target, replaced = self.path(relative), self.path(f"replaced/{uuid.uuid4().hex}/{relative}")
+        earlier = self.fs.exists(target)
+        if earlier:
+            self.fs.move(target, replaced)
+        try:
+            self.fs.move(copy, target)
+        except Exception:
+            if earlier:
+                self.fs.move(replaced, target)
+            raise
 
     def ingest(
         self,
@@ -146,14 +180,16 @@ class Lake:
     ) -> list[Landing]:
         """Land every service's file for every month; failures are reported, not raised.
 
-        Files are independent, so up to ``concurrent_files`` landing jobs run at
-        once and small files do not leave the cluster idle between jobs.
+        Services, and single files, are independent, so up to
+        ``concurrent_files`` landing jobs run at once and small files do not
+        leave the cluster idle between jobs.
         """
-        work = [(spec, m) for m in months for spec in specs]
-        if concurrent_files <= 1 or len(work) <= 1:
-            return [self.land(delivery, spec, m) for spec, m in work]
-        with ThreadPoolExecutor(max_workers=min(concurrent_files, len(work))) as pool:
-            return list(pool.map(lambda job: self.land(delivery, *job), work))
+        months, specs = list(dict.fromkeys(months)), list(specs)
+        groups = [months] if delivery.one_table and months else [[m] for m in months]
+        with ThreadPoolExecutor(max_workers=max(1, concurrent_files)) as pool:
+            done = pool.map(lambda job: self.land_months(delivery, *job), [(spec, group) for group in groups for spec in specs])
+            landings = {(x.type, x.year_month): x for landed in done for x in landed}
+        return [landings[spec.type, m] for m in months for spec in specs]
 
     def ingest_report(self, landings: Iterable[Landing]) -> DataFrame:
         """Landing outcomes as a DataFrame, one row per file."""

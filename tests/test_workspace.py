@@ -1,5 +1,3 @@
-import pytest
-
 from ridelake.plans.workspace import new_work_folder, shared_folder
 
 
@@ -17,7 +15,7 @@ class _Context:
 
 class _Conf:
     def get(self, key, default=None):
-        return default
+        return "/warehouse" if key == "spark.sql.warehouse.dir" else default
 
 
 class _Session:
@@ -33,12 +31,8 @@ def test_uses_the_sessions_checkpoint_folder():
     assert new_work_folder(_Session("yarn", "hdfs://nn/ckpt"), "run").startswith("hdfs://nn/ckpt/ridelake/run-")
 
 
-def test_local_session_without_one_gets_a_new_folder():
-    session = _Session("local[4]")
-    folder = shared_folder(session)
-    assert folder.startswith("file:/") and session.sparkContext.folder == folder
-
-
-def test_cluster_session_without_one_is_refused():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(_Session("spark://master:7077"))
+def test_a_session_without_one_gets_one_beside_its_tables():
+    for master in ("local[4]", "spark://master:7077"):
+        session = _Session(master)
+        assert shared_folder(session) == "file:/warehouse/_checkpoints"
+        assert session.sparkContext.folder == "file:/warehouse/_checkpoints"
