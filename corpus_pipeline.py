@@ -8,17 +8,16 @@ towards good prose, and encode it.
 from __future__ import annotations
 
 import os
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridelake.llm.byte_pairs import encode
 from ridelake.llm.domain_mixing import mix_domains
-from ridelake.llm.links import shared_folder
 from ridelake.llm.near_duplicates import near_duplicates
 from ridelake.llm.queries import QUALITY_TARGETS, quality_domains, read_table
 from ridelake.llm.repeated_passages import remove_repeated_passages
 from ridelake.llm.toxicity import score_toxicity
+from ridelake.plans.workspace import new_work_folder
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to the documents table; each reads what the one before has written."""
-    docs, folder = read_table(spark, tables_dir, "documents"), f"{shared_folder(spark)}/corpus-{uuid4()}"
+    docs, folder = read_table(spark, tables_dir, "documents"), new_work_folder(spark, "corpus")
     for i, (_, stage) in enumerate(STAGES):
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{i}")
         docs = spark.read.parquet(f"{folder}/{i}")

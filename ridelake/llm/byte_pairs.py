@@ -15,11 +15,13 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, functions as F
 
+from ridelake.llm.words import slices
+
 #: How a text is cut before merging: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces that a worker remembers; it starts anew when it has so many.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 
 class Merges:
@@ -130,9 +132,9 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", pattern: str = S
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges, pieces_of = _merges(ranks), regex.compile(pattern).findall
         for batch in batches:
-            for start in range(0, len(batch), 4000):
-                part = batch.slice(start, 4000)
-                texts = [pieces_of(t) for t in pc.fill_null(part[text], "").to_pylist()]
+            for start, run in slices(batch[text]):
+                part = batch.slice(start, len(run))
+                texts = [pieces_of(t) for t in pc.fill_null(run, "").to_pylist()]
                 known = merges.encoded(set(chain.from_iterable(texts)))
                 rows = [[known[piece] for piece in pieces] for pieces in texts]
                 columns = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from ridelake.llm.links import saved
 
@@ -14,16 +14,17 @@ STEPS = 12
 _SIGNS = "!%&*$#|"
 
 
-def _measures(text: Column) -> tuple[Column, Column]:
-    """Number of words, and the cell of: signs per word, share of different words, word length."""
-    text = F.coalesce(text, F.lit(""))
-    words = F.filter(F.split(text, r"[ \t-\r]+"), lambda w: w != "")
-    n = F.size(words)
-    signs = sum((F.length(text) - F.length(F.replace(text, F.lit(sign), F.lit(""))) for sign in _SIGNS), F.lit(0))
-    scaled = [F.lit(4) * signs / n, F.lit(STEPS) * F.size(F.array_distinct(words)) / n, F.length(text) / n - 2]
-    step = lambda x: F.when(n == 0, 0).otherwise(F.least(F.greatest(F.floor(x), F.lit(0)), F.lit(STEPS - 1)))
-    cell = sum((step(x) * STEPS**i for i, x in enumerate(scaled)), F.lit(0))
-    return n.cast("bigint"), cell.cast("int")
+def _measured(docs: DataFrame, text: str) -> DataFrame:
+    """Add the number of words, and the cell of signs per word, share of different words and word
+    length. Each part is a column of its own, so that no text is split twice."""
+    signs = sum((F.length("mixing text") - F.length(F.replace("mixing text", F.lit(sign), F.lit(""))) for sign in _SIGNS), F.lit(0))
+    step = lambda x: F.least(F.greatest(F.floor(x), F.lit(0)), F.lit(STEPS - 1))
+    n, scaled = F.col("n_tokens"), [4 * F.col("mixing signs") / F.col("n_tokens"), STEPS * F.col("mixing kinds") / F.col("n_tokens"), F.col("mixing chars") / F.col("n_tokens") - 2]
+    cell = F.when(n == 0, 0).otherwise(sum((step(x) * STEPS**i for i, x in enumerate(scaled)), F.lit(0))).cast("int")
+    docs = docs.withColumn("mixing text", F.btrim(F.coalesce(F.col(f"`{text}`"), F.lit("")), F.lit(" \t\n\x0b\f\r")))
+    docs = docs.withColumns({"mixing words": F.split("mixing text", r"[ \t-\r]+"), "mixing signs": signs, "mixing chars": F.length("mixing text")})
+    docs = docs.withColumns({"n_tokens": F.when(F.col("mixing chars") == 0, 0).otherwise(F.size("mixing words")).cast("bigint"), "mixing kinds": F.size(F.array_distinct("mixing words"))})
+    return docs.withColumn("mixing cell", cell).drop("mixing text", "mixing words", "mixing signs", "mixing chars", "mixing kinds")
 
 
 def _posteriors(measured: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
@@ -58,8 +59,7 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
     added = ["n_tokens", "domain_chances", "rate", "copies"]
     docs = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() not in added])
     domains = list(targets)
-    n_tokens, cell = _measures(F.col(f"`{text}`"))
-    measured = saved(docs.select(F.col(f"`{id}`").alias("id"), n_tokens.alias("n_tokens"), cell.alias("cell")))
+    measured = saved(_measured(docs, text).select(F.col(f"`{id}`").alias("id"), "n_tokens", F.col("mixing cell").alias("cell")))
     labels = labels.select(F.col(f"`{id}`").alias("id"), "domain").where(F.col("domain").isin(domains))
     cells = saved(_posteriors(measured, labels, domains))
     chance = [F.col("chances")[i] for i in range(len(domains))]
@@ -70,8 +70,8 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
         slope = sum((c * e for c, e in zip(chance, off, strict=True)), F.lit(0.0))
         rate = F.least(F.greatest(rate * (1 - pull) + pull - slope, F.lit(0.0)), F.lit(float(most)))
     # There is one row for each cell, STEPS ** 3 at most.
-    rates = saved(cells.select(F.col("cell").alias("mixing_cell"), F.col("chances").alias("domain_chances"), rate.alias("rate")))
+    rates = saved(cells.select(F.col("cell").alias("mixing cell"), F.col("chances").alias("domain_chances"), rate.alias("rate")))
     part = F.pmod(F.xxhash64(F.col(f"`{id}`"), F.col(f"`{text}`")), F.lit(2**20)) / 2**20
-    rated = docs.withColumns({"n_tokens": n_tokens, "mixing_cell_": cell}).join(F.broadcast(rates), F.col("mixing_cell_") == F.col("mixing_cell"))
+    rated = _measured(docs, text).join(F.broadcast(rates), "mixing cell")
     rated = rated.withColumn("rate", F.when(F.col("n_tokens") == 0, 1.0).otherwise(F.col("rate")))
-    return rated.withColumn("copies", F.floor(F.col("rate") + part).cast("int")).drop("mixing_cell", "mixing_cell_").select(*docs.columns, *added)
+    return rated.withColumn("copies", F.floor(F.col("rate") + part).cast("int")).select(*docs.columns, *added)

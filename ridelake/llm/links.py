@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, which all executors reach. Only a session that names none
-    gets one, beside its tables."""
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
-    return context.getCheckpointDir()
+from ridelake.plans.workspace import shared_folder
 
 
 def saved(df: DataFrame) -> DataFrame:
     """The rows as stored in the shared folder, from where a lost executor's work goes on."""
-    shared_folder(df.sparkSession)
+    shared_folder(df.sparkSession)  # sets one if the session names none
     return df.checkpoint()
 
 
