@@ -21,7 +21,10 @@ from ridelake.llm.words import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces that a worker remembers; it starts anew when it has so many.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+
+#: Bytes of text that are encoded together.
+RUN_BYTES = 4_000_000
 
 
 class Merges:
@@ -31,12 +34,12 @@ class Merges:
         self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {rank: token for token, rank in self.ids.items()}
         self.of_byte = np.array([self.ids[bytes([i])] for i in range(256)])
-        halves = [(self.ids[t[:i]], self.ids[t[i:]], rank) for t, rank in self.ids.items() for i in range(1, len(t)) if t[:i] in self.ids and t[i:] in self.ids]
-        left, right, merged = np.array([*halves, (2**31 - 1, 0, -1)]).T
+        halves = ((self.ids[t[:i]], self.ids[t[i:]], rank) for t, rank in self.ids.items() for i in range(1, len(t)) if t[:i] in self.ids and t[i:] in self.ids)
+        left, right, merged = np.fromiter(chain(chain.from_iterable(halves), (2**31 - 1, 0, -1)), np.int64).reshape(-1, 3).T
         order = np.argsort(left << 32 | right)
         self.pairs, self.results = (left << 32 | right)[order], merged[order]
         #: Tokens that can merge on into one of an earlier rank.
-        self.giving_way = {max(a, b) for a, b, rank in halves if rank < max(a, b)}
+        self.giving_way = set(np.maximum(left, right)[(merged >= 0) & (merged < np.maximum(left, right))].tolist())
         self.known: dict[str, tuple[str, int, str]] = {}
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -132,7 +135,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", pattern: str = S
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges, pieces_of = _merges(ranks), regex.compile(pattern).findall
         for batch in batches:
-            for start, run in slices(batch[text]):
+            for start, run in slices(batch[text], size=RUN_BYTES):
                 part = batch.slice(start, len(run))
                 texts = [pieces_of(t) for t in pc.fill_null(run, "").to_pylist()]
                 known = merges.encoded(set(chain.from_iterable(texts)))

@@ -21,7 +21,7 @@ _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xC2B2AE3D27D4EB4F
 
 #: Bytes of text that are hashed together; a longer text is hashed alone.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 _powers: dict[int, np.ndarray] = {}
 
@@ -115,8 +115,8 @@ class Words:
         return pa.LargeStringArray.from_buffers(len(size), buffers[1], buffers[2]).cast(pa.string())
 
 
-def slices(texts: pa.Array | pa.ChunkedArray, most: int = 2**31) -> Iterator[tuple[int, pa.Array]]:
-    """Cut a column of texts into runs of about SLICE_BYTES and at most `most` texts; yields each
+def slices(texts: pa.Array | pa.ChunkedArray, most: int = 2**31, size: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Cut a column of texts into runs of about `size` bytes and at most `most` texts; yields each
     run's first row."""
     row = 0
     for chunk in texts.chunks if isinstance(texts, pa.ChunkedArray) else [texts]:
@@ -124,7 +124,7 @@ def slices(texts: pa.Array | pa.ChunkedArray, most: int = 2**31) -> Iterator[tup
         at = 0
         while at < len(chunk):
             before = ends[at - 1] if at else 0
-            to = max(at + 1, min(at + most, int(np.searchsorted(ends, before + SLICE_BYTES, "right"))))
+            to = max(at + 1, min(at + most, int(np.searchsorted(ends, before + size, "right"))))
             yield row + at, chunk.slice(at, to - at)
             at = to
         row += len(chunk)
