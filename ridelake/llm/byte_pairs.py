@@ -21,10 +21,10 @@ from ridelake.llm.words import slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encoded pieces that a worker remembers; it starts anew when it has so many.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 
 #: Bytes of text that are encoded together.
-RUN_BYTES = 4_000_000
+RUN_BYTES = 2_000_000
 
 
 class Merges:
@@ -146,6 +146,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", pattern: str = S
                     pa.array(["".join([x[2] for x in row]) for row in rows], pa.string()),
                 ]
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *added])
+                pa.default_memory_pool().release_unused()
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "n_tokens bigint, tokens string, decoded string"])
     return docs.mapInArrow(encoded, schema)

@@ -23,17 +23,12 @@ _WORD_BASE = 0xC2B2AE3D27D4EB4F
 #: Bytes of text that are hashed together; a longer text is hashed alone.
 SLICE_BYTES = 2_000_000
 
-_powers: dict[int, np.ndarray] = {}
-
 
 def powers(base: int, n: int) -> np.ndarray:
     """base ** 0 ... base ** (n - 1) modulo 2 ** 64."""
-    known = _powers.get(base)
-    if known is None or len(known) < n:
-        known = np.full(max(n, 1024), base, np.uint64)
-        known[0] = 1
-        _powers[base] = known = np.cumprod(known, dtype=np.uint64)
-    return known[:n]
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64, out=out)
 
 
 def mixed(keys: np.ndarray) -> np.ndarray:
