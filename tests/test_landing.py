@@ -9,10 +9,11 @@ from ridelake.model import DEFAULT_SPECS, FHV, FHVHV, GREEN, YELLOW, Period
 from ridelake.operators.cleaning import validate_sources
 from ridelake.operators.quality import rejected_rows
 from ridelake.functions.timestamps import nanos_to_timestamp
-from ridelake.plans import monthly
+from ridelake.plans import lake_queries, monthly
 from ridelake.sources import inventory
 from ridelake.sources.delivery import FileDelivery, OverlayDelivery, TableDelivery
 from ridelake.sources.lake import PROCESSED_TABLE, Lake
+from tests.sql_check import assert_matches
 
 
 def link_tables(tables: str, folder: str, without: str) -> str:
@@ -86,3 +87,7 @@ def test_unusable_types_are_reported_and_text_is_quarantined(spark):
     typed = text.select(F.lit(None).cast("timestamp_ntz").alias("lpep_pickup_datetime"), F.lit(None).cast("timestamp_ntz").alias("lpep_dropoff_datetime"))
     rows = rejected_rows([(FHV, text), (GREEN, typed)], Period.month("2024-01")).collect()
     assert {(r.type, r.pickup_datetime, r.reason) for r in rows} == {("fhv", None, "null_pickup"), ("green", None, "null_pickup")}
+
+
+def test_dashboard_figures_come_from_the_processed_table(spark, tables_small):
+    assert_matches(lake_queries.dashboard_kpis(spark, tables_small), tables_small, lake_queries.DASHBOARD_KPIS_SQL)
