@@ -33,9 +33,10 @@ def _posteriors(measured: DataFrame, labels: DataFrame, domains: list[str]) -> D
     seen = measured.join(labels, "id").groupBy("domain", "cell").agg(F.count("*").alias("n"))
     seen = seen.select("domain", "n", F.posexplode(steps).alias("feature", "step")).groupBy("domain", "feature", "step").agg(F.sum("n").alias("n"))
     per_domain = seen.where("feature = 0").groupBy("domain").agg(F.sum("n").alias("total"))
-    all_ = measured.sparkSession.createDataFrame([(d,) for d in domains], "domain string").join(F.broadcast(per_domain), "domain", "left").withColumn("total", F.coalesce("total", F.lit(0)))
     cells = measured.groupBy("cell").agg(F.sum("n_tokens").alias("tokens"))
-    one = cells.select("cell", "tokens", F.posexplode(steps).alias("feature", "step")).join(F.broadcast(all_))
+    each = cells.select("cell", "tokens", steps.alias("steps"), F.explode(F.array(*[F.lit(d) for d in domains])).alias("domain"))
+    each = each.join(F.broadcast(per_domain), "domain", "left").withColumn("total", F.coalesce("total", F.lit(0)))
+    one = each.select("cell", "tokens", "domain", "total", F.posexplode("steps").alias("feature", "step"))
     fit = one.join(F.broadcast(seen), ["domain", "feature", "step"], "left").groupBy("cell", "tokens", "domain").agg((F.sum(F.log((F.coalesce("n", F.lit(0)) + 0.5) / (F.col("total") + 0.5 * STEPS))) + F.log(F.min("total") + 1)).alias("fit"))
     chances = fit.groupBy("cell", "tokens").agg(F.map_from_entries(F.collect_list(F.struct("domain", "fit"))).alias("fit"))
     share = lambda d: F.lit(1.0) / sum((F.exp(F.least(F.col("fit")[o] - F.col("fit")[d], F.lit(300.0))) for o in domains), F.lit(0.0))
