@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.model import DEFAULT_SPECS
-from ridelake.operators import quality, reports
+from ridelake.operators import quality, reports, travel
 from ridelake.plans.trip_sql import JUDGED_TRIPS_SQL, TRIP_COLUMNS_SQL
 from ridelake.sources.delivery import TableDelivery
 
@@ -174,3 +174,43 @@ FROM trip_columns GROUP BY lower(column_name)
 def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The services' schemas compared column by column, ignoring name case."""
     return quality.schema_drift_report(spark, _delivered_sources(spark, tables_dir))
+
+
+ZONE_TRAVEL_TIMES_SQL = """
+WITH rides AS (
+    SELECT PULocationID AS a, DOLocationID AS b, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff, file_month FROM yellow_trips
+    UNION ALL SELECT PULocationID, DOLocationID, lpep_pickup_datetime, lpep_dropoff_datetime, file_month FROM green_trips
+    UNION ALL SELECT PUlocationID, DOlocationID, pickup_datetime, dropOff_datetime, file_month FROM fhv_trips
+    UNION ALL SELECT PULocationID, DOLocationID, pickup_datetime, dropoff_datetime, file_month FROM fhvhv_trips
+)
+SELECT CAST(a AS INTEGER) AS pickup_zone, CAST(b AS INTEGER) AS dropoff_zone, count(*) AS rides,
+       median(date_diff('microsecond', pickup, dropoff)) / 60000000 AS median_minutes
+FROM rides
+WHERE strftime(pickup, '%Y-%m') = file_month AND dropoff >= pickup
+  AND a BETWEEN 1 AND 265 AND b BETWEEN 1 AND 265 AND a = floor(a) AND b = floor(b)
+GROUP BY ALL
+"""
+
+
+def zone_travel_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept rides between each pair of zones, with their median travel time in minutes."""
+    return travel.zone_travel_times(_delivered_sources(spark, tables_dir))
+
+
+DAILY_PEAK_RIDES_SQL = JUDGED_TRIPS_SQL + """
+, rides AS (SELECT type, pickup, dropoff FROM judged WHERE kept)
+, starts AS (
+    SELECT DISTINCT type, pickup AS moment FROM rides
+    UNION SELECT type, date_trunc('day', pickup) FROM rides
+), levels AS (
+    SELECT s.type, s.moment, (SELECT count(*) FROM rides r WHERE r.type = s.type AND r.pickup <= s.moment AND r.dropoff > s.moment) AS rides
+    FROM starts s
+)
+SELECT CAST(moment AS DATE) AS pickup_date, type, max(rides) AS peak_rides, arg_min(moment, (-rides, moment)) AS peak_at
+FROM levels GROUP BY ALL
+"""
+
+
+def daily_peak_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most rides of each service under way at once on each day, and since when."""
+    return travel.daily_peak_rides(_delivered_sources(spark, tables_dir))

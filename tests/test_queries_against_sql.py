@@ -37,6 +37,8 @@ REPORTS = [
     (hq.duplicate_rows_audit, hq.DUPLICATE_ROWS_AUDIT_SQL),
     (hq.null_profile, hq.NULL_PROFILE_SQL),
     (hq.schema_drift_report, hq.SCHEMA_DRIFT_REPORT_SQL),
+    (hq.zone_travel_times, hq.ZONE_TRAVEL_TIMES_SQL),
+    (hq.daily_peak_rides, hq.DAILY_PEAK_RIDES_SQL),
     (lq.profile_schemas, lq.PROFILE_SCHEMAS_SQL),
     (lq.validate_sources, lq.VALIDATE_SOURCES_SQL),
 ]
