@@ -65,7 +65,9 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
     cells = saved(_posteriors(measured, labels, domains))
     chance = [F.col("chances")[i] for i in range(len(domains))]
     rate, total = F.lit(1.0), cells.agg(F.sum("tokens")).first()[0] or 1
-    for _ in range(passes):
+    for i in range(passes):
+        if i % 5 == 4:  # a deeper expression costs more to compile than the few cells to store
+            cells, rate = saved(cells.select("cell", "tokens", "chances", rate.alias("rate"))), F.col("rate")
         held = cells.select("tokens", "chances", rate.alias("rate")).agg(*[F.sum(F.col("tokens") * F.col("rate") * c) for c in chance]).first()
         off = [(x or 0) / total - targets[d] for x, d in zip(held, domains, strict=True)]
         slope = sum((c * e for c, e in zip(chance, off, strict=True)), F.lit(0.0))
