@@ -65,25 +65,33 @@ class Network:
                 out[own] += _log_softmax(states[own] @ self.inner[k] + self.inner_bias[k])[np.arange(len(own)), inner[own]]
         return out
 
-    def slopes(self, words: np.ndarray, goes_on: np.ndarray, classes: np.ndarray, inner: np.ndarray, state: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Slopes of the mean loss over one window, by truncated backpropagation; the last state."""
+    @property
+    def values(self) -> list[np.ndarray]:
+        return [self.given, self.gates, self.gate_bias, self.classes, self.class_bias, self.inner, self.inner_bias]
+
+    def slopes(self, words: np.ndarray, goes_on: np.ndarray, classes: np.ndarray, inner: np.ndarray, state: np.ndarray, counts: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+        """Slopes of the mean loss over one window, by truncated backpropagation; the last state.
+        Words where `counts` is 0 have no part in the loss."""
         trace: list = []
         states = self.read(words, state, goes_on, trace)
         flat, classes, inner = states.reshape(-1, STATES), classes.reshape(-1), inner.reshape(-1)
-        n = len(flat)
+        counts = np.ones((len(flat), 1), np.float32) if counts is None else counts.reshape(-1, 1)
         error = np.exp(_log_softmax(flat @ self.classes + self.class_bias))
-        error[np.arange(n), classes] -= 1
+        error[np.arange(len(flat)), classes] -= 1
+        error *= counts
         back = error @ self.classes.T
         to_inner, to_inner_bias = np.zeros_like(self.inner), np.zeros_like(self.inner_bias)
-        own = np.flatnonzero(classes < len(self.inner))
-        weights = self.inner[classes[own]]
-        inside = np.exp(_log_softmax(np.einsum("ns,nsi->ni", flat[own], weights) + self.inner_bias[classes[own]]))
-        inside[np.arange(len(own)), inner[own]] -= 1
-        back[own] += np.einsum("ni,nsi->ns", inside, weights)
-        np.add.at(to_inner, classes[own], flat[own][:, :, None] * inside[:, None, :])
-        np.add.at(to_inner_bias, classes[own], inside)
+        order = np.argsort(classes, kind="stable")
+        bounds = np.searchsorted(classes[order], np.arange(len(self.inner) + 1))
+        for k in range(len(self.inner)):
+            if len(own := order[bounds[k] : bounds[k + 1]]):
+                inside = np.exp(_log_softmax(flat[own] @ self.inner[k] + self.inner_bias[k]))
+                inside[np.arange(len(own)), inner[own]] -= 1
+                inside *= counts[own]
+                back[own] += inside @ self.inner[k].T
+                to_inner[k], to_inner_bias[k] = flat[own].T @ inside, inside.sum(0)
         to_given, to_gates, to_gate_bias = np.zeros_like(self.given), np.zeros_like(self.gates), np.zeros_like(self.gate_bias)
-        back, later = back.reshape(states.shape), np.zeros_like(state)
+        back, later, to_words = back.reshape(states.shape), np.zeros_like(state), np.empty((*words.shape, 3 * STATES), np.float32)
         for t in range(len(words) - 1, -1, -1):
             before, keep, reset, new, own_new = trace[t]
             later = later + back[t]
@@ -91,27 +99,29 @@ class Network:
             to_keep = later * (before - new) * keep * (1 - keep)
             to_reset = to_new * own_new * reset * (1 - reset)
             gates = np.concatenate([to_keep, to_reset, to_new * reset], 1)
-            np.add.at(to_given, words[t], np.concatenate([to_keep, to_reset, to_new], 1))
+            to_words[t] = np.concatenate([to_keep, to_reset, to_new], 1)
             to_gates += before.T @ gates
             to_gate_bias += gates.sum(0)
             later = (later * keep + gates @ self.gates.T) * goes_on[t][:, None]
+        order = np.argsort(words, axis=None, kind="stable")
+        found, starts = np.unique(words.reshape(-1)[order], return_index=True)
+        to_given[found] = np.add.reduceat(to_words.reshape(-1, 3 * STATES)[order], starts)
         slopes = [to_given, to_gates, to_gate_bias, flat.T @ error, error.sum(0), to_inner, to_inner_bias]
-        return [s / n for s in slopes], states[-1]
-
-    def train(self, words: np.ndarray, classes: np.ndarray, inner: np.ndarray, begins: np.ndarray, streams: int = 64, window: int = 24, passes: int = 3) -> None:
-        """Fit to one long row of words: what is read, what comes next, and where texts begin."""
-        steps = len(words) // streams // window * window
-        cut = lambda x: x[: steps * streams].reshape(streams, steps).T
-        words, classes, inner, goes_on = cut(words), cut(classes), cut(inner), 1 - cut(begins).astype(np.float32)
-        values = [self.given, self.gates, self.gate_bias, self.classes, self.class_bias, self.inner, self.inner_bias]
-        speed, size, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
-        total = max(1, passes * steps // window)
-        for _ in range(passes):
-            state = np.zeros((streams, STATES), np.float32)
-            for t in range(0, steps, window):
-                part, step = slice(t, t + window), step + 1
-                slopes, state = self.slopes(words[part], goes_on[part], classes[part], inner[part], state)
-                for v, slope, a, b in zip(values, slopes, speed, size, strict=True):
-                    a += 0.1 * (slope - a)
-                    b += 0.01 * (slope * slope - b)
-                    v -= 0.01 * (1 - 0.9 * step / total) * a / (1 - 0.9**step) / (np.sqrt(b / (1 - 0.99**step)) + 1e-6)
+        return [s / max(counts.sum(), 1) for s in slopes], states[-1]
+
+    def train(self, words: np.ndarray, classes: np.ndarray, inner: np.ndarray, begins: np.ndarray, done: float, until: float, streams: int = 64, window: int = 24) -> None:
+        """Fit to one long row of words: what is read, what comes next, and where texts begin. This
+        is the part of the whole training from `done` to `until`, in which steps get smaller."""
+        steps = -(-len(words) // streams)
+        cut = lambda x: np.pad(x, (0, steps * streams - len(x))).reshape(streams, steps).T
+        words, classes, inner, goes_on, counts = cut(words), cut(classes), cut(inner), 1 - cut(begins).astype(np.float32), cut(np.ones(len(words), np.float32))
+        speed, size = [np.zeros_like(v) for v in self.values], [np.zeros_like(v) for v in self.values]
+        state = np.zeros((streams, STATES), np.float32)
+        for step, t in enumerate(range(0, steps, window), 1):
+            part = slice(t, t + window)
+            slopes, state = self.slopes(words[part], goes_on[part], classes[part], inner[part], state, counts[part])
+            rate = 0.01 * (1 - 0.9 * (done + (until - done) * min(t + window, steps) / steps))
+            for v, slope, a, b in zip(self.values, slopes, speed, size, strict=True):
+                a += 0.1 * (slope - a)
+                b += 0.01 * (slope * slope - b)
+                v -= rate * a / (1 - 0.9**step) / (np.sqrt(b / (1 - 0.99**step)) + 1e-6)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
@@ -15,9 +17,15 @@ from ridelake.llm.words import Words, slices
 FREQUENT = 1024
 OTHER_CLASSES = 64
 
-#: Texts that the network's weights are fitted on, at most, and the longest of them in characters.
-#: Word counts, and with them the chance of each word in its class, come from all training texts.
-FITTED_TEXTS, FITTED_CHARS = 1000, 20_000
+#: The network is fitted to all training texts, this often. In each pass every task fits it to about
+#: so many words; then the weights of all tasks are averaged.
+PASSES, TASK_WORDS = 3, 1_000_000
+
+#: Longer texts are dealt to the tasks in pieces of so many words.
+_PIECE = 10_000
+
+#: Weights are added up as whole numbers of this part, so that their order does not matter.
+_UNIT = 2.0**-24
 
 _END = np.uint64(2**64 - OTHER_CLASSES)
 _WINDOW = 64
@@ -98,11 +106,20 @@ class Model:
         chance = np.where(counts > 0, (1 - new) * counts / np.maximum(self.total[kind], 1), new)
         return np.where(classes < self.own, 0, np.log(np.maximum(chance, 1e-300)))
 
-    def fit(self, keys: np.ndarray, lengths: np.ndarray) -> None:
-        words, classes, inner = self.read(keys)
-        begins = np.zeros(len(keys), bool)
-        begins[np.cumsum(lengths) - lengths] = True
-        self.network.train(np.concatenate([words[-1:], words[:-1]]), classes, inner, begins)
+    def pieces(self, texts: pa.Array) -> list[bytes]:
+        """What the network reads of each text, in pieces; each begins with the word before it."""
+        keys, lengths = _tokens(texts)
+        words = self.read(np.concatenate([[_END], keys]))[0].astype("<u2")
+        ends = np.cumsum(lengths)
+        return [words[at : min(at + _PIECE, end) + 1].tobytes() for start, end in zip(ends - lengths, ends, strict=True) for at in range(start, end, _PIECE)]
+
+    def fit(self, pieces: list[bytes], done: float, until: float) -> None:
+        rows = [np.frombuffer(piece, "<u2").astype(np.int64) for piece in pieces]
+        after = np.concatenate([row[1:] for row in rows])
+        known, begins = after < len(self.frequent), np.zeros(len(after), bool)
+        begins[np.cumsum([0, *(len(row) - 1 for row in rows[:-1])])] = True
+        classes = np.where(known, after // INNER, self.own + after - len(self.frequent))
+        self.network.train(np.concatenate([row[:-1] for row in rows]), classes, np.where(known, after % INNER, 0), begins, done, until)
 
     def score(self, keys: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Log10 of each text's chance; the state passes from window to window until the text ends."""
@@ -125,7 +142,31 @@ class Model:
         return np.add.reduceat(chance, starts) / np.log(10) if len(lengths) else np.zeros(0)
 
 
-def score_documents(docs: DataFrame, trains: Column, text: str = "text", fitted_texts: int = FITTED_TEXTS) -> DataFrame:
+def _fit(model: Model, texts: DataFrame, tasks: int) -> None:
+    """Fit the network to all of `texts`, a column of strings, in so many tasks at a time."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, run in slices(batch[0]):
+                yield pa.RecordBatch.from_pydict({"words": pa.array(model.pieces(run), pa.binary())})
+
+    pieces = saved(texts.mapInArrow(cut, "words binary").repartition(tasks).sortWithinPartitions(F.xxhash64("words"), "words"))
+    for i in range(PASSES):
+
+        def fitted(batches: Iterator[pa.RecordBatch], i: int = i) -> Iterator[pa.RecordBatch]:
+            if own := [piece for batch in batches for piece in batch["words"].to_pylist()]:
+                model.fit(own, i / PASSES, (i + 1) / PASSES)
+                values = np.concatenate([v.reshape(-1) for v in model.network.values]).astype(float)
+                yield pa.RecordBatch.from_pydict({"at": np.arange(len(values), dtype=np.int32), "value": np.rint(values / _UNIT).astype(np.int64)})
+
+        sums = pieces.mapInArrow(fitted, "at int, value bigint").groupBy("at").agg((F.sum("value") / F.count("*")).alias("value")).toArrow().sort_by("at")
+        means, at = sums["value"].to_numpy() * _UNIT, 0
+        for v in model.network.values if len(means) else []:
+            v[...] = means[at : at + v.size].reshape(v.shape)
+            at += v.size
+
+
+def score_documents(docs: DataFrame, trains: Column, text: str = "text", task_words: int = TASK_WORDS) -> DataFrame:
     """Add to each row the log10 chance of its whole text under a model of the rows where `trains`.
 
     Tokens are words in lower case (A-Z) and one end per text; a null text is an empty one. Adds
@@ -155,11 +196,9 @@ def score_documents(docs: DataFrame, trains: Column, text: str = "text", fitted_
         sums[row.i] = row.n
     most = replies.where("block = -1").selectExpr("inline(most)").orderBy(F.desc("n"), "key").limit(FREQUENT).collect()
     model = Model(np.array([r.key for r in most], np.int64).view(np.uint64), np.array([r.n for r in most], np.int64), sums)
-    sample = docs.where(F.col(f"`{trained}`") & (F.length(f"`{text}`") <= FITTED_CHARS)).select(F.col(f"`{text}`").alias("text"))
-    chosen = sample.orderBy(F.xxhash64("text"), "text").limit(fitted_texts).collect()
-    if chosen:
-        model.fit(*_tokens(pa.array([r.text for r in chosen], pa.string())))
     total, known = int(sums[:OTHER_CLASSES].sum()), int(sums[OTHER_CLASSES : 2 * OTHER_CLASSES].sum())
+    if total:
+        _fit(model, docs.where(F.col(f"`{trained}`")).select(F.col(f"`{text}`").alias("text")), -(-total // task_words))
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         keys, lengths = _tokens(table[text])

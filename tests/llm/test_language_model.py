@@ -48,6 +48,18 @@ def test_scores(spark):
     assert sum(rows[i].score > rows[j].score for j, i in shuffled.items()) > 85
 
 
+def test_long_texts_and_texts_beside_many_copies_are_learned_from(spark):
+    texts = [t for t in made_up_texts(700) if t]
+    long = [" ".join(texts[i : i + 150]) for i in range(0, 600, 150)]
+    assert min(map(len, long)) > 20_000
+    held = [(t, " ".join(random.Random(i).sample(t.split(), len(t.split())))) for i, t in enumerate(texts[600:])]
+    for train, task_words in ((long, 1_000_000), (texts[:600] + ["W1"] * 3000, 20_000)):
+        rows = [(i, t, True) for i, t in enumerate(train)] + [(-1 - i, t, False) for i, t in enumerate(t for pair in held for t in pair)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, trains boolean")
+        score = {r.doc_id: r.score for r in score_documents(docs, F.col("trains"), task_words=task_words).where("doc_id < 0").collect()}
+        assert sum(score[-1 - 2 * i] > score[-2 - 2 * i] for i in range(len(held))) > 0.75 * len(held)
+
+
 def test_no_training_texts_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, None)], "doc_id long, text string")
     assert {(r.n_tokens, r.n_known, r.train_tokens) for r in score_documents(docs, F.lit(None).cast("boolean")).collect()} == {(3, 0, 0), (1, 0, 0)}
