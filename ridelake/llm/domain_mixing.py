@@ -3,51 +3,63 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from math import log
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from ridelake.llm.links import saved
 
-#: Steps of a feature's scale; documents with the same steps in all three have the same posteriors.
-STEPS = 12
-
-_SIGNS = "!%&*$#|"
-
-
-def _measured(docs: DataFrame, text: str) -> DataFrame:
-    """Add the number of words, and the cell of signs per word, share of different words and word
-    length. Each part is a column of its own, so that no text is split twice."""
-    signs = sum((F.length("mixing text") - F.length(F.replace("mixing text", F.lit(sign), F.lit(""))) for sign in _SIGNS), F.lit(0))
-    step = lambda x: F.least(F.greatest(F.floor(x), F.lit(0)), F.lit(STEPS - 1))
-    n, scaled = F.col("n_tokens"), [4 * F.col("mixing signs") / F.col("n_tokens"), STEPS * F.col("mixing kinds") / F.col("n_tokens"), F.col("mixing chars") / F.col("n_tokens") - 2]
-    cell = F.when(n == 0, 0).otherwise(sum((step(x) * STEPS**i for i, x in enumerate(scaled)), F.lit(0))).cast("int")
-    docs = docs.withColumn("mixing text", F.btrim(F.coalesce(F.col(f"`{text}`"), F.lit("")), F.lit(" \t\n\x0b\f\r")))
-    docs = docs.withColumns({"mixing words": F.split("mixing text", r"[ \t-\r]+"), "mixing signs": signs, "mixing chars": F.length("mixing text")})
-    docs = docs.withColumns({"n_tokens": F.when(F.col("mixing chars") == 0, 0).otherwise(F.size("mixing words")).cast("bigint"), "mixing kinds": F.size(F.array_distinct("mixing words"))})
-    return docs.withColumn("mixing cell", cell).drop("mixing text", "mixing words", "mixing signs", "mixing chars", "mixing kinds")
-
-
-def _posteriors(measured: DataFrame, labels: DataFrame, domains: list[str]) -> DataFrame:
-    """Naive Bayes over the three features, for each cell that occurs: `tokens` and `chances`."""
-    steps = F.array(*[(F.col("cell") / STEPS**i).cast("int") % STEPS for i in range(3)])
-    seen = measured.join(labels, "id").groupBy("domain", "cell").agg(F.count("*").alias("n"))
-    seen = seen.select("domain", "n", F.posexplode(steps).alias("feature", "step")).groupBy("domain", "feature", "step").agg(F.sum("n").alias("n"))
-    per_domain = seen.where("feature = 0").groupBy("domain").agg(F.sum("n").alias("total"))
-    cells = measured.groupBy("cell").agg(F.sum("n_tokens").alias("tokens"))
-    each = cells.select("cell", "tokens", steps.alias("steps"), F.explode(F.array(*[F.lit(d) for d in domains])).alias("domain"))
-    each = each.join(F.broadcast(per_domain), "domain", "left").withColumn("total", F.coalesce("total", F.lit(0)))
-    one = each.select("cell", "tokens", "domain", "total", F.posexplode("steps").alias("feature", "step"))
-    fit = one.join(F.broadcast(seen), ["domain", "feature", "step"], "left").groupBy("cell", "tokens", "domain").agg((F.sum(F.log((F.coalesce("n", F.lit(0)) + 0.5) / (F.col("total") + 0.5 * STEPS))) + F.log(F.min("total") + 1)).alias("fit"))
-    chances = fit.groupBy("cell", "tokens").agg(F.map_from_entries(F.collect_list(F.struct("domain", "fit"))).alias("fit"))
-    share = lambda d: F.lit(1.0) / sum((F.exp(F.least(F.col("fit")[o] - F.col("fit")[d], F.lit(300.0))) for o in domains), F.lit(0.0))
-    return chances.select("cell", "tokens", F.array(*[share(d) for d in domains]).alias("chances"))
+#: Words are told apart by a hash of so many values. One more stands for a word that repeats the one before.
+FEATURES = 2**16
+
+
+def _words(docs: DataFrame, text: str) -> DataFrame:
+    """Add the feature of each word, and the number of words. Each part is a column of its own, so
+    that no text is split twice."""
+    trimmed = F.btrim(F.coalesce(F.col(f"`{text}`"), F.lit("")), F.lit(" \t\n\x0b\f\r"))
+    docs = docs.withColumn("mixing words", F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, r"[ \t-\r]+")))
+    feature = lambda w, i: F.when(F.get("mixing words", i - 1) == w, FEATURES).otherwise(F.hash(w).bitwiseAND(FEATURES - 1))
+    docs = docs.withColumn("mixing features", F.transform("mixing words", feature)).drop("mixing words")
+    return docs.withColumn("n_tokens", F.size("mixing features").cast("bigint"))
+
+
+def _evidence(known: DataFrame, domains: list[str]) -> tuple[list[float], list[list[float]]]:
+    """For each domain, the log of its labelled documents, and how much each feature speaks for it:
+    the log of its count there over the count expected from all domains. One is added to both, so
+    that a word which no labelled text has speaks for none, however many of them a text holds."""
+    # One more feature counts the documents, so there are at most FEATURES + 2 rows for each domain.
+    # A plain explode would have Spark split all texts once more, to leave out empty lists.
+    features = F.explode_outer(F.array_append("mixing features", F.lit(FEATURES + 1))).alias("feature")
+    seen = _words(known, "text").select("domain", features).groupBy("domain", "feature").agg(F.count("*").alias("n")).toArrow().to_pydict()
+    counts = {d: [0] * (FEATURES + 2) for d in domains}
+    for domain, feature, n in zip(seen["domain"], seen["feature"], seen["n"], strict=True):
+        counts[domain][feature] = n
+    before = [log(counts[d].pop() + 1) for d in domains]
+    sums = [sum(x) for x in zip(*counts.values(), strict=True)]
+    share = {d: sum(counts[d]) / max(sum(sums), 1) for d in domains}
+    return before, [[log((n + 1) / (x * share[d] + 1)) for n, x in zip(counts[d], sums, strict=True)] for d in domains]
+
+
+def _judged(docs: DataFrame, text: str, before: list[float], evidence: list[list[float]]) -> DataFrame:
+    """Add `n_tokens` and `domain_chances`, to three decimals, by naive Bayes over all words."""
+
+    def fit_of(start: float, weights: list[float]) -> Column:
+        # One text is a constant that Spark turns into an array once; an array of columns would be planned one by one.
+        table = F.split(F.lit(" ".join(f"{w:.4g}" for w in weights)), " ").cast("array<double>")
+        return F.aggregate("mixing features", F.lit(start), lambda total, feature: total + F.get(table, feature))
+
+    more = [[w - first for w, first in zip(own, evidence[0], strict=True)] for own in evidence[1:]]
+    fits = [F.lit(0.0), *(fit_of(own - before[0], weights) for own, weights in zip(before[1:], more, strict=True))]
+    share = lambda own: 1 / F.aggregate("mixing fits", F.lit(0.0), lambda total, other: total + F.exp(F.least(other - own, F.lit(300.0))))
+    docs = _words(docs, text).withColumn("mixing fits", F.array(*fits))
+    return docs.withColumn("domain_chances", F.transform("mixing fits", lambda own: F.round(share(own), 3))).drop("mixing features", "mixing fits")
 
 
 def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], id: str = "doc_id", text: str = "text", most: float = 4.0, passes: int = 40, pull: float = 0.01) -> DataFrame:
     """Add how often each document should be used for the domains to have the `targets` as shares.
 
-    `labels` has the id and `domain` of some documents; a classifier fitted on all of them gives
-    every document its posteriors. Rates from 0 to `most` are fitted by projected gradient steps:
+    `labels` has the id and `domain` of some documents; a classifier fitted on the words of all of
+    them gives every document its posteriors. Rates from 0 to `most` are fitted by projected gradient steps:
     least squares between the expected tokens of each domain and its share of all tokens, with a
     slight `pull` towards 1. Adds `n_tokens` (words), `domain_chances` (in the order of `targets`),
     `rate`, and `copies`: the rate rounded up or down by a hash of the document, so that totals
@@ -60,21 +72,22 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
     added = ["n_tokens", "domain_chances", "rate", "copies"]
     docs = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() not in added])
     domains = list(targets)
-    measured = saved(_measured(docs, text).select(F.col(f"`{id}`").alias("id"), "n_tokens", F.col("mixing cell").alias("cell")))
     labels = labels.select(F.col(f"`{id}`").alias("id"), "domain").where(F.col("domain").isin(domains))
-    cells = saved(_posteriors(measured, labels, domains))
-    chance = [F.col("chances")[i] for i in range(len(domains))]
-    rate, total = F.lit(1.0), cells.agg(F.sum("tokens")).first()[0] or 1
-    for i in range(passes):
-        if i % 5 == 4:  # a deeper expression costs more to compile than the few cells to store
-            cells, rate = saved(cells.select("cell", "tokens", "chances", rate.alias("rate"))), F.col("rate")
-        held = cells.select("tokens", "chances", rate.alias("rate")).agg(*[F.sum(F.col("tokens") * F.col("rate") * c) for c in chance]).first()
-        off = [(x or 0) / total - targets[d] for x, d in zip(held, domains, strict=True)]
-        slope = sum((c * e for c, e in zip(chance, off, strict=True)), F.lit(0.0))
-        rate = F.least(F.greatest(rate * (1 - pull) + pull - slope, F.lit(0.0)), F.lit(float(most)))
-    # There is one row for each cell, STEPS ** 3 at most.
-    rates = saved(cells.select(F.col("cell").alias("mixing cell"), F.col("chances").alias("domain_chances"), rate.alias("rate")))
+    known = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")).join(labels, "id")
+    judged = _judged(docs, text, *_evidence(known, domains))
+    cells = saved(judged.groupBy("domain_chances").agg(F.sum("n_tokens").alias("tokens")))
+    total, steps = cells.agg(F.sum("tokens")).first()[0] or 1, []
+
+    def rate() -> Column:
+        """The rate after all steps so far, each of which is how far the domains were off."""
+        slope = lambda off: sum((F.col("domain_chances")[i] * off[i] for i in range(len(domains))), F.lit(0.0))
+        step = lambda now, off: F.least(F.greatest(now * (1 - pull) + pull - slope(off), F.lit(0.0)), F.lit(float(most)))
+        return F.aggregate(F.array(*[F.array(*map(F.lit, off)) for off in steps]), F.lit(1.0), step) if steps else F.lit(1.0)
+
+    for _ in range(passes):
+        used = cells.select("tokens", "domain_chances", rate().alias("rate"))
+        held = used.agg(*[F.sum(F.col("tokens") * F.col("rate") * F.col("domain_chances")[i]) for i in range(len(domains))]).first()
+        steps.append([(x or 0) / total - targets[d] for x, d in zip(held, domains, strict=True)])
     part = F.pmod(F.xxhash64(F.col(f"`{id}`"), F.col(f"`{text}`")), F.lit(2**20)) / 2**20
-    rated = _measured(docs, text).join(F.broadcast(rates), "mixing cell")
-    rated = rated.withColumn("rate", F.when(F.col("n_tokens") == 0, 1.0).otherwise(F.col("rate")))
+    rated = judged.withColumn("rate", F.when(F.col("n_tokens") == 0, 1.0).otherwise(rate()))
     return rated.withColumn("copies", F.floor(F.col("rate") + part).cast("int")).select(*docs.columns, *added)

@@ -22,6 +22,18 @@ def test_expected_tokens_meet_the_targets(spark):
         assert most > 1 or got["prose"][1] == got["prose"][2] == 1.0
 
 
+def test_domains_that_differ_in_words_only_whatever_their_length(spark):
+    pick = random.Random(4)
+    text = lambda topic, n: " ".join(f"{topic}{pick.randrange(100, 400)}" if pick.random() < 0.3 else f"w{pick.randrange(100, 400)}" for _ in range(n))
+    rows = [(i, text("ab"[i % 2], 20_000 if i in (1000, 1001) else pick.randrange(30, 60)), "ab"[i % 2]) for i in range(1002)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    out = mix_domains(docs.drop("domain"), docs.where("doc_id < 300").select("doc_id", "domain"), {"a": 0.8, "b": 0.2}).join(docs.select("doc_id", "domain"), "doc_id")
+    assert out.where(F.col("domain_chances")[F.when(F.col("domain") == "a", 0).otherwise(1)] < 0.9).count() < 10
+    held = {r.domain: r.share for r in out.groupBy("domain").agg((F.sum(F.col("rate") * F.col("n_tokens")) / out.agg(F.sum("n_tokens")).first()[0]).alias("share")).collect()}
+    assert held["a"] == pytest.approx(0.8, abs=0.03) and held["b"] == pytest.approx(0.2, abs=0.03)
+    assert {r.domain_chances[r.doc_id % 2] for r in out.where("doc_id >= 1000").collect()} == {1.0}
+
+
 def test_nulls_no_labels_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, None), (1, "a b"), (None, " ")], "doc_id long, text string")
     none = spark.createDataFrame([(None, "x"), (1, None)], "doc_id long, domain string")
