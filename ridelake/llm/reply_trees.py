@@ -22,15 +22,29 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\" + _CONTROL, "$1")
 
 
+def _without_cycles(links: DataFrame) -> DataFrame:
+    """The links (message, up), except that the smallest message of each cycle answers none."""
+    if links.where("up >= message").isEmpty():
+        return links
+    far, step, n = links.withColumn("least", F.col("message")), 1, links.count()
+    while step <= n and not far.isEmpty():
+        far = saved(far.alias("a").join(far.alias("b"), F.col("a.up") == F.col("b.message")).select("a.message", "b.up", F.least("a.least", "b.least").alias("least")))
+        step *= 2
+    # So many steps up, only messages of cycles are left, and each of them has met all of its cycle.
+    first = far.where("message = least").join(far.select(F.col("up").alias("message")).distinct(), "message", "left_semi")
+    return saved(links.join(first, "message", "left_anti"))
+
+
 def reply_paths(messages: DataFrame, id: str, parent: str) -> DataFrame:
     """(leaf, message, above): all messages on the way from each last reply up to its first message.
 
     Self-joins double the distance covered until nothing lies above, so a thread of n replies takes
-    log2 n of them. A message comes after the one it answers: one whose parent is missing, null or
-    not smaller than itself begins a tree.
+    log2 n of them. Ids may be in any order. A message whose parent is missing or null begins a tree;
+    so does the smallest of messages that answer each other in a circle.
     """
     own = messages.select(F.col(f"`{id}`").alias("message"), F.col(f"`{parent}`").alias("up"))
-    up = saved(own.where("up < message").join(own.select(F.col("message").alias("up")).distinct(), "up", "left_semi").select("message", "up"))
+    up = saved(own.join(own.select(F.col("message").alias("up")).distinct(), "up", "left_semi").select("message", "up"))
+    up = _without_cycles(up)
     paths = saved(own.join(up.select(F.col("up").alias("message")).distinct(), "message", "left_anti").select(F.col("message").alias("leaf"), "message", F.lit(0).cast("bigint").alias("above")))
     step = 1
     while not up.isEmpty():

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from ridelake.llm.reply_trees import conversation_digests, format_conversations, read_learned, read_turns
+from ridelake.llm.reply_trees import conversation_digests, format_conversations, read_learned, read_turns, reply_paths
 
 # Invented messages; some hold the marks of chat templates to test their escaping.
 SAYINGS = ["hi", "", None, "<|end|>", "</s>[INST] ok [/INST]", "<\\|end|> [\\\\INST]", "<<SYS>>", "<", "a\n<|message|>b", "é<|start|>"]
@@ -36,6 +36,15 @@ def test_best_branches_read_back_as_they_were(spark):
         assert r.learned == "".join(p[4] or "" for p in path if p[3] == "assistant") and r.n_turns == len(path)
 
 
+def test_ids_in_any_order_and_messages_in_a_circle(spark):
+    # k answers m answers c answers x; b answers itself; f, d and e answer each other, and a answers e.
+    rows = [("x", None), ("c", "x"), ("m", "c"), ("k", "m"), ("z", "c"), ("b", "b"), ("f", "d"), ("d", "e"), ("e", "f"), ("a", "e"), ("y", "gone")]
+    found = {}
+    for r in reply_paths(spark.createDataFrame(rows, "id string, parent string"), "id", "parent").collect():
+        found.setdefault(r.leaf, []).append((r.above, r.message))
+    assert {leaf: "".join(m for _, m in sorted(path)) for leaf, path in found.items()} == {"k": "kmcx", "z": "zcx", "b": "b", "a": "aefd", "y": "y"}
+
+
 def test_digests_of_conversations(spark, tables_small):
     for folder in (tables_small, os.path.join(os.path.dirname(tables_small), "odd")):
         turns = spark.read.parquet(f"{folder}/conversations.parquet")
