@@ -7,9 +7,11 @@ from functools import lru_cache
 from html import unescape
 
 _ATTRIBUTES = r"""(?:[^>"']++|"[^"]*"|'[^']*')*+"""
-_UNSEEN = "script|style|noscript|template|title|textarea|iframe|svg|select|object|math"
+_UNSEEN = "script|style|noscript|template|title|textarea|iframe|svg|select|object|annotation"
+#: Of these, the ones that may close themselves; a slash at the end of the others has no meaning.
+_EMPTY = "svg|annotation"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_UNSEEN})\b{_ATTRIBUTES}>.*?(?:</\1\b[^>]*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<(?:{_EMPTY})\b{_ATTRIBUTES}(?<=/)>|<({_UNSEEN})\b{_ATTRIBUTES}>.*?(?:</\1\b[^>]*>|\Z)"
     rf"|<(/?)([a-z][^\s/>]*)({_ATTRIBUTES})>|<[a-z/!?][^>]*(?:>|\Z)", re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
