@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from math import log
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -55,7 +55,7 @@ def _judged(docs: DataFrame, text: str, before: list[float], evidence: list[list
     return docs.withColumn("domain_chances", F.transform("mixing fits", lambda own: F.round(share(own), 3))).drop("mixing features", "mixing fits")
 
 
-def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], id: str = "doc_id", text: str = "text", most: float = 4.0, passes: int = 40, pull: float = 0.01) -> DataFrame:
+def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], id: str = "doc_id", text: str = "text", most: float = 4.0, passes: int = 40, pull: float = 0.01, whole: Collection[str] = ()) -> DataFrame:
     """Add how often each document should be used for the domains to have the `targets` as shares.
 
     `labels` has the id and `domain` of some documents; a classifier fitted on the words of all of
@@ -65,6 +65,9 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
     `rate`, and `copies`: the rate rounded up or down by a hash of the document, so that totals
     are met and a repeated run agrees. Input columns with these names are replaced.
 
+    Documents that belong to domains of `whole` at least as likely as not have a rate of 1 or more,
+    even if these domains then exceed their targets.
+
     Rows that repeat an id are rated one by one. A null or blank text has no tokens,
     no influence and the rate 1.
     Labels of other domains, or null ones, are not used; without any, all posteriors are equal.
@@ -81,7 +84,9 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
     def rate() -> Column:
         """The rate after all steps so far, each of which is how far the domains were off."""
         slope = lambda off: sum((F.col("domain_chances")[i] * off[i] for i in range(len(domains))), F.lit(0.0))
-        step = lambda now, off: F.least(F.greatest(now * (1 - pull) + pull - slope(off), F.lit(0.0)), F.lit(float(most)))
+        kept = sum((F.col("domain_chances")[i] for i, d in enumerate(domains) if d in whole), F.lit(0.0))
+        least = F.when(kept >= 0.5, 1.0).otherwise(0.0) if whole else F.lit(0.0)
+        step = lambda now, off: F.greatest(F.least(now * (1 - pull) + pull - slope(off), F.lit(float(most))), least)
         return F.aggregate(F.array(*[F.array(*map(F.lit, off)) for off in steps]), F.lit(1.0), step) if steps else F.lit(1.0)
 
     for _ in range(passes):
