@@ -104,20 +104,23 @@ def test_per_row_month_window_matches_fixed_window(spark, zone):
     assert {r.year_month for r in by_month.collect()} == {"2024-01"}
 
 
-def test_validation_report_and_failure(spark):
+def test_validation_reports_types_and_fails_on_missing_columns(spark):
     good = edge_frame(spark, "pickup_datetime", "DROPOFF_DATETIME")  # any case matches
     text = spark.createDataFrame([("2024-01-05 10:00:00", "2024-01-05 10:30:00")], "lpep_pickup_datetime string, lpep_dropoff_datetime string")
     numeric = spark.createDataFrame([(1, 2)], "tpep_pickup_datetime int, tpep_dropoff_datetime int")
-    missing = spark.createDataFrame([(1,)], "hvfhs_license_num int")
     from ridelake.model import FHVHV, GREEN, YELLOW
 
-    sources = [(FHV, good), (GREEN, text), (YELLOW, numeric), (FHVHV, missing.withColumn("pickup_datetime", F.lit(None).cast("timestamp")))]
-    rows = {(r.type, r.role): (r.expected_column, r.present, r.data_type, r.ok) for r in cleaning.validate_sources(spark, sources, strict=False).collect()}
+    sources = [(FHV, good), (GREEN, text), (YELLOW, numeric)]
+    rows = {(r.type, r.role): (r.expected_column, r.present, r.data_type, r.ok) for r in cleaning.validate_sources(spark, sources, types_too=False).collect()}
+    assert len(rows) == 6
     assert rows[("fhv", "dropoff")] == ("dropOff_datetime", True, "timestamp_ntz", True)
     assert rows[("green", "pickup")] == ("lpep_pickup_datetime", True, "string", True)
     assert rows[("yellow", "pickup")] == ("tpep_pickup_datetime", True, "int", False)
-    assert rows[("fhvhv", "pickup")] == ("pickup_datetime", True, "timestamp", True)
-    assert rows[("fhvhv", "dropoff")] == ("dropoff_datetime", False, None, False)
     with pytest.raises(cleaning.MissingColumns) as failure:
-        cleaning.validate_sources(spark, sources, strict=True)
-    assert "yellow" in str(failure.value) and "fhvhv" in str(failure.value) and "green" not in str(failure.value)
+        cleaning.validate_sources(spark, sources)
+    assert "yellow" in str(failure.value) and "green" not in str(failure.value)
+
+    lacking = spark.createDataFrame([(1,)], "hvfhs_license_num int").withColumn("pickup_datetime", F.lit(None).cast("timestamp"))
+    with pytest.raises(cleaning.MissingColumns) as failure:
+        cleaning.validate_sources(spark, [*sources, (FHVHV, lacking)], types_too=False)
+    assert "fhvhv (dropoff column dropoff_datetime: missing)" in str(failure.value) and "yellow" not in str(failure.value)
