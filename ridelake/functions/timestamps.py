@@ -61,3 +61,26 @@ def year_month_of(ts: Column) -> Column:
 def previous_year_month(year_month: Column) -> Column:
     """``YYYY-MM`` of the calendar month before the one held in a column."""
     return F.date_format(F.add_months(F.to_date(F.concat(year_month, F.lit("-01"))), -1), "yyyy-MM")
+
+
+def interval_micros(duration: Column) -> Column:
+    """A day-time interval as microseconds. Between two zone-less timestamps, unlike between zoned
+    ones, it is the same in every session time zone."""
+    days, hours, minutes, seconds = (F.extract(F.lit(part), duration) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return (((days * 24 + hours) * 60 + minutes).cast("bigint") * 60_000_000 + (seconds * 1_000_000).cast("bigint")).cast("bigint")
+
+
+def hour_start(ts: Column) -> Column:
+    """The full hour a zone-less timestamp lies in."""
+    return F.to_date(ts).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(ts))
+
+
+def event_time(ts: Column) -> Column:
+    """A zone-less timestamp as the zoned one that streams need for watermarks, in whatever session
+    time zone: its wall clock read as UTC."""
+    return F.timestamp_micros(interval_micros(ts - ntz_literal("1970-01-01 00:00:00")))
+
+
+def from_event_time(event: Column) -> Column:
+    """The zone-less timestamp that ``event_time`` was given."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(event), ntz_literal("1970-01-01 00:00:00"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridelake.functions.timestamps import interval_micros
 from ridelake.operators.cleaning import (
     Sources,
     dropoff,
@@ -23,13 +24,6 @@ PICKUP_ZONE, DROPOFF_ZONE = "PULocationID", "DOLocationID"
 ZONES = 265
 
 
-def _micros(duration: Column) -> Column:
-    """A day-time interval as microseconds; unlike a difference of zoned timestamps, the same in
-    every session time zone."""
-    days, hours, minutes, seconds = (F.extract(F.lit(part), duration) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
-    return (((days * 24 + hours) * 60 + minutes).cast("bigint") * 60_000_000 + (seconds * 1_000_000).cast("bigint")).cast("bigint")
-
-
 def zone_travel_times(delivered: Sources) -> DataFrame:
     """Kept rides and their median travel time for each pair of zones, all services together.
 
@@ -44,7 +38,7 @@ def zone_travel_times(delivered: Sources) -> DataFrame:
             df.where(keep_in_file_month(spec)).select(
                 stored[PICKUP_ZONE.lower()].cast("double").alias("pickup_zone"),
                 stored[DROPOFF_ZONE.lower()].cast("double").alias("dropoff_zone"),
-                _micros(dropoff(spec) - pickup(spec)).alias("micros"),
+                interval_micros(dropoff(spec) - pickup(spec)).alias("micros"),
             )
         )
     zones = ["pickup_zone", "dropoff_zone"]

@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.model import DEFAULT_SPECS
-from ridelake.operators import quality, reports, travel
-from ridelake.plans.trip_sql import JUDGED_TRIPS_SQL, TRIP_COLUMNS_SQL
+from ridelake.model import DEFAULT_SPECS, FHV, FHVHV
+from ridelake.operators import quality, reports, rides, travel, zones
+from ridelake.plans.trip_sql import JUDGED_TRIPS_SQL, KEPT_RIDES_SQL, TRIP_COLUMNS_SQL
 from ridelake.sources.delivery import TableDelivery
 
 
-def _delivered_sources(spark: SparkSession, tables_dir: str):
+def _delivered_sources(spark: SparkSession, tables_dir: str, specs=DEFAULT_SPECS):
     delivery = TableDelivery(spark, tables_dir)
-    delivery.resolve(DEFAULT_SPECS)
-    return [(spec, delivery.delivered(spec)) for spec in DEFAULT_SPECS]
+    delivery.resolve(specs)
+    return [(spec, delivery.delivered(spec)) for spec in specs]
 
 
 CLEANING_SUMMARY_ALL_MONTHS_SQL = JUDGED_TRIPS_SQL + """
@@ -214,3 +214,64 @@ FROM levels GROUP BY ALL
 def daily_peak_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most rides of each service under way at once on each day, and since when."""
     return travel.daily_peak_rides(_delivered_sources(spark, tables_dir))
+
+
+LAST_DROPOFF_IN_ZONE_SQL = KEPT_RIDES_SQL + """
+SELECT p.type, p.pickup AS pickup_datetime, p.pickup_zone, d.dropoff AS last_dropoff
+FROM (SELECT * FROM rides WHERE pickup_zone IS NOT NULL) p
+ASOF LEFT JOIN (SELECT DISTINCT type, dropoff_zone, dropoff FROM rides) d
+  ON p.type = d.type AND p.pickup_zone = d.dropoff_zone AND p.pickup > d.dropoff
+"""
+
+
+def last_dropoff_in_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each ride, when its service last dropped someone off in its pickup zone."""
+    return zones.last_dropoff_in_zone(_delivered_sources(spark, tables_dir))
+
+
+COMPETING_RIDES_SQL = KEPT_RIDES_SQL + """
+SELECT a.pickup_zone, a.type, b.type AS other_type, count(*) AS pairs
+FROM rides a JOIN rides b ON a.pickup_zone = b.pickup_zone AND a.type < b.type
+ AND a.pickup < b.dropoff AND b.pickup < a.dropoff AND a.pickup < a.dropoff AND b.pickup < b.dropoff
+GROUP BY ALL
+"""
+
+
+def competing_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of rides of two services that began in one zone and were under way at the same time."""
+    return zones.competing_rides(_delivered_sources(spark, tables_dir))
+
+
+BASE_ACTIVE_STRETCHES_SQL = """
+WITH rides AS (
+    SELECT dispatching_base_num AS base, file_month, pickup_datetime AS pickup, dropOff_datetime AS dropoff FROM fhv_trips
+    UNION ALL SELECT dispatching_base_num, file_month, pickup_datetime, dropoff_datetime FROM fhvhv_trips
+), kept AS (
+    SELECT upper(trim(base, E' \\t\\r\\n')) AS base, pickup FROM rides
+    WHERE strftime(pickup, '%Y-%m') = file_month AND dropoff >= pickup
+), marked AS (
+    SELECT *, coalesce(pickup - lag(pickup) OVER (PARTITION BY base ORDER BY pickup) >= INTERVAL 60 MINUTE, FALSE) AS begins FROM kept
+), numbered AS (
+    SELECT *, count_if(begins) OVER (PARTITION BY base ORDER BY pickup) AS stretch FROM marked
+)
+SELECT base, min(pickup) AS started_at, max(pickup) AS ended_at, count(*) AS rides FROM numbered GROUP BY base, stretch
+"""
+
+
+def base_active_stretches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of time in which each dispatching base sent out rides without a break of an hour."""
+    return rides.base_active_stretches(_delivered_sources(spark, tables_dir, (FHV, FHVHV)))
+
+
+RIDES_DRILLDOWN_SQL = KEPT_RIDES_SQL + """
+, keyed AS (SELECT file_month AS year_month, type, hour(pickup)::INTEGER AS pickup_hour, pickup_zone FROM rides)
+SELECT concat_ws(',', CASE WHEN grouping(year_month) = 0 THEN 'year_month' END, CASE WHEN grouping(type) = 0 THEN 'type' END,
+                 CASE WHEN grouping(pickup_hour) = 0 THEN 'pickup_hour' END, CASE WHEN grouping(pickup_zone) = 0 THEN 'pickup_zone' END) AS level,
+       year_month, type, pickup_hour, pickup_zone, count(*) AS rides
+FROM keyed GROUP BY CUBE (year_month, type, pickup_hour, pickup_zone)
+"""
+
+
+def rides_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept rides at every level of month, service, hour of day and pickup zone."""
+    return rides.rides_drilldown(_delivered_sources(spark, tables_dir))

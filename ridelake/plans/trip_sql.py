@@ -58,3 +58,19 @@ WITH trip_columns AS (
     WHERE table_name IN ('yellow_trips', 'green_trips', 'fhv_trips', 'fhvhv_trips') AND column_name <> 'file_month'
 )
 """
+
+
+# Kept rides of the four services with their locations as the files give them.
+KEPT_RIDES_SQL = """
+WITH located AS (
+    SELECT 'yellow' AS type, file_month, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff,
+           PULocationID::DOUBLE AS pickup_location, DOLocationID::DOUBLE AS dropoff_location FROM yellow_trips
+    UNION ALL SELECT 'green', file_month, lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID FROM green_trips
+    UNION ALL SELECT 'fhv', file_month, pickup_datetime, dropOff_datetime, PUlocationID, DOlocationID FROM fhv_trips
+    UNION ALL SELECT 'fhvhv', file_month, pickup_datetime, dropoff_datetime, PULocationID, DOLocationID FROM fhvhv_trips
+), rides AS (
+    SELECT *, CASE WHEN pickup_location BETWEEN 1 AND 265 AND pickup_location = floor(pickup_location) THEN pickup_location::INTEGER END AS pickup_zone,
+           CASE WHEN dropoff_location BETWEEN 1 AND 265 AND dropoff_location = floor(dropoff_location) THEN dropoff_location::INTEGER END AS dropoff_zone
+    FROM located WHERE strftime(pickup, '%Y-%m') = file_month AND dropoff >= pickup
+)
+"""

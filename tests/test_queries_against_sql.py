@@ -39,6 +39,10 @@ REPORTS = [
     (hq.schema_drift_report, hq.SCHEMA_DRIFT_REPORT_SQL),
     (hq.zone_travel_times, hq.ZONE_TRAVEL_TIMES_SQL),
     (hq.daily_peak_rides, hq.DAILY_PEAK_RIDES_SQL),
+    (hq.last_dropoff_in_zone, hq.LAST_DROPOFF_IN_ZONE_SQL),
+    (hq.competing_rides, hq.COMPETING_RIDES_SQL),
+    (hq.base_active_stretches, hq.BASE_ACTIVE_STRETCHES_SQL),
+    (hq.rides_drilldown, hq.RIDES_DRILLDOWN_SQL),
     (lq.profile_schemas, lq.PROFILE_SCHEMAS_SQL),
     (lq.validate_sources, lq.VALIDATE_SOURCES_SQL),
 ]
