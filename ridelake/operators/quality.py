@@ -247,3 +247,22 @@ def schema_drift_report(spark: SparkSession, tables: Sources, skip: Iterable[str
         F.array_sort(F.collect_set("source")).alias("sources"),
         F.size(F.collect_set("source")).cast("int").alias("n_sources"),
     )
+
+
+def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What a new version of a file changes: each distinct row that occurs more often in one version
+    than in the other, as ``change`` (added or removed), ``copies`` (how many times more) and the
+    file's columns.
+
+    Rows are the same if they agree in every column, nulls equal to nulls; a column that one version
+    lacks is null there. Row order doesn't matter. The old version without the removed copies and
+    with the added ones is the new version.
+
+    Copies count as 1 in the new version and as -1 in the old one and are summed up: one shuffle, which
+    a row with very many copies enters only once per task.
+    """
+    added, removed = (df.withColumn("copies", F.lit(sign).cast("bigint")) for df, sign in ((new, 1), (old, -1)))
+    both = removed.unionByName(added, allowMissingColumns=True)
+    row = [f"`{c}`" for c in both.columns if c != "copies"]
+    more = both.groupBy(*row).agg(F.sum("copies").alias("copies")).where("copies <> 0")
+    return more.select(F.when(F.col("copies") > 0, "added").otherwise("removed").alias("change"), F.abs("copies").alias("copies"), *row)

@@ -27,29 +27,35 @@ def zone(location: Column) -> Column:
     return F.when(number.between(1, ZONES) & (number == F.floor(number)), number.cast("int"))
 
 
-def kept_rides(delivered: Sources) -> DataFrame:
-    """Every ride that the cleaning keeps, each judged by its own file's month.
+def located_trips(delivered: Sources) -> DataFrame:
+    """Every delivered row with whether the cleaning keeps it (``kept``), judged by its own file's month.
 
-    Columns: ``type``, ``year_month``, ``pickup_datetime``, ``dropoff_datetime`` and, as the files
-    give them, ``pickup_location`` and ``dropoff_location``. Those not used further on are pruned
-    from the scans.
+    Other columns: ``type``, ``year_month``, ``pickup_datetime``, ``dropoff_datetime`` and, as the
+    files give them, ``pickup_location`` and ``dropoff_location``. Those not used further on are
+    pruned from the scans.
     """
     parts = []
     for spec, df in delivered:
         require_columns(df, [*required_columns(spec), FILE_MONTH, PICKUP_ZONE, DROPOFF_ZONE], f"source {spec.type}")
         parts.append(
-            df.where(keep_in_file_month(spec)).select(
+            df.select(
                 F.lit(spec.type).alias("type"),
                 F.col(FILE_MONTH).alias("year_month"),
                 pickup(spec).alias("pickup_datetime"),
                 dropoff(spec).alias("dropoff_datetime"),
                 F.col(PICKUP_ZONE).cast("double").alias("pickup_location"),
                 F.col(DROPOFF_ZONE).cast("double").alias("dropoff_location"),
+                keep_in_file_month(spec).alias("kept"),
             )
         )
     return union_sources(parts)
 
 
+def kept_rides(delivered: Sources) -> DataFrame:
+    """The rows of ``located_trips`` that the cleaning keeps."""
+    return located_trips(delivered).where("kept").drop("kept")
+
+
 def rides_drilldown(delivered: Sources) -> DataFrame:
     """Kept rides for every combination of month, service, hour of day and pickup zone, and for
     every subset of these keys up to the grand total.

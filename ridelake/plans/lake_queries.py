@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ridelake.model import DEFAULT_SPECS, Period
 from ridelake.operators import cleaning, reports
-from ridelake.plans import monthly
+from ridelake.plans import monthly, summaries
 from ridelake.plans.month_queries import REPORT_MONTH, RIDE_KPIS_SQL
-from ridelake.plans.trip_sql import JUDGED_TRIPS_SQL, TRIP_COLUMNS_SQL
+from ridelake.plans.trip_sql import JUDGED_TRIPS_SQL, KEPT_RIDES_SQL, TRIP_COLUMNS_SQL
 from ridelake.plans.workspace import new_lake
 from ridelake.sources import inventory
 from ridelake.sources.delivery import TableDelivery
@@ -251,3 +251,30 @@ def quarantine_rejected_trips(spark: SparkSession, tables_dir: str, year_month:
     lake = new_lake(spark, "quarantine")
     table = monthly.quarantine_month(lake, _delivery(spark, tables_dir), year_month)
     return table.select("type", "pickup_datetime", "dropoff_datetime", "reason")
+
+
+# The exact figures that the stored summaries estimate, with all durations in order.
+PERIOD_FIGURES_SQL = KEPT_RIDES_SQL + """
+, months AS (
+    SELECT strftime(m, '%Y-%m') AS month FROM (
+        SELECT unnest(generate_series(min(file_month || '-01')::TIMESTAMP, max(file_month || '-01')::TIMESTAMP, INTERVAL 1 MONTH)) AS m FROM located)
+), periods AS (
+    SELECT a.month AS from_month, b.month AS to_month FROM months a JOIN months b ON a.month <= b.month
+), durations AS (
+    SELECT *, date_diff('microsecond', pickup, dropoff) / 1e6 AS seconds FROM rides
+)
+SELECT type, from_month, to_month, count(*) AS rides,
+       count(DISTINCT (pickup_location, dropoff_location)) FILTER (pickup_location IS NOT NULL AND dropoff_location IS NOT NULL) AS routes,
+       list(seconds ORDER BY seconds) AS seconds
+FROM durations JOIN periods ON file_month BETWEEN from_month AND to_month GROUP BY ALL
+"""
+
+
+def period_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rides, distinct routes and typical durations per service for every period of months, from
+    summaries of single months. The last month is added to those stored before it."""
+    lake, delivery = new_lake(spark, "period-summaries"), _delivery(spark, tables_dir)
+    months = delivery.months()
+    for added in filter(None, (months[:-1], months[-1:])):
+        summaries.store_month_summaries(lake, delivery, added)
+    return summaries.summarise_all_periods(lake)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridelake.model import DEFAULT_SPECS, SourceSpec
 from ridelake.operators.cleaning import Sources, judged_rows, union_sources
+from ridelake.operators.quality import changed_rows
 from ridelake.plans.monthly import require_landed, run_month
 from ridelake.sources.delivery import FILE_MONTH, Delivery, MissingFile
 from ridelake.sources.inventory import raw_zone_inventory
@@ -98,6 +99,13 @@ def refresh_changed_months(lake: Lake, delivery: Delivery, specs: Sequence[Sourc
     return out.join(rides, "year_month", "left").select(*out.columns, F.coalesce("rides", F.lit(0)).alias("rides"))
 
 
+def redelivery_changes(lake: Lake, delivery: Delivery, spec: SourceSpec, year_month: str) -> DataFrame:
+    """``changed_rows`` of a month's file between the copy that was landed and what is delivered now,
+    for review before the new file is landed in its place. Nothing in the lake changes."""
+    landed = lake.spark.read.parquet(lake.path(lake.raw_target(spec, year_month)))
+    return changed_rows(landed, delivery.month_file(spec, year_month))
+
+
 def reconcile(lake: Lake, delivery: Delivery, specs: Sequence[SourceSpec] = DEFAULT_SPECS) -> DataFrame:
     """Row counts of each service and month as delivered, landed, kept by the cleaning and published.
 
