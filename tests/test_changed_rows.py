@@ -34,7 +34,7 @@ def test_review_of_a_redelivery_leaves_the_landed_file(spark, scratch, tables_sm
     lake, tables = Lake(spark, f"{scratch}/lake", database="review"), TableDelivery(spark, tables_small)
     lake.ingest(tables, ["2024-02"], [GREEN])
     before = tables.month_file(GREEN, "2024-02")
-    after = before.where("PULocationID <> 74").unionByName(before.limit(1))
+    after = before.where("PULocationID % 2 = 0").unionByName(before.limit(1))
     after.write.parquet(f"{scratch}/new/{GREEN.file_name('2024-02')}")
     delivery = FileDelivery(spark, f"{scratch}/new")
     changes = upkeep.redelivery_changes(lake, delivery, GREEN, "2024-02").collect()
