@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridelake.llm.byte_pairs import encode
 from ridelake.llm.domain_mixing import mix_domains
+from ridelake.llm.filter_audit import audit_filters, failed_filters
 from ridelake.llm.language_model import score_documents
 from ridelake.llm.main_text import extract_main_text
 from ridelake.llm.near_duplicates import near_duplicates
@@ -19,6 +20,9 @@ from ridelake.llm.toxicity import score_toxicity
 #: Shares of all words that a mixed corpus should take from good and from poor documents.
 QUALITY_TARGETS = {"clean": 0.95, "low_quality": 0.05}
 
+#: Letters that name the quality filters in the orders of the audit.
+FILTER_LETTERS = {"short": "A", "repetitive": "B", "capitals": "C", "signs": "D", "copy": "E"}
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -83,3 +87,13 @@ def top_embedding_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page and its length."""
     return extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+
+
+def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each of five quality filters removes at every step of every order, for each source."""
+    failures = failed_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    letters = F.create_map(*[F.lit(x) for pair in FILTER_LETTERS.items() for x in pair])
+    order = F.array_join(F.transform("filters", lambda name: letters[name]), "").alias("filter_order")
+    return audit_filters(failures, list(FILTER_LETTERS)).select(
+        "part", order, "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"
+    )
