@@ -13,6 +13,7 @@ from ridelake.llm.language_model import score_documents
 from ridelake.llm.main_text import extract_main_text
 from ridelake.llm.near_duplicates import near_duplicates
 from ridelake.llm.nearest_vectors import nearest_vectors
+from ridelake.llm.phrases import mine_phrases
 from ridelake.llm.repeated_passages import remove_repeated_passages
 from ridelake.llm.top_products import top_products
 from ridelake.llm.toxicity import score_toxicity
@@ -97,3 +98,9 @@ def filter_order_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit_filters(failures, list(FILTER_LETTERS)).select(
         "part", order, "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley"
     )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 pairs and triples of words that belong together most in each language."""
+    found = mine_phrases(read_table(spark, tables_dir, "documents"))
+    return found.select(F.col("part").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")
