@@ -5,22 +5,31 @@ into chunks at places that depend on the words there alone, so that equal passag
 chunks wherever they begin. Phrases are counted in each distinct chunk once, times its frequency.
 A chunk goes on into the next one by as many words as a phrase needs, but counts only phrases that
 begin before that; so each occurrence is counted once.
+
+Most phrases are rare, and none is frequent unless its parts are. So phrases are counted by rising
+length, each length only where the one before it was frequent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from ridelake.llm.links import saved
 from ridelake.llm.words import Words, slices
+from ridelake.plans.workspace import new_work_folder
 
 #: A place between words starts a chunk with this chance, so chunks have so many words on average
 #: where pieces are long enough.
-CHUNK_WORDS = 8
+CHUNK_WORDS = 32
+
+#: Places of a sieve, as a power of two: 16 MB, whatever the size of the corpus.
+SIEVE_BITS = 27
 
 #: Bytes of text, or of chunks, that are taken apart at a time.
 RUN_BYTES = 1_000_000
@@ -91,7 +100,7 @@ def _chunked(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return chunks
 
 
-def _counted(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _counted(size: int, longest: int, sieve: Broadcast | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, chunks in slices(batch["chunk"], size=RUN_BYTES):
@@ -100,25 +109,59 @@ def _counted(longest: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                 own = words.first[1:] - np.where(same["ends"].to_numpy(zero_copy_only=False), 0, longest - 1)
                 chunk = np.repeat(np.arange(len(chunks)), words.counts)
                 begins = np.flatnonzero(np.arange(len(words)) < own[chunk])
-                spans, found = _spans(words), []
-                for size in range(1, longest + 1):
-                    at = begins[begins + size <= words.first[1:][chunk[begins]]]
-                    found.append((chunk[at], spans(at, at + size)))
-                # The empty phrase stands for all words.
-                found.append((chunk[begins], pa.array([""] * len(begins), pa.string())))
-                rows = np.concatenate([rows for rows, _ in found])
-                yield from _summed({"part": same["part"].take(pa.array(rows)), "phrase": pa.concat_arrays([p for _, p in found]), "n": pa.array(n[rows])})
+                at = begins[begins + size <= words.first[1:][chunk[begins]]]
+                if sieve is not None:
+                    bits, hashes = np.frombuffer(sieve.value, np.uint8), words.hashes()
+                    for part in (0, 1):  # the phrase without its last word, and without its first
+                        at = at[_held(bits, _places(words.spans(hashes, at + part, at + part + size - 1)))]
+                if len(at):
+                    yield from _summed({"part": same["part"].take(pa.array(chunk[at])), "phrase": _spans(words)(at, at + size), "n": pa.array(n[chunk[at]])})
+                if size == 1 and len(begins):  # the empty phrase stands for all words
+                    yield from _summed({"part": same["part"].take(pa.array(chunk[begins])), "phrase": pa.array([""] * len(begins), pa.string()), "n": pa.array(n[chunk[begins]])})
 
     return phrases
 
 
-def phrase_counts(docs: DataFrame, part: str, text: str = "text", longest: int = 3) -> DataFrame:
-    """(part, phrase, n): how often each run of up to `longest` words occurs within a piece of text, and, as
-    the empty phrase, how many words there are."""
+def _places(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - SIEVE_BITS)).astype(np.int64)
+
+
+def _held(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def _sieve(phrases: DataFrame) -> Broadcast:
+    """A bit for each place that a phrase hashes to. It lets every such phrase pass, and few others
+    until there are many more phrases than places; it only saves work, so counts stay exact."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = Words(batch["phrase"])
+            found = _places(words.spans(words.hashes(), words.first[:-1], words.first[1:])[words.counts > 0])
+            yield pa.RecordBatch.from_pydict({"place": pa.array(found, pa.int64())})
+
+    marked = phrases.select("phrase").mapInArrow(places, "place bigint").groupBy(F.expr("place div 32768").alias("block"))
+    blocks = marked.agg(F.bitmap_construct_agg(F.expr("place % 32768")).alias("bits")).collect()  # 4,096 of 4 KB at most
+    bits = np.zeros((1 << SIEVE_BITS - 15, 4096), np.uint8)
+    for block in blocks:
+        bits[block["block"]] = np.frombuffer(block["bits"], np.uint8)
+    return phrases.sparkSession.sparkContext.broadcast(bits.tobytes())
+
+
+def frequent_phrases(docs: DataFrame, part: str, text: str, longest: int, least: int) -> DataFrame:
+    """(part, phrase, n) of every run of up to `longest` words that occurs at least `least` times within
+    pieces of text, and, as the empty phrase, how many words each part has."""
+    spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col(f"`{part}`").cast("string"), F.lit("und")).alias("part"), F.col(f"`{text}`").alias("text"))
     chunks = rows.mapInArrow(_chunked(longest), "part string, ends boolean, chunk string, n bigint")
-    dictionary = chunks.groupBy("part", "ends", "chunk").agg(F.sum("n").alias("n"))
-    return dictionary.mapInArrow(_counted(longest), "part string, phrase string, n bigint").groupBy("part", "phrase").agg(F.sum("n").alias("n"))
+    folder = new_work_folder(spark, "phrases")
+    chunks.groupBy("part", "ends", "chunk").agg(F.sum("n").alias("n")).write.option("compression", "zstd").parquet(folder)
+    dictionary, found, sieve = spark.read.parquet(folder), [], None
+    for size in range(1, longest + 1):
+        counts = dictionary.mapInArrow(_counted(size, longest, sieve), "part string, phrase string, n bigint").groupBy("part", "phrase").agg(F.sum("n").alias("n"))
+        found.append(saved(counts.where((F.col("n") >= least) | (F.col("phrase") == ""))))
+        sieve = _sieve(found[-1]) if size < longest else None
+    return reduce(DataFrame.unionByName, found)
 
 
 def association(a: Column, l: Column, r: Column) -> Column:
@@ -144,8 +187,7 @@ def mine_phrases(
     """
     if longest < 2:
         raise ValueError("a phrase has two words at least")
-    # All parts of a candidate are at least as frequent, so rarer phrases are never needed.
-    counts = saved(phrase_counts(docs, part, text, longest).where((F.col("n") >= least) | (F.col("phrase") == "")))
+    counts = frequent_phrases(docs, part, text, longest, least)  # all parts of a candidate are among them
     words = F.size(F.split("phrase", " "))
     candidates = counts.withColumn("words", words).where("words > 1").withColumnRenamed("n", "a")
 
