@@ -17,6 +17,8 @@ from ridelake.llm.phrases import mine_phrases
 from ridelake.llm.repeated_passages import remove_repeated_passages
 from ridelake.llm.top_products import top_products
 from ridelake.llm.toxicity import score_toxicity
+from ridelake.llm.web_archives import read_captures, write_archive
+from ridelake.plans.workspace import new_work_folder
 
 #: Shares of all words that a mixed corpus should take from good and from poor documents.
 QUALITY_TARGETS = {"clean": 0.95, "low_quality": 0.05}
@@ -104,3 +106,11 @@ def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 pairs and triples of words that belong together most in each language."""
     found = mine_phrases(read_table(spark, tables_dir, "documents"))
     return found.select(F.col("part").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all web pages into an archive, equal ones once, and look every page up again by its URL."""
+    pages, folder = read_table(spark, tables_dir, "pages"), new_work_folder(spark, "web-archive")
+    write_archive(pages, folder)
+    captures = read_captures(spark, folder, pages.select("url"), payloads=False)
+    return captures.select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
