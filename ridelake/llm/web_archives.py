@@ -1,10 +1,10 @@
 """Web pages as WARC files, found again by URL through a two-level index.
 
-`write_archive` sorts captures by a key that begins with the reversed host, so that pages of a site lie
-together. It writes them into compressed WARC files and their index lines, in the same order, into
-compressed blocks. A sparse directory holds the first key of each block. To find a URL, binary
-search picks its blocks from the directory and its lines from a block, and only the bytes of its
-records are read.
+`write_archive` writes a record for each page into compressed WARC files and then sorts the records' index
+lines by a key that begins with the reversed host, so that pages of a site lie together. The lines
+go into compressed blocks; a sparse directory holds the first key of each block. To find a URL,
+binary search picks its blocks from the directory and its lines from a block, and only the bytes of
+its records are read.
 
 In a folder: `archive/*.warc.gz`, `index/*.cdxj.gz` and `directory`, a Parquet table. Files have names
 of their own, and the directory names only those of finished tasks; others are of no account.
@@ -21,11 +21,15 @@ import uuid
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from ridelake.llm.links import saved
+from ridelake.llm.parcels import shuffle_partitions
 from ridelake.sources.fs import LakeFileSystem
 from ridelake.sources.inventory import _arrow_location
 
@@ -38,6 +42,7 @@ READ_BYTES = 16_000_000
 # The profile by which a revisit record says that it repeats an earlier payload (WARC 1.1).
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_LINE = "key string, id bigint, line string"
 _BLOCK = "first_key string, file string, offset bigint, length bigint"
 _CAPTURE = "id bigint, url string, record_type string, refers_to bigint, payload_digest string, payload_bytes bigint, payload binary"
 
@@ -83,41 +88,46 @@ def _record(row: dict, date: str) -> bytes:
     return b"".join(["WARC/1.1\r\n".encode(), *(line.encode() for line in lines), b"\r\n", block, b"\r\n\r\n"])
 
 
-def _writer(folder: str, date: str, locate: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _archiver(root: str, date: str, locate: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     stamp = re.sub("[^0-9]", "", date)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Write a task's captures, in order, into one archive and one index file; return the index's blocks."""
-        name, clients, blocks, lines = uuid.uuid4().hex, {}, [], []
-        fs, path = locate(folder, clients)
-        for part in ("archive", "index"):
-            fs.create_dir(f"{path}/{part}", recursive=True)
-        at = index_at = 0
-        with fs.open_output_stream(f"{path}/archive/{name}.warc.gz", compression=None) as archive, fs.open_output_stream(f"{path}/index/{name}.cdxj.gz", compression=None) as index:
-
-            def end_block() -> None:
-                nonlocal index_at
-                data = gzip.compress("".join(line for _, line in lines).encode(), mtime=0)
-                index.write(data)
-                blocks.append((lines[0][0], name, index_at, len(data)))
-                index_at += len(data)
-                lines.clear()
-
+    def archive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Write a task's captures into an archive file; return their index lines."""
+        name, at = f"{uuid.uuid4().hex}.warc.gz", 0
+        fs, path = locate(root, {})
+        fs.create_dir(f"{path}/archive", recursive=True)
+        with fs.open_output_stream(f"{path}/archive/{name}", compression=None) as file:
             for batch in batches:
+                lines = []
                 for i in range(len(batch)):
                     row = batch.slice(i, 1).to_pylist()[0]
                     data = gzip.compress(_record(row, date), 6, mtime=0)
-                    archive.write(data)
-                    found = json.dumps({"url": row["url"], "filename": f"{name}.warc.gz", "offset": at, "length": len(data)}, ensure_ascii=False)
-                    lines.append((row["key"], f"{row['key']} {stamp} {found}\n"))
+                    file.write(data)
+                    found = json.dumps({"url": row["url"], "filename": name, "offset": at, "length": len(data)}, ensure_ascii=False)
+                    lines.append(f"{row['key']} {stamp} {found}\n")
                     at += len(data)
-                    if len(lines) == BLOCK_CAPTURES:
-                        end_block()
-            if lines:
-                end_block()
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*blocks) if blocks else [[]] * 4, (pa.string(), pa.string(), pa.int64(), pa.int64()))], ["first_key", "file", "offset", "length"])
+                yield pa.RecordBatch.from_arrays([batch["key"], batch["id"], pa.array(lines, pa.string())], ["key", "id", "line"])
 
-    return write
+    return archive
+
+
+def _indexer(root: str, size: int, locate: Callable) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Write a task's lines, in order, into blocks of an index file; return the blocks."""
+        name, at, blocks, lines = f"{uuid.uuid4().hex}.cdxj.gz", 0, [], []
+        fs, path = locate(root, {})
+        fs.create_dir(f"{path}/index", recursive=True)
+        rows = (row for batch in batches for row in zip(batch["key"].to_pylist(), batch["line"].to_pylist(), strict=True))
+        with fs.open_output_stream(f"{path}/index/{name}", compression=None) as file:
+            while lines := list(islice(rows, size)):
+                data = gzip.compress("".join(line for _, line in lines).encode(), mtime=0)
+                file.write(data)
+                blocks.append({"first_key": lines[0][0], "file": name, "offset": at, "length": len(data)})
+                at += len(data)
+        if blocks:
+            yield pa.RecordBatch.from_pylist(blocks)
+
+    return index
 
 
 def write_archive(pages: DataFrame, folder: str, id: str = "page_id", url: str = "url", payload: str = "html", least_bytes: int = 0, date: datetime | None = None) -> None:
@@ -135,10 +145,11 @@ def write_archive(pages: DataFrame, folder: str, id: str = "page_id", url: str =
     repeated = saved(rows.where(long).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1 AND first IS NOT NULL").drop("n"))
     revisit = F.col("first").isNotNull() & long & F.coalesce(F.col("id") > F.col("first"), F.lit(True))
     captures = rows.join(repeated, "digest", "left").withColumn("revisit", revisit)
-    in_order = captures.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
-    root = LakeFileSystem(pages.sparkSession).qualify(folder.rstrip("/"))
+    root, locate = LakeFileSystem(pages.sparkSession).qualify(folder.rstrip("/")), _arrow_location()
     stamp = (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    in_order.mapInArrow(_writer(root, stamp, _arrow_location()), _BLOCK).write.parquet(f"{root}/directory")
+    lines = saved(captures.mapInArrow(_archiver(root, stamp, locate), _LINE))
+    in_order = lines.repartitionByRange("key", "id").sortWithinPartitions("key", "id")
+    in_order.mapInArrow(_indexer(root, BLOCK_CAPTURES, locate), _BLOCK).write.parquet(f"{root}/directory")
 
 
 def _parsed(data: bytes) -> dict:
@@ -184,36 +195,36 @@ def _finder(root: str, locate: Callable) -> Callable[[Iterator[pa.RecordBatch]],
 
 
 def _reader(root: str, locate: Callable, payloads: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    fields = {"id": pa.int64(), "url": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(), "payload_digest": pa.string(), "payload_bytes": pa.int64(), "payload": pa.binary()}
+    number, text = pa.int64(), pa.string()
+    schema = pa.schema({"id": number, "url": text, "record_type": text, "refers_to": number, "payload_digest": text, "payload_bytes": number, "payload": pa.binary()})
+
+    def wanted(fs: pafs.FileSystem, path: str, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        """Where the captures of each block's keys lie, found by binary search in the block."""
+        for batch in batches:
+            for (file, offset, length), rows in groupby(batch.to_pylist(), itemgetter("file", "offset", "length")):
+                with fs.open_input_file(f"{path}/index/{file}") as index:
+                    index.seek(offset)
+                    lines = gzip.decompress(index.read(length)).splitlines()
+                keys = [line.split(b" ", 1)[0] for line in lines]
+                found = (line for row in rows for line in lines[bisect_left(keys, row["key"].encode()) : bisect_right(keys, row["key"].encode())])
+                yield from sorted((json.loads(line.split(b" ", 2)[2]) for line in found), key=itemgetter("filename", "offset"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The captures of keys: their lines by binary search in a block, their records by range reads."""
+        """The captures of keys, each by a range read."""
         fs, path = locate(root, {})
-        block, keys, lines, archive, archive_name = None, [], [], None, None
         found, size = [], 0
-        handed_on = lambda: pa.RecordBatch.from_pydict({c: pa.array([r[c] for r in found], t) for c, t in fields.items()})
-        for batch in batches:
-            for row in batch.to_pylist():
-                if (row["file"], row["offset"]) != block:
-                    block = row["file"], row["offset"]
-                    with fs.open_input_file(f"{path}/index/{row['file']}.cdxj.gz") as index:
-                        index.seek(row["offset"])
-                        lines = gzip.decompress(index.read(row["length"])).splitlines()
-                    keys = [line.split(b" ", 1)[0] for line in lines]
-                if archive_name != row["file"]:
-                    archive, archive_name = fs.open_input_file(f"{path}/archive/{row['file']}.warc.gz"), row["file"]
-                key = row["key"].encode()
-                for line in lines[bisect_left(keys, key) : bisect_right(keys, key)]:
-                    at = json.loads(line.split(b" ", 2)[2])
-                    archive.seek(at["offset"])
-                    capture = _parsed(archive.read(at["length"]))
+        for name, places in groupby(wanted(fs, path, batches), itemgetter("filename")):
+            with fs.open_input_file(f"{path}/archive/{name}") as archive:
+                for place in places:
+                    archive.seek(place["offset"])
+                    capture = _parsed(archive.read(place["length"]))
                     size += len(capture["payload"] or b"") if payloads else 100
                     found.append(capture if payloads else {**capture, "payload": None})
                     if size > READ_BYTES:
-                        yield handed_on()
+                        yield pa.RecordBatch.from_pylist(found, schema)
                         found, size = [], 0
         if found:
-            yield handed_on()
+            yield pa.RecordBatch.from_pylist(found, schema)
 
     return read
 
@@ -232,5 +243,6 @@ def read_captures(spark: SparkSession, folder: str, urls: DataFrame, payloads: b
     root, locate = LakeFileSystem(spark).qualify(folder.rstrip("/")), _arrow_location()
     keys = urls.select(url_key(F.col(f"`{urls.columns[0]}`")).alias("key")).distinct()
     blocks = keys.mapInArrow(_finder(root, locate), "file string, offset bigint, length bigint, key string")
-    in_order = blocks.repartition("file", "offset").sortWithinPartitions("file", "offset", "key")
+    # A few bytes of a key stand for many of its pages, so the number of tasks is not left to the size of the keys.
+    in_order = blocks.repartition(shuffle_partitions(blocks), "file", "offset").sortWithinPartitions("file", "offset", "key")
     return in_order.mapInArrow(_reader(root, locate, payloads), _CAPTURE)

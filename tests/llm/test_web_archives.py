@@ -64,14 +64,14 @@ def test_one_url_is_found_by_its_key(spark, scratch, small_blocks):
 def test_files_are_plain_records_in_order_of_their_keys(spark, scratch, small_blocks):
     write_archive(spark.createDataFrame(made_up_pages(), "page_id bigint, url string, html string"), f"{scratch}/web")
     records = 0
+    archives = {path.rsplit("/", 1)[1]: open(path, "rb").read() for path in glob(f"{scratch}/web/archive/*.warc.gz")}
     for path in glob(f"{scratch}/web/index/*.cdxj.gz"):
         lines = gzip.open(path).read().splitlines()  # all members in a row
         keys = [line.split(b" ")[0] for line in lines]
         assert keys == sorted(keys)
-        archive = open(path.replace("index", "archive").replace("cdxj", "warc"), "rb").read()
         for line in lines:
             at = json.loads(line.split(b" ", 2)[2])
-            assert gzip.decompress(archive[at["offset"] : at["offset"] + at["length"]]).startswith(b"WARC/1.1\r\nWARC-Type: re")
+            assert gzip.decompress(archives[at["filename"]][at["offset"] : at["offset"] + at["length"]]).startswith(b"WARC/1.1\r\nWARC-Type: re")
         records += len(lines)
     assert records == 200
 
