@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections.abc import Iterator
+from array import array
+from collections.abc import Collection, Iterator
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, functions as F
 
@@ -20,11 +20,11 @@ from ridelake.llm.words import slices
 #: How a text is cut before merging: contractions, words, numbers, signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded pieces that a worker remembers; it starts anew when it has so many.
-REMEMBERED = 100_000
+#: Encoded pieces that a worker remembers; beyond that, it keeps those of the texts at hand.
+REMEMBERED = 200_000
 
-#: Bytes of text that are encoded together.
-RUN_BYTES = 2_000_000
+#: Bytes of text whose merges are replayed together. A merge costs about the same for few places as for many.
+RUN_BYTES = 24_000_000
 
 
 class Merges:
@@ -104,12 +104,16 @@ class Merges:
         cuts, ids = [0, *np.searchsorted(kept, ends).tolist()], ids[kept].tolist()
         return [ids[start:end] for start, end in zip(cuts, cuts[1:], strict=False)]
 
-    def encoded(self, pieces: set[str]) -> dict[str, tuple[str, int, str]]:
-        """For each piece: its ids as text, their number, and the text they decode to."""
+    def encoded(self, pieces: Collection[str]) -> dict[str, tuple[str, int, str]]:
+        """For each piece: its ids as text, their number, and the text they decode to. A piece that is a
+        token is encoded as this token, even if no merges lead there."""
         new = [piece for piece in pieces if piece not in self.known]
         if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(pieces)
-        for piece, ids in zip(new, self.replay([piece.encode() for piece in new]), strict=True):
+            self.known = {piece: self.known[piece] for piece in pieces if piece in self.known}
+        whole = [self.ids.get(piece.encode()) for piece in new]
+        merged = iter(self.replay([piece.encode() for piece, token in zip(new, whole, strict=True) if token is None]))
+        for piece, token in zip(new, whole, strict=True):
+            ids = next(merged) if token is None else [token]
             self.known[piece] = " ".join(map(str, ids)), len(ids), b"".join([self.tokens[i] for i in ids]).decode()
         return self.known
 
@@ -136,16 +140,20 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", pattern: str = S
         merges, pieces_of = _merges(ranks), regex.compile(pattern).findall
         for batch in batches:
             for start, run in slices(batch[text], size=RUN_BYTES):
-                part = batch.slice(start, len(run))
-                texts = [pieces_of(t) for t in pc.fill_null(run, "").to_pylist()]
-                known = merges.encoded(set(chain.from_iterable(texts)))
-                rows = [[known[piece] for piece in pieces] for pieces in texts]
-                columns = [
-                    pa.array([sum(x[1] for x in row) for row in rows], pa.int64()),
-                    pa.array([" ".join([x[0] for x in row]) for row in rows], pa.string()),
-                    pa.array(["".join([x[2] for x in row]) for row in rows], pa.string()),
-                ]
-                yield pa.RecordBatch.from_arrays([*part.columns, *columns], [*part.schema.names, *added])
+                numbers: dict[str, int] = {}  # of the run's distinct pieces; a text is kept as numbers, not as strings
+                number = numbers.setdefault
+                texts = [array("i", [number(piece, len(numbers)) for piece in pieces_of(t or "")]) for _, part in slices(run) for t in part.to_pylist()]
+                known = merges.encoded(numbers)
+                ids, counts, decoded = zip(*[known[piece] for piece in numbers], strict=True) if numbers else ((), (), ())
+                counts = np.array(counts, np.int64)
+                for first, part in slices(run):
+                    same, pieces = batch.slice(start + first, len(part)), texts[first : first + len(part)]
+                    columns = [
+                        pa.array([int(counts[np.frombuffer(x, np.int32)].sum()) if x else 0 for x in pieces], pa.int64()),
+                        pa.array([" ".join([ids[i] for i in x]) for x in pieces], pa.string()),
+                        pa.array(["".join([decoded[i] for i in x]) for x in pieces], pa.string()),
+                    ]
+                    yield pa.RecordBatch.from_arrays([*same.columns, *columns], [*same.schema.names, *added])
                 pa.default_memory_pool().release_unused()
 
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "n_tokens bigint, tokens string, decoded string"])
