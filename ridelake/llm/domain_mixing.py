@@ -8,10 +8,14 @@ from math import log
 from pyspark.sql import Column, DataFrame, functions as F
 
 from ridelake.llm.links import saved
+from ridelake.llm.samples import labelled_in
 
 #: Words are told apart by a hash of so many values. One more stands for a word that repeats the one before.
 FEATURES = 2**16
 
+#: Labelled documents that the classifier is fitted on, at most.
+MAX_LABELLED = 10_000
+
 
 def _words(docs: DataFrame, text: str) -> DataFrame:
     """Add the feature of each word, and the number of words. Each part is a column of its own, so
@@ -55,11 +59,11 @@ def _judged(docs: DataFrame, text: str, before: list[float], evidence: list[list
     return docs.withColumn("domain_chances", F.transform("mixing fits", lambda own: F.round(share(own), 3))).drop("mixing features", "mixing fits")
 
 
-def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], id: str = "doc_id", text: str = "text", most: float = 4.0, passes: int = 40, pull: float = 0.01, whole: Collection[str] = ()) -> DataFrame:
+def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float], id: str = "doc_id", text: str = "text", most: float = 4.0, passes: int = 40, pull: float = 0.01, whole: Collection[str] = (), max_labelled: int = MAX_LABELLED) -> DataFrame:
     """Add how often each document should be used for the domains to have the `targets` as shares.
 
-    `labels` has the id and `domain` of some documents; a classifier fitted on the words of all of
-    them gives every document its posteriors. Rates from 0 to `most` are fitted by projected gradient steps:
+    `labels` has the id and `domain` of some documents; a classifier fitted on the words of at
+    most `max_labelled` of them gives every document its posteriors. Rates from 0 to `most` are fitted by projected gradient steps:
     least squares between the expected tokens of each domain and its share of all tokens, with a
     slight `pull` towards 1. Adds `n_tokens` (words), `domain_chances` (in the order of `targets`),
     `rate`, and `copies`: the rate rounded up or down by a hash of the document, so that totals
@@ -71,12 +75,13 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
     Rows that repeat an id are rated one by one. A null or blank text has no tokens,
     no influence and the rate 1.
     Labels of other domains, or null ones, are not used; without any, all posteriors are equal.
+    The result is stored, so that no filter on it makes Spark work out the rates once more.
     """
     added = ["n_tokens", "domain_chances", "rate", "copies"]
     docs = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() not in added])
     domains = list(targets)
-    labels = labels.select(F.col(f"`{id}`").alias("id"), "domain").where(F.col("domain").isin(domains))
-    known = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")).join(labels, "id")
+    labels = labels.select(F.col(f"`{id}`").alias("id"), "domain").where(F.col("id").isNotNull() & F.col("domain").isin(domains))
+    known = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")).join(labelled_in(docs, labels, id, max_labelled), "id")
     judged = _judged(docs, text, *_evidence(known, domains))
     cells = saved(judged.groupBy("domain_chances").agg(F.sum("n_tokens").alias("tokens")))
     total, steps = cells.agg(F.sum("tokens")).first()[0] or 1, []
@@ -95,4 +100,4 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
         steps.append([(x or 0) / total - targets[d] for x, d in zip(held, domains, strict=True)])
     part = F.pmod(F.xxhash64(F.col(f"`{id}`"), F.col(f"`{text}`")), F.lit(2**20)) / 2**20
     rated = judged.withColumn("rate", F.when(F.col("n_tokens") == 0, 1.0).otherwise(rate()))
-    return rated.withColumn("copies", F.floor(F.col("rate") + part).cast("int")).select(*docs.columns, *added)
+    return saved(rated.withColumn("copies", F.floor(F.col("rate") + part).cast("int")).select(*docs.columns, *added))

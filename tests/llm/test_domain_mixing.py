@@ -41,3 +41,12 @@ def test_nulls_no_labels_and_an_empty_table(spark):
     assert sorted(r.n_tokens for r in rows) == [0, 0, 2]
     assert all(r.domain_chances == [0.5, 0.5] for r in rows)
     assert mix_domains(docs.limit(0), none, {"x": 1.0}).count() == 0
+
+
+def test_most_labels_are_of_other_documents(spark):
+    """The choice of labelled documents is made among those that are there, and filters on the result are quick."""
+    rows = [(i, "good words here" if i % 2 else "bad signs there", "ab"[i % 2]) for i in range(5000, 5040)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string")
+    labels = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("a").alias("domain")).unionByName(docs.select("doc_id", "domain"))
+    out = mix_domains(docs, labels, {"a": 0.5, "b": 0.5}, max_labelled=20)
+    assert out.where("copies > 0 and domain_chances[0] > 0.9").count() == out.where("domain = 'a'").count() == 20
