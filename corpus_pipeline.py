@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ridelake.llm.byte_pairs import encode
 from ridelake.llm.domain_mixing import mix_domains
-from ridelake.llm.links import saved
 from ridelake.llm.near_duplicates import near_duplicates
 from ridelake.llm.queries import QUALITY_TARGETS, quality_domains, read_table
 from ridelake.llm.repeated_passages import remove_repeated_passages
@@ -43,8 +42,7 @@ def without_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All good prose, and of poor documents as many as the wanted shares allow; none is repeated."""
     labels = quality_domains(read_table(spark, tables_dir, "labels"))
-    # Stored first, as a filter on the plan of the rates makes it very slow.
-    return saved(mix_domains(docs, labels, QUALITY_TARGETS, most=1.0, whole=["clean"])).where("copies > 0").select(*docs.columns)
+    return mix_domains(docs, labels, QUALITY_TARGETS, most=1.0, whole=["clean"]).where("copies > 0").select(*docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
