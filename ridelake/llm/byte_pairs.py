@@ -24,7 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED = 200_000
 
 #: Bytes of text whose merges are replayed together. A merge costs about the same for few places as for many.
-RUN_BYTES = 24_000_000
+RUN_BYTES = 12_000_000
 
 
 class Merges:
