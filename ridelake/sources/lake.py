@@ -83,6 +83,11 @@ def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _first_line(exc: Exception) -> str:
+    message = (str(exc).strip().splitlines() or [type(exc).__name__])[0]
+    return f"{type(exc).__name__}: {message}"
+
+
 class Lake:
     """A lake rooted at ``root`` (any Hadoop path) with tables in ``database``."""
 
@@ -134,6 +139,8 @@ class Lake:
             if delivery.one_table:
                 df = delivery.delivered(spec, months)
                 rows = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+                if len(months) > 1:  # where months are mixed, each task would write a small file for every month
+                    rows = rows.hint("rebalance", FILE_MONTH)
                 rows.write.partitionBy(FILE_MONTH).parquet(staging)
             else:
                 (year_month,) = months
@@ -145,13 +152,15 @@ class Lake:
                 failed = dict.fromkeys(months, f"landed {landed} of {written} rows")
             for year_month in [m for m in months if m not in failed]:
                 copy = f"{staging}/{FILE_MONTH}={year_month}"
-                if self.fs.exists(copy):
-                    self._put_in_place(copy, self.raw_target(spec, year_month))
-                else:
+                if not self.fs.exists(copy):
                     failed[year_month] = f"MissingFile: {spec.file_name(year_month)} is not delivered"
+                    continue
+                try:
+                    self._put_in_place(copy, self.raw_target(spec, year_month))
+                except Exception as exc:  # the months already in place stay landed
+                    failed[year_month] = _first_line(exc)
         except Exception as exc:  # one failed service must not stop the others
-            message = (str(exc).strip().splitlines() or [type(exc).__name__])[0]
-            failed = {**dict.fromkeys(months, f"{type(exc).__name__}: {message}"), **failed}
+            failed = {**dict.fromkeys(months, _first_line(exc)), **failed}
         if self.fs.exists(staging):
             self.fs.delete_written_folder(staging)
         return [

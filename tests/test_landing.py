@@ -91,3 +91,31 @@ def test_unusable_types_are_reported_and_text_is_quarantined(spark):
 
 def test_dashboard_figures_come_from_the_processed_table(spark, tables_small):
     assert_matches(lake_queries.dashboard_kpis(spark, tables_small), tables_small, lake_queries.DASHBOARD_KPIS_SQL)
+
+
+def test_a_failed_move_marks_only_its_own_month(spark, scratch, tables_small, monkeypatch):
+    lake, months = Lake(spark, f"{scratch}/lake", database="one_failed_move"), ["2024-01", "2024-02", "2024-03"]
+    put_in_place = lake._put_in_place
+
+    def fail_once(copy, relative):
+        if "2024-02" in relative:
+            raise OSError("no space")
+        put_in_place(copy, relative)
+
+    monkeypatch.setattr(lake, "_put_in_place", fail_once)
+    landings = lake.land_months(TableDelivery(spark, tables_small), YELLOW, months)
+    assert [(x.status, x.error) for x in landings] == [("SUCCESS", None), ("ERROR", "OSError: no space"), ("SUCCESS", None)]
+    assert [lake.fs.exists(lake.path(lake.raw_target(YELLOW, m))) for m in months] == [True, False, True]
+
+
+def test_mixed_months_land_in_few_files(spark, scratch, tables_small):
+    """However many tasks read the table, a small month is one file."""
+    rows = spark.read.parquet(f"{tables_small}/yellow_trips.parquet").repartition(12)
+    rows.write.parquet(f"{scratch}/mixed/yellow_trips.parquet")
+    lake, delivery = Lake(spark, f"{scratch}/lake", database="mixed_months"), TableDelivery(spark, f"{scratch}/mixed")
+    months = delivery.months([YELLOW])
+    assert all(x.status == "SUCCESS" for x in lake.land_months(delivery, YELLOW, months))
+    for month in months:
+        folder = lake.path(lake.raw_target(YELLOW, month))
+        assert len(lake.fs.glob(f"{folder}/part-*")) == 1
+        assert spark.read.parquet(folder).count() == rows.where(f"file_month = '{month}'").count()
