@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelake.model import DEFAULT_SPECS, FHV, FHVHV
-from ridelake.operators import quality, reports, rides, travel, zones
+from ridelake.model import DEFAULT_SPECS, FHV, FHVHV, Period, month_range
+from ridelake.operators import demand, quality, reports, rides, travel, zones
 from ridelake.plans.trip_sql import JUDGED_TRIPS_SQL, KEPT_RIDES_SQL, TRIP_COLUMNS_SQL
 from ridelake.sources.delivery import TableDelivery
 
@@ -275,3 +275,15 @@ FROM keyed GROUP BY CUBE (year_month, type, pickup_hour, pickup_zone)
 def rides_drilldown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kept rides at every level of month, service, hour of day and pickup zone."""
     return rides.rides_drilldown(_delivered_sources(spark, tables_dir))
+
+
+FORECAST_MONTH, FORECAST_HISTORY = "2024-06", ("2024-01", "2024-05")
+
+
+def forecast_zone_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """June's expected rides per pickup zone and hour, learned from January to May, beside the actual ones."""
+    delivery = TableDelivery(spark, tables_dir)
+    delivery.resolve(DEFAULT_SPECS)
+    of = lambda months: rides.kept_rides([(spec, delivery.delivered(spec, months)) for spec in DEFAULT_SPECS])
+    forecast = demand.forecast_demand(of(month_range(*FORECAST_HISTORY)), Period.months(*FORECAST_HISTORY), Period.month(FORECAST_MONTH))
+    return demand.with_actual_rides(forecast, of([FORECAST_MONTH]))

@@ -224,6 +224,13 @@ class Lake:
         self.spark.catalog.refreshTable(qualified)
         return qualified
 
+    def add_partitions(self, name: str, column: str, folders: dict[str, str]) -> None:
+        """Give a partitioned table one partition for each value, read from the folder given for it."""
+        if folders:
+            parts = " ".join(f"PARTITION ({column} = {_sql_string(v)}) LOCATION {_sql_string(f)}" for v, f in folders.items())
+            self.spark.sql(f"ALTER TABLE {self.table_name(name)} ADD {parts}")
+            self.spark.catalog.refreshTable(self.table_name(name))
+
     def register_raw_tables(self, year_month: str, specs: Iterable[SourceSpec] = DEFAULT_SPECS) -> dict[str, str]:
         """Catalog tables ``raw_{type}`` over the landed files of one month.
 
