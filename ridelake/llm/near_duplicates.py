@@ -17,6 +17,9 @@ SIMILARITY_PERCENT = 80
 #: A pair at similarity 0.8 agrees in no band with probability (1 - 0.8 ** 5) ** 32, 3 in a million.
 BANDS, BAND_ROWS = 32, 5
 
+#: Tasks that share the copies of one text.
+SHARES = 64
+
 #: Texts sketched together. A shingle is the upper 52 bits of its hash, beside 12 bits for its text.
 TEXTS = 4096
 
@@ -156,8 +159,13 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     rows = docs.select(F.col(f"`{id}`").cast("bigint").alias("id"), F.col(f"`{text}`").alias("text"))
     sketches = saved(rows.mapInArrow(_sketched(shingle_words), "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"))
     full = sketches.where("n_shingles > 0 and id is not null")
-    same = full.groupBy("set_a", "set_b").agg(F.min("id").alias("first"))
-    equal = full.join(same, ["set_a", "set_b"]).where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    # Copies of a text are tied to the smallest id of their share, and that to the smallest of all.
+    full = full.withColumn("share", F.pmod(F.hash("id"), F.lit(SHARES)))
+    shares = full.groupBy("set_a", "set_b", "share").agg(F.min("id").alias("leader"))
+    same = shares.groupBy("set_a", "set_b").agg(F.min("leader").alias("first"))
+    copies = full.join(shares, ["set_a", "set_b", "share"]).select(F.col("leader").alias("a"), F.col("id").alias("b"))
+    leaders = shares.join(same, ["set_a", "set_b"]).select(F.col("first").alias("a"), F.col("leader").alias("b"))
+    equal = copies.unionByName(leaders).where("a <> b")
     members = full.join(same.select(F.col("first").alias("id"), "set_a", "set_b"), ["id", "set_a", "set_b"], "left_semi").select("id", F.explode("bands").alias("band"))
     buckets = members.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     members = saved(members.join(buckets, "band").select("band", "first", "id").distinct())

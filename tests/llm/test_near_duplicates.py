@@ -59,3 +59,9 @@ def test_components_of_a_long_chain_and_a_star(spark):
     chain = [(i, i + 1) for i in range(10, 60)] + [(200, i) for i in range(201, 230)] + [(3, 3), (None, 4)]
     found = {r.id: r.component_id for r in components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert found == {**dict.fromkeys(range(10, 61), 10), **dict.fromkeys(range(200, 230), 200)}
+
+
+def test_many_copies_of_one_text_are_one_group(spark):
+    rows = [(i, "the same few words in every copy") for i in range(1000, 0, -1)] + [(i, f"other words of text {i} alone") for i in range(1001, 1011)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {**dict.fromkeys(range(1, 1001), 1), **{i: i for i in range(1001, 1011)}}
