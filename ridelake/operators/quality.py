@@ -162,19 +162,29 @@ def stray_month_rows(delivered: Sources) -> DataFrame:
     )
 
 
+def _fingerprint(df: DataFrame) -> list[Column]:
+    """Columns that are equal for equal rows only: two hashes over all values and where these are
+    null, which a hash passes over. Arrays, maps and structs stay as they are."""
+    flat = [F.col(f"`{f.name}`") for f in df.schema if isinstance(f.dataType, T.AtomicType)]
+    nested = [F.col(f"`{f.name}`") for f in df.schema if not isinstance(f.dataType, T.AtomicType)]
+    values = [*flat, *[c.isNull() for c in flat]]
+    return [F.xxhash64(F.lit(seed), *values).alias(f"fingerprint {seed}") for seed in (1, 2)] + nested
+
+
 def duplicate_rows_audit(delivered: Sources) -> DataFrame:
     """Exact repeated rows per service file, which the cleaning keeps.
 
-    Rows are grouped on every column (nulls equal, text exact); map-side
-    partial aggregation folds repeats of a hot row before that shuffle. The
-    per-row copy counts of all services then meet in one aggregation by
-    service and month.
+    Rows repeat if all columns are equal (nulls too, text exactly). They are
+    told apart by a 128-bit fingerprint, so that 16 bytes of a row are shuffled
+    however wide it is; n distinct rows hold a mistaken pair with a chance of
+    about n² / 2^129. Map-side partial aggregation folds repeats of a hot row
+    before that shuffle. The per-row copy counts of all services then meet in
+    one aggregation by service and month.
     """
     copies = []
     for spec, df in delivered:
-        data_cols = [c for c in df.columns if c != FILE_MONTH]
         copies.append(
-            df.groupBy(FILE_MONTH, *data_cols)
+            df.groupBy(FILE_MONTH, *_fingerprint(df.drop(FILE_MONTH)))
             .agg(F.count(F.lit(1)).alias("copies"))
             .select(F.lit(spec.type).alias("type"), F.col(FILE_MONTH).alias("year_month"), "copies")
         )

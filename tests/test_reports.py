@@ -121,6 +121,16 @@ def test_duplicate_audit_treats_nulls_as_equal(spark):
     assert (row.total_rows, row.distinct_rows, row.duplicate_rows) == (4, 3, 1)
 
 
+def test_duplicate_audit_tells_rows_apart_as_grouping_by_all_columns_does(spark):
+    text = ["", "a", None, "\0"]
+    number = [0.0, -0.0, float("nan"), None, 1e-300]
+    rows = [("2024-01", s, t, x, ids) for s in text for t in text for x in number for ids in ([], [None], [1], None)]
+    df = spark.createDataFrame(rows + rows[::3], "file_month string, s string, `t.t` string, x double, ids array<int>")
+    row = quality.duplicate_rows_audit([(FHV, df)]).collect()[0]
+    assert (row.total_rows, row.distinct_rows) == (df.count(), df.distinct().count())
+    assert row.distinct_rows == 4 * 4 * 4 * 4  # the two zeros are equal
+
+
 def test_dashboard_query_on_a_missing_table_states_why(spark):
     with pytest.raises(reports.QueryFailed, match="TABLE_OR_VIEW_NOT_FOUND"):
         reports.rides_by_type_sql(spark, "no_such_db.processed_all_rides")
