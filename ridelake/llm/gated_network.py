@@ -10,13 +10,24 @@ STATES = 24
 INNER = 32
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * x)
+#: Rows of states turned into chances at a time, few enough for a processor's cache.
+_ROWS = 1024
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(1, keepdims=True)
-    return x - np.log(np.exp(x).sum(1, keepdims=True))
+def _softmax(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chances from the logits of each row, in place; and the log of what each row was divided by."""
+    top = x.max(1, keepdims=True)
+    x -= top
+    np.exp(x, out=x)
+    total = x.sum(1, keepdims=True)
+    x /= total
+    return x, (top + np.log(total))[:, 0]
+
+
+def _runs(classes: np.ndarray, n: int) -> list[np.ndarray]:
+    """The rows of each of the first `n` classes."""
+    order = np.argsort(classes.astype(np.uint16), kind="stable")
+    return np.split(order, np.searchsorted(classes[order], np.arange(n + 1)))[1:-1]
 
 
 @dataclass
@@ -43,26 +54,40 @@ class Network:
         """The states after each step; `words` is steps x texts. Where `goes_on` is 0, the state
         starts anew. `trace` gets what the way back needs."""
         out = np.empty((*words.shape, STATES), np.float32)
+        # A gate opens by 1 / (1 + exp(-x)), which is (1 + tanh(x / 2)) / 2; halves are taken once for all steps.
+        half = np.repeat(np.array([0.5, 1], np.float32), [2 * STATES, STATES])
+        gates, bias = self.gates * half, self.gate_bias[2 * STATES :]
+        given = self.given * half
+        given[:, : 2 * STATES] += 0.5 * self.gate_bias[: 2 * STATES]
         for t, step in enumerate(words):
             if goes_on is not None:
                 state = state * goes_on[t][:, None]
-            own, given = state @ self.gates + self.gate_bias, self.given[step]
-            open_ = _sigmoid(own[:, : 2 * STATES] + given[:, : 2 * STATES])
-            keep, reset = open_[:, :STATES], open_[:, STATES:]
-            new = np.tanh(given[:, 2 * STATES :] + reset * own[:, 2 * STATES :])
+            own, read = state @ gates, given[step]
+            open_ = np.tanh(own[:, : 2 * STATES] + read[:, : 2 * STATES])
+            open_ *= 0.5
+            open_ += 0.5
+            keep, reset, own_new = open_[:, :STATES], open_[:, STATES:], own[:, 2 * STATES :] + bias
+            new = np.tanh(read[:, 2 * STATES :] + reset * own_new)
             if trace is not None:
-                trace.append((state, keep, reset, new, own[:, 2 * STATES :]))
-            out[t] = state = new + keep * (state - new)
+                trace.append((state, keep, reset, new, own_new))
+            state = new + keep * (state - new)
+            out[t] = state
         return out
 
     def log_chance(self, states: np.ndarray, classes: np.ndarray, inner: np.ndarray) -> np.ndarray:
         """Natural log of the chance of each class, and of the word in it for classes of `inner`."""
-        out = _log_softmax(states @ self.classes + self.class_bias)[np.arange(len(classes)), classes]
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(len(self.inner) + 1))
-        for k in range(len(self.inner)):
-            if len(own := order[bounds[k] : bounds[k + 1]]):
-                out[own] += _log_softmax(states[own] @ self.inner[k] + self.inner_bias[k])[np.arange(len(own)), inner[own]]
+        def chosen(states: np.ndarray, weights: np.ndarray, bias: np.ndarray, choice: np.ndarray) -> np.ndarray:
+            out = np.empty(len(choice), np.float32)
+            for at in range(0, len(choice), _ROWS):
+                logits = states[at : at + _ROWS] @ weights + bias
+                picked = logits[np.arange(len(logits)), choice[at : at + _ROWS]]
+                out[at : at + _ROWS] = picked - _softmax(logits)[1]
+            return out
+
+        out = chosen(states, self.classes, self.class_bias, classes)
+        for k, own in enumerate(_runs(classes, len(self.inner))):
+            if len(own):
+                out[own] += chosen(states[own], self.inner[k], self.inner_bias[k], inner[own])
         return out
 
     @property
@@ -76,42 +101,49 @@ class Network:
         states = self.read(words, state, goes_on, trace)
         flat, classes, inner = states.reshape(-1, STATES), classes.reshape(-1), inner.reshape(-1)
         counts = np.ones((len(flat), 1), np.float32) if counts is None else counts.reshape(-1, 1)
-        error = np.exp(_log_softmax(flat @ self.classes + self.class_bias))
-        error[np.arange(len(flat)), classes] -= 1
-        error *= counts
-        back = error @ self.classes.T
+        back, to_classes, to_class_bias = np.empty_like(flat), np.zeros_like(self.classes), np.zeros_like(self.class_bias)
+        for at in range(0, len(flat), _ROWS):
+            part = slice(at, at + _ROWS)
+            error, _ = _softmax(flat[part] @ self.classes + self.class_bias)
+            error[np.arange(len(error)), classes[part]] -= 1
+            error *= counts[part]
+            back[part] = error @ self.classes.T
+            to_classes += flat[part].T @ error
+            to_class_bias += error.sum(0)
         to_inner, to_inner_bias = np.zeros_like(self.inner), np.zeros_like(self.inner_bias)
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(len(self.inner) + 1))
-        for k in range(len(self.inner)):
-            if len(own := order[bounds[k] : bounds[k + 1]]):
-                inside = np.exp(_log_softmax(flat[own] @ self.inner[k] + self.inner_bias[k]))
+        for k, own in enumerate(_runs(classes, len(self.inner))):
+            if len(own):
+                read = flat[own]
+                inside, _ = _softmax(read @ self.inner[k] + self.inner_bias[k])
                 inside[np.arange(len(own)), inner[own]] -= 1
                 inside *= counts[own]
                 back[own] += inside @ self.inner[k].T
-                to_inner[k], to_inner_bias[k] = flat[own].T @ inside, inside.sum(0)
-        to_given, to_gates, to_gate_bias = np.zeros_like(self.given), np.zeros_like(self.gates), np.zeros_like(self.gate_bias)
-        back, later, to_words = back.reshape(states.shape), np.zeros_like(state), np.empty((*words.shape, 3 * STATES), np.float32)
+                to_inner[k], to_inner_bias[k] = read.T @ inside, inside.sum(0)
+        before, keep, reset, new, own_new = (np.stack(x) for x in zip(*trace, strict=True))
+        by_new, by_keep, by_reset = (1 - keep) * (1 - new * new), (before - new) * keep * (1 - keep), own_new * reset * (1 - reset)
+        back, later, gates = back.reshape(states.shape), np.zeros_like(state), np.empty((*words.shape, 3 * STATES), np.float32)
+        to_new = np.empty_like(states)
         for t in range(len(words) - 1, -1, -1):
-            before, keep, reset, new, own_new = trace[t]
             later = later + back[t]
-            to_new = later * (1 - keep) * (1 - new * new)
-            to_keep = later * (before - new) * keep * (1 - keep)
-            to_reset = to_new * own_new * reset * (1 - reset)
-            gates = np.concatenate([to_keep, to_reset, to_new * reset], 1)
-            to_words[t] = np.concatenate([to_keep, to_reset, to_new], 1)
-            to_gates += before.T @ gates
-            to_gate_bias += gates.sum(0)
-            later = (later * keep + gates @ self.gates.T) * goes_on[t][:, None]
-        order = np.argsort(words, axis=None, kind="stable")
-        found, starts = np.unique(words.reshape(-1)[order], return_index=True)
-        to_given[found] = np.add.reduceat(to_words.reshape(-1, 3 * STATES)[order], starts)
-        slopes = [to_given, to_gates, to_gate_bias, flat.T @ error, error.sum(0), to_inner, to_inner_bias]
+            np.multiply(later, by_new[t], out=to_new[t])
+            np.multiply(later, by_keep[t], out=gates[t, :, :STATES])
+            np.multiply(to_new[t], by_reset[t], out=gates[t, :, STATES : 2 * STATES])
+            np.multiply(to_new[t], reset[t], out=gates[t, :, 2 * STATES :])
+            later = (later * keep[t] + gates[t] @ self.gates.T) * goes_on[t][:, None]
+        rows = gates.reshape(-1, 3 * STATES)
+        to_gates, to_gate_bias = before.reshape(-1, STATES).T @ rows, rows.sum(0)
+        gates[:, :, 2 * STATES :] = to_new
+        to_given = np.stack([np.bincount(words.reshape(-1), column, len(self.given)) for column in rows.T.copy()], 1).astype(np.float32)
+        slopes = [to_given, to_gates, to_gate_bias, to_classes, to_class_bias, to_inner, to_inner_bias]
         return [s / max(counts.sum(), 1) for s in slopes], states[-1]
 
-    def train(self, words: np.ndarray, classes: np.ndarray, inner: np.ndarray, begins: np.ndarray, done: float, until: float, streams: int = 64, window: int = 24) -> None:
+    def train(self, words: np.ndarray, classes: np.ndarray, inner: np.ndarray, begins: np.ndarray, done: float, until: float, window: int = 24) -> None:
         """Fit to one long row of words: what is read, what comes next, and where texts begin. This
-        is the part of the whole training from `done` to `until`, in which steps get smaller."""
+        is the part of the whole training from `done` to `until`, in which steps get smaller.
+
+        The row is cut into streams that are read side by side: more of them make a word cheaper, but
+        fewer and larger steps. So a short row has few."""
+        streams = min(256, len(words) // 2500 + 1)
         steps = -(-len(words) // streams)
         cut = lambda x: np.pad(x, (0, steps * streams - len(x))).reshape(streams, steps).T
         words, classes, inner, goes_on, counts = cut(words), cut(classes), cut(inner), 1 - cut(begins).astype(np.float32), cut(np.ones(len(words), np.float32))
@@ -120,8 +152,8 @@ class Network:
         for step, t in enumerate(range(0, steps, window), 1):
             part = slice(t, t + window)
             slopes, state = self.slopes(words[part], goes_on[part], classes[part], inner[part], state, counts[part])
-            rate = 0.01 * (1 - 0.9 * (done + (until - done) * min(t + window, steps) / steps))
+            pace = 0.0025 * streams**0.5 * (1 - 0.9 * (done + (until - done) * min(t + window, steps) / steps))
             for v, slope, a, b in zip(self.values, slopes, speed, size, strict=True):
                 a += 0.1 * (slope - a)
                 b += 0.01 * (slope * slope - b)
-                v -= rate * a / (1 - 0.9**step) / (np.sqrt(b / (1 - 0.99**step)) + 1e-6)
+                v -= pace * a / (1 - 0.9**step) / (np.sqrt(b / (1 - 0.99**step)) + 1e-6)

@@ -1,15 +1,16 @@
-"""Scores of the language model: counts and base score by hand, slopes by differences, and whether
-held-out texts in their own order are likelier than shuffled ones."""
+"""Scores of the language model: counts and base score by hand, slopes by differences, the network's
+score step by step, and whether held-out texts in their own order are likelier than shuffled ones."""
 
 import math
 import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ridelake.llm.gated_network import INNER, STATES, Network
-from ridelake.llm.language_model import score_documents
+from ridelake.llm.language_model import OTHER_CLASSES, Model, _tokens, score_documents
 
 
 def made_up_texts(n: int) -> list[str | None]:
@@ -82,3 +83,49 @@ def test_slopes_equal_differences_of_the_loss():
         less = loss()
         value[at] += 0.02
         assert math.isclose((more - less) / 0.04, slope[at], rel_tol=0.03, abs_tol=1e-4)
+
+
+def one_word_at_a_time(net: Network, state: np.ndarray, word: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The next state, the chance of each class, and of each word within the classes that have their own."""
+    opened = lambda x: 1 / (1 + np.exp(-x))
+    shares = lambda x: np.exp(x) / np.exp(x).sum(-1, keepdims=True)
+    own, given = (state @ net.gates + net.gate_bias).reshape(3, STATES), net.given[word].reshape(3, STATES)
+    keep, reset = opened(own[0] + given[0]), opened(own[1] + given[1])
+    state = keep * state + (1 - keep) * np.tanh(given[2] + reset * own[2])
+    return state, shares(state @ net.classes + net.class_bias), shares(np.einsum("s,ksi->ki", state, net.inner) + net.inner_bias)
+
+
+def test_a_text_of_many_windows_scores_as_read_word_by_word():
+    texts = pa.array([" ".join(t for t in made_up_texts(40)[5:] if t), "w1 w2", "", None])
+    keys, lengths = _tokens(texts)
+    assert lengths[0] > 20 * 64
+    found, counts = np.unique(keys, return_counts=True)
+    kind = (found & np.uint64(OTHER_CLASSES - 1)).astype(int)
+    sums = np.concatenate([np.bincount(kind, x, OTHER_CLASSES) for x in (counts, counts > 0, counts == 1)]).astype(int)
+    most = np.argsort(-counts, kind="stable")[:40]
+    model = Model(found[most], counts[most], sums)
+    random_ = np.random.default_rng(5)
+    for value in model.network.values:
+        value += random_.normal(0, 0.3, value.shape).astype(np.float32)
+    n = counts[np.searchsorted(found, keys)]
+    words, classes, inner = model.read(keys)
+    in_class, at, expected = np.exp(model.in_class(classes, n)), 0, []
+    end = words[lengths[0] - 1]
+    for length in lengths:
+        state, word, score = np.zeros(STATES), end, 0.0
+        for i in range(at, at + length):
+            state, of_class, of_word = one_word_at_a_time(model.network, state, word)
+            every = (of_class[: model.own, None] * of_word).sum() + of_class[model.own :].sum()
+            assert math.isclose(every, 1, rel_tol=1e-5)
+            score += math.log10(of_class[classes[i]] * (of_word[classes[i], inner[i]] if classes[i] < model.own else in_class[i]))
+            word = words[i]
+        expected.append(score)
+        at += length
+    assert np.allclose(model.score(keys, lengths, n), expected, rtol=1e-4)
+
+
+def test_chances_of_the_rarer_words_of_a_class_sum_to_one():
+    counts = np.array([5, 3, 1, 1])
+    total, seen, once = (np.eye(1, OTHER_CLASSES)[0].astype(int) * n for n in (counts.sum(), len(counts), 2))
+    model = Model(np.zeros(0, np.uint64), np.zeros(0, int), np.concatenate([total, seen, once]))
+    assert math.isclose(np.exp(model.in_class(np.zeros(5, int), np.array([*counts, 0]))).sum(), 1)
