@@ -35,6 +35,40 @@ def _without_cycles(links: DataFrame) -> DataFrame:
     return saved(links.join(first, "message", "left_anti"))
 
 
+def _climbs(nodes: DataFrame, messages: DataFrame, id: str, parent: str) -> list[DataFrame]:
+    """How far up each of `nodes` (message, tree, total) gets in 1, 2, 4... steps: one table for each.
+
+    `up` is the message reached, null above the first one; `n` the messages on the way, `total` the sum
+    of theirs and `tree` the least. Each table has one row for each message, however many threads
+    share it, and the last has no `up`: it tells all about the way to the first message.
+    """
+    own = messages.select(F.col(f"`{id}`").alias("message"), F.col(f"`{parent}`").alias("up"))
+    links = _without_cycles(saved(own.join(own.select(F.col("message").alias("up")).distinct(), "up", "left_semi").select("message", "up")))
+    levels = [saved(nodes.join(links, "message", "left").select("message", "up", "tree", "total", F.lit(1).cast("bigint").alias("n")))]
+    while not (live := levels[-1].where("up is not null")).isEmpty():
+        a, b = live.alias("a"), levels[-1].alias("b")
+        further = a.join(b, F.col("a.up") == F.col("b.message")).select(
+            "a.message", "b.up", F.least("a.tree", "b.tree").alias("tree"), (F.col("a.total") + F.col("b.total")).alias("total"), (F.col("a.n") + F.col("b.n")).alias("n")
+        )
+        levels.append(saved(levels[-1].where("up is null").unionByName(further)))
+    return levels
+
+
+def _last_replies(levels: list[DataFrame]) -> DataFrame:
+    """What is known of the whole way up from each message that has no reply."""
+    answered = levels[0].where("up is not null").select(F.col("up").alias("message")).distinct()
+    return levels[-1].join(answered, "message", "left_anti")
+
+
+def _paths(leaves: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """(leaf, message, above) for all messages on the way up from each of `leaves`."""
+    paths = saved(leaves.select(F.col("message").alias("leaf"), "message", F.lit(0).cast("bigint").alias("above")))
+    for i, level in enumerate(levels[:-1]):
+        further = paths.join(level.where("up is not null").select("message", "up"), "message").select("leaf", F.col("up").alias("message"), F.col("above") + 2**i)
+        paths = saved(paths.unionByName(further.toDF("leaf", "message", "above")))
+    return paths
+
+
 def reply_paths(messages: DataFrame, id: str, parent: str) -> DataFrame:
     """(leaf, message, above): all messages on the way from each last reply up to its first message.
 
@@ -42,17 +76,9 @@ def reply_paths(messages: DataFrame, id: str, parent: str) -> DataFrame:
     log2 n of them. Ids may be in any order. A message whose parent is missing or null begins a tree;
     so does the smallest of messages that answer each other in a circle.
     """
-    own = messages.select(F.col(f"`{id}`").alias("message"), F.col(f"`{parent}`").alias("up"))
-    up = saved(own.join(own.select(F.col("message").alias("up")).distinct(), "up", "left_semi").select("message", "up"))
-    up = _without_cycles(up)
-    paths = saved(own.join(up.select(F.col("up").alias("message")).distinct(), "message", "left_anti").select(F.col("message").alias("leaf"), "message", F.lit(0).cast("bigint").alias("above")))
-    step = 1
-    while not up.isEmpty():
-        further = paths.join(up, "message").select("leaf", F.col("up").alias("message"), F.col("above") + step)
-        paths = saved(paths.unionByName(further.toDF("leaf", "message", "above")))
-        up = saved(up.alias("a").join(up.alias("b"), F.col("a.up") == F.col("b.message")).select("a.message", "b.up"))
-        step *= 2
-    return paths
+    nodes = messages.select(F.col(f"`{id}`").alias("message"), F.lit(0).alias("tree"), F.lit(0.0).alias("total"))
+    levels = _climbs(nodes, messages, id, parent)
+    return _paths(_last_replies(levels), levels)
 
 
 def format_conversations(messages: DataFrame, tree: str, id: str, parent: str, role: str = "role", text: str = "text", score: str | None = None, branches: int = 1, learned_role: str = "assistant") -> DataFrame:
@@ -61,7 +87,8 @@ def format_conversations(messages: DataFrame, tree: str, id: str, parent: str, r
     Returns the tree, `branch` (its rank from 1), `n_turns`, `formatted` and `loss_mask`: the spans
     (start from 0, length) of the formatted text that hold what `learned_role` says. Branches are
     ranked by the mean `score` of their messages, a null counting as 0, ties by the smaller last
-    message. `id` is unique. A null role or text is an empty one. An empty table gives none.
+    message. `id` is unique. A null role or text is an empty one. An empty table gives none. Only the
+    chosen paths are written out; the others are ranked by what is summed up on the way.
     """
     said = lambda c: escape(F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")))
     rows = messages.select(
@@ -69,10 +96,11 @@ def format_conversations(messages: DataFrame, tree: str, id: str, parent: str, r
         F.coalesce(F.col(f"`{score}`").cast("double") if score else F.lit(0.0), F.lit(0.0)).alias("score"),
         F.coalesce(F.col(f"`{role}`") == learned_role, F.lit(False)).alias("learned"),
     )
-    paths = reply_paths(messages, id, parent)
-    scores = paths.join(rows.select("message", "tree", "score"), "message").groupBy("leaf").agg(F.min("tree").alias("tree"), F.avg("score").alias("score"))
-    ranked = scores.withColumn("branch", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "leaf"))).where(F.col("branch") <= branches)
-    turns = paths.join(ranked.select("leaf", "branch"), "leaf").join(rows, "message")
+    levels = _climbs(rows.select("message", "tree", F.col("score").alias("total")), messages, id, parent)
+    scores = _last_replies(levels).select("message", "tree", (F.col("total") / F.col("n")).alias("score"))
+    ranked = scores.withColumn("branch", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("score"), "message"))).where(F.col("branch") <= branches)
+    ranked = saved(ranked.select(F.col("message").alias("leaf"), "message", F.col("tree").alias("of"), "branch"))
+    turns = _paths(ranked, levels).join(ranked.select("leaf", "of", "branch"), "leaf").join(rows.drop("tree"), "message").withColumnRenamed("of", "tree")
     head = F.concat(F.lit(START), "role", F.lit(MESSAGE))
     turns = turns.withColumn("turn", F.concat(head, "text", F.lit(END)))
     in_order = Window.partitionBy("tree", "branch").orderBy(F.desc("above"))

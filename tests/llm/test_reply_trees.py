@@ -36,6 +36,14 @@ def test_best_branches_read_back_as_they_were(spark):
         assert r.learned == "".join(p[4] or "" for p in path if p[3] == "assistant") and r.n_turns == len(path)
 
 
+def test_a_long_thread_with_a_late_reply_to_each_message(spark):
+    """Every path is ranked, but only the best is written out: 600 paths would hold 180,000 messages."""
+    rows = [(i, i - 1 if i else None, 1.0) for i in range(600)] + [(1000 + i, i, 5.0 if i == 70 else 0.0) for i in range(600)]
+    table = spark.createDataFrame(rows, "id long, parent long, score double").selectExpr("*", "0 tree", "'user' role", "cast(id as string) text")
+    (best,) = format_conversations(table, "tree", "id", "parent", score="score").select("n_turns", read_turns(F.col("formatted")).alias("turns")).collect()
+    assert [int(t.text) for t in best.turns] == [*range(71), 1070] and best.n_turns == 72
+
+
 def test_ids_in_any_order_and_messages_in_a_circle(spark):
     # k answers m answers c answers x; b answers itself; f, d and e answer each other, and a answers e.
     rows = [("x", None), ("c", "x"), ("m", "c"), ("k", "m"), ("z", "c"), ("b", "b"), ("f", "d"), ("d", "e"), ("e", "f"), ("a", "e"), ("y", "gone")]
