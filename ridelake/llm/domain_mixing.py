@@ -81,6 +81,10 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
     docs = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() not in added])
     domains = list(targets)
     labels = labels.select(F.col(f"`{id}`").alias("id"), "domain").where(F.col("id").isNotNull() & F.col("domain").isin(domains))
+    # Numbered while rates are worked out, so that no column of the input clashes with those added on the way.
+    given = {c: f"column {i}" for i, c in enumerate(docs.columns)}
+    docs = docs.toDF(*given.values())
+    id, text = ({c.lower(): own for c, own in given.items()}[c.lower()] for c in (id, text))
     known = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")).join(labelled_in(docs, labels, id, max_labelled), "id")
     judged = _judged(docs, text, *_evidence(known, domains))
     cells = saved(judged.groupBy("domain_chances").agg(F.sum("n_tokens").alias("tokens")))
@@ -100,4 +104,4 @@ def mix_domains(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]
         steps.append([(x or 0) / total - targets[d] for x, d in zip(held, domains, strict=True)])
     part = F.pmod(F.xxhash64(F.col(f"`{id}`"), F.col(f"`{text}`")), F.lit(2**20)) / 2**20
     rated = judged.withColumn("rate", F.when(F.col("n_tokens") == 0, 1.0).otherwise(rate()))
-    return saved(rated.withColumn("copies", F.floor(F.col("rate") + part).cast("int")).select(*docs.columns, *added))
+    return saved(rated.withColumn("copies", F.floor(F.col("rate") + part).cast("int")).select(*[F.col(own).alias(c) for c, own in given.items()], *added))

@@ -87,14 +87,15 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, categories: Sequence[str]
 
     `labels` has the id and a 0/1 column for each category, in the order in which they are
     predicted; rows with a null label aren't used. The models are fitted on at most `max_labelled`
-    labelled documents of `docs` and then applied to every whole text. A null or empty text has no features,
+    labelled documents of `docs`, of rows that repeat an id on one, and then applied to every whole text. A null or empty text has no features,
     so it gets what the models say without any. Without labels all probabilities are 0. An input
     column named `probabilities` is replaced.
     """
     docs = docs.select([F.col(f"`{c}`") for c in docs.columns if c.lower() != "probabilities"])
     marks = F.array(*[F.col(f"`{c}`").cast("int") for c in categories]).alias("labels")
     chosen = labels.select(F.col(f"`{id}`").alias("id"), marks).where("id is not null and not exists(labels, x -> x is null)")
-    sample = saved(docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")).join(labelled_in(docs, chosen, id, max_labelled), "id").select("text", "labels"))
+    known_texts = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text")).join(labelled_in(docs, chosen, id, max_labelled), "id")
+    sample = saved(known_texts.groupBy("id").agg(F.max(F.struct("text", "labels")).alias("row")).select("row.*"))
     k = len(categories)
     totals = sample.select(F.count("*"), *[F.sum(F.col("labels")[i]) for i in range(k)]).first()
     counts = sample.mapInArrow(_counted(k), "feature binary, n bigint, labelled array<bigint>").groupBy("feature").agg(F.sum("n").alias("n"), *[F.sum(F.col("labelled")[i]).alias(f"n{i}") for i in range(k)])

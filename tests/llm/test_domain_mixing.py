@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -50,3 +51,29 @@ def test_most_labels_are_of_other_documents(spark):
     labels = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("a").alias("domain")).unionByName(docs.select("doc_id", "domain"))
     out = mix_domains(docs, labels, {"a": 0.5, "b": 0.5}, max_labelled=20)
     assert out.where("copies > 0 and domain_chances[0] > 0.9").count() == out.where("domain = 'a'").count() == 20
+
+
+def test_rates_are_least_squares(spark):
+    """The fitted rates against coordinate descent, which moves one document at a time to its best rate."""
+    pick = random.Random(7)
+    text = lambda i: " ".join(pick.choice("abc"[i % 3] if pick.random() < 0.5 else "abc") + str(pick.randrange(40)) for _ in range(pick.randrange(1, 12)))
+    docs = spark.createDataFrame([(i, text(i), "abc"[i % 3]) for i in range(300)], "doc_id long, text string, domain string")
+    wanted, pull = {"a": 0.6, "b": 0.35, "c": 0.05}, 0.01
+    rows = mix_domains(docs, docs.where("doc_id < 200").select("doc_id", "domain"), wanted, most=2.0, pull=pull).collect()
+    share = np.array([r.n_tokens for r in rows], float) / sum(r.n_tokens for r in rows)
+    held, targets = share[:, None] * np.array([r.domain_chances for r in rows]), np.array(list(wanted.values()))
+    loss = lambda rate: ((rate @ held - targets) ** 2).sum() + pull * (share * (rate - 1) ** 2).sum()
+    best = np.ones(len(rows))
+    for _ in range(300):
+        for i, own in enumerate(held):
+            others = best @ held - best[i] * own - targets
+            best[i] = np.clip((pull * share[i] - own @ others) / (own @ own + pull * share[i]), 0, 2)
+    found = np.array([r.rate for r in rows])
+    assert found.min() >= 0 and found.max() <= 2
+    assert loss(best) - 1e-9 <= loss(found) <= loss(best) + 0.02 * (loss(np.ones(len(rows))) - loss(best))
+
+
+def test_columns_of_any_name_stay(spark):
+    docs = spark.createDataFrame([(1, "a b", 7, 8, 9)], ["doc_id", "text", "mixing words", "mixing features", "column 0"])
+    (row,) = mix_domains(docs, docs.selectExpr("doc_id", "'x' domain"), {"x": 1.0}, id="DOC_ID").drop("rate", "copies", "domain_chances").collect()
+    assert row.asDict() == {"doc_id": 1, "text": "a b", "mixing words": 7, "mixing features": 8, "column 0": 9, "n_tokens": 2}
