@@ -28,7 +28,9 @@ _PIECE = 10_000
 _UNIT = 2.0**-24
 
 _END = np.uint64(2**64 - OTHER_CLASSES)
-_WINDOW = 64
+
+#: Texts are scored side by side, so many words of so many texts at a time; few enough for a processor's cache.
+_WINDOW, _SIDE_BY_SIDE = 64, 256
 
 
 def word_keys(words: Words) -> np.ndarray:
@@ -129,16 +131,17 @@ class Model:
         before[starts] = self.read(np.array([_END]))[0]
         chance = self.in_class(classes, counts)
         order = np.argsort(-lengths, kind="stable")
-        state = np.zeros((len(order), STATES), np.float32)
-        for t in range(0, int(lengths.max(initial=0)), _WINDOW):
-            live = order[: np.searchsorted(-lengths[order], -t)]
-            steps = np.arange(t, min(t + _WINDOW, int(lengths[live[0]])))
-            inside = steps[:, None] < lengths[live]
-            at = np.where(inside, starts[live] + steps[:, None], starts[live])
-            states = self.network.read(before[at], state[: len(live)])
-            state = states[-1]
-            at = at[inside]
-            chance[at] += self.network.log_chance(states[inside], classes[at], inner[at])
+        for own in np.split(order, range(_SIDE_BY_SIDE, len(order), _SIDE_BY_SIDE)):
+            state = np.zeros((len(own), STATES), np.float32)
+            for t in range(0, int(lengths[own].max(initial=0)), _WINDOW):
+                live = own[: np.searchsorted(-lengths[own], -t)]
+                steps = np.arange(t, min(t + _WINDOW, int(lengths[live[0]])))
+                inside = steps[:, None] < lengths[live]
+                at = np.where(inside, starts[live] + steps[:, None], starts[live])
+                states = self.network.read(before[at], state[: len(live)])
+                state = states[-1]
+                at = at[inside]
+                chance[at] += self.network.log_chance(states[inside], classes[at], inner[at])
         return np.add.reduceat(chance, starts) / np.log(10) if len(lengths) else np.zeros(0)
 
 

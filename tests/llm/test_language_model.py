@@ -124,6 +124,30 @@ def test_a_text_of_many_windows_scores_as_read_word_by_word():
     assert np.allclose(model.score(keys, lengths, n), expected, rtol=1e-4)
 
 
+def test_texts_are_scored_few_at_a_time_and_as_if_alone(monkeypatch):
+    keys, lengths = _tokens(pa.array(made_up_texts(700)))
+    found, index, counts = np.unique(keys, return_inverse=True, return_counts=True)
+    kind = (found & np.uint64(OTHER_CLASSES - 1)).astype(int)
+    sums = np.concatenate([np.bincount(kind, x, OTHER_CLASSES) for x in (counts, counts > 0, counts == 1)]).astype(int)
+    most = np.argsort(-counts, kind="stable")[:40]
+    model, read, texts = Model(found[most], counts[most], sums), Network.read, []
+    monkeypatch.setattr(Network, "read", lambda self, words, *more: texts.append(words.shape[1]) or read(self, words, *more))
+    together = model.score(keys, lengths, counts[index])
+    assert max(texts) <= 256
+    for i in range(0, len(lengths), 50):
+        own = slice(lengths[:i].sum(), lengths[: i + 1].sum())
+        assert math.isclose(together[i], model.score(keys[own], lengths[i : i + 1], counts[index][own])[0], rel_tol=1e-4)
+
+
+def test_chances_and_slopes_stay_finite_with_large_weights():
+    net = Network.new(2, np.full(3, 1 / 3), np.zeros((0, INNER)))
+    net.classes[...] = np.array([[900], *[[0]] * (STATES - 1)]) * np.array([1, -1, 0])
+    states = np.eye(2, STATES, dtype=np.float32)
+    assert np.allclose(net.log_chance(states, np.array([1, 1]), np.array([0, 0])), [-1800, -math.log(3)])
+    slopes, _ = net.slopes(np.array([[0, 1]]), np.ones((1, 2), np.float32), np.array([[1, 0]]), np.zeros((1, 2), int), states)
+    assert all(np.isfinite(s).all() for s in slopes)
+
+
 def test_chances_of_the_rarer_words_of_a_class_sum_to_one():
     counts = np.array([5, 3, 1, 1])
     total, seen, once = (np.eye(1, OTHER_CLASSES)[0].astype(int) * n for n in (counts.sum(), len(counts), 2))
